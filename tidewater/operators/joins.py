@@ -1,0 +1,32 @@
+"""Joins against reference tables whose size is checked before broadcasting.
+
+A register table (sensors, dataset roots) is small today, but nothing in the
+data promises it stays small. :func:`join_small` broadcasts the right side
+only when the optimizer's size estimate for it is below a bound, and
+otherwise leaves the join to the planner (a shuffle join, which adaptive
+execution may still turn into a broadcast once it has measured the side).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest right side, in estimated bytes, that is broadcast explicitly.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a DataFrame, or None when unavailable."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner", limit: int = BROADCAST_LIMIT_BYTES):
+    """Join, broadcasting ``right`` only behind a size check."""
+    size = estimated_bytes(right)
+    if size is not None and size <= limit:
+        right = F.broadcast(right)
+    return left.join(right, on, how)
