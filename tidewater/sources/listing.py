@@ -8,7 +8,7 @@ exact copies, so ``distinct`` over the projected columns counts each path once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,15 +24,25 @@ def latest_listing(listing: DataFrame) -> DataFrame:
     return listing.join(newest, ["root_id", "listed_at"], "left_semi")
 
 
+def listing_stamps(listing: DataFrame) -> DataFrame:
+    """Per root: ``latest`` and ``previous`` listing times (``previous`` NULL for a single listing).
+
+    Built from the distinct (root, listed_at) pairs, which number one per
+    listing run, so the window below sees a handful of rows per root.
+    """
+    stamps = listing.select("root_id", "listed_at").distinct()
+    w = Window.partitionBy("root_id").orderBy(F.col("listed_at").desc())
+    ranked = stamps.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= 2)
+    return ranked.groupBy("root_id").agg(
+        F.max("listed_at").alias("latest"),
+        F.max(F.when(F.col("_k") == 2, F.col("listed_at"))).alias("previous"),
+    )
+
+
 def previous_listing(listing: DataFrame) -> DataFrame:
     """Rows of each root's second most recent listing."""
-    stamps = listing.select("root_id", "listed_at").distinct()
-    newest = stamps.groupBy("root_id").agg(F.max("listed_at").alias("newest"))
-    prev = (
-        stamps.join(newest, "root_id")
-        .filter(F.col("listed_at") < F.col("newest"))
-        .groupBy("root_id")
-        .agg(F.max("listed_at").alias("listed_at"))
+    prev = listing_stamps(listing).select("root_id", F.col("previous").alias("listed_at")).filter(
+        F.col("listed_at").isNotNull()
     )
     return listing.join(prev, ["root_id", "listed_at"], "left_semi")
 
