@@ -81,10 +81,11 @@ def init_table(
     """Create ``name`` from the template frame if absent, else append the template to it."""
     frame = template_frame(spark, schema, seed, now)
     writer = frame.write.mode("append").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    if partition_by and not spark.catalog.tableExists(name):
-        writer = writer.partitionBy(*partition_by)
+    if not spark.catalog.tableExists(name):
+        if path:
+            writer = writer.option("path", path)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     return spark.table(name)
 

@@ -154,7 +154,8 @@ def split_by_mapping(df: DataFrame, mapping: IndexMapping) -> tuple[DataFrame, D
     return accepted, rejects
 
 
-def _nan_to_null(df: DataFrame) -> DataFrame:
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Floating columns with NaN replaced by NULL (an index stores no NaN)."""
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in cols}) if cols else df
 
@@ -171,7 +172,7 @@ def export_documents(docs: DataFrame, index_path: str, mode: str = "append", def
         raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
     spark = docs.sparkSession
     existed = fsutil.exists(spark, index_path)
-    _nan_to_null(docs).write.mode(mode).options(**DOC_JSON_OPTIONS).json(index_path)
+    nan_to_null(docs).write.mode(mode).options(**DOC_JSON_OPTIONS).json(index_path)
     if definition is not None and not (mode == "ignore" and existed):
         fsutil.write_text(spark, f"{index_path}/{DEFINITION_FILE}", json.dumps(definition, sort_keys=True))
 

@@ -26,6 +26,7 @@ from tidewater.operators.index import (
     document_json,
     document_schema,
     export_documents,
+    nan_to_null,
     publish,
     read_documents,
     read_mapping,
@@ -252,7 +253,7 @@ def upsert_documents(docs: DataFrame, index_path: str, key: str, version: str, s
     and re-running it changes nothing.
     """
     spark = docs.sparkSession
-    incoming = docs.select(*schema.fieldNames())
+    incoming = nan_to_null(docs.select(*schema.fieldNames()))
     if fsutil.exists(spark, index_path):
         incoming = incoming.unionByName(read_documents(spark, index_path, schema))
     merged = latest_per_key(incoming, key, [F.col(version).desc()])
