@@ -91,12 +91,12 @@ def _union_find(pairs, vertices):
     return {v: (min(members), len(members)) for members in comps.values() for v in members}
 
 
-def test_components_small_graphs(spark):
+def test_components_small_graphs(spark, scratch):
     # made-up vertex names: a chain, a star, a triangle, a self-loop and an isolated pair
     edges = [("e", "d"), ("d", "c"), ("c", "b"), ("b", "a"), ("h", "x1"), ("h", "x2"), ("h", "x3"),
              ("t1", "t2"), ("t2", "t3"), ("t3", "t1"), ("s", "s"), ("p", "q"), ("q", "p")]
     df = spark.createDataFrame(edges, "a string, b string")
-    got = {r.vertex: r.component for r in analytics.connected_components(df).collect()}
+    got = {r.vertex: r.component for r in analytics.connected_components(df, f"{scratch}/cc-small").collect()}
     verts = {v for e in edges for v in e if e[0] != e[1]}
     want = _union_find([e for e in edges if e[0] != e[1]], verts)
     assert got == {v: c for v, (c, _) in want.items() if c != v}

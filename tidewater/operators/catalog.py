@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.staging import cluster_by_value
+
 # The verdict table as declared: analyst verdicts appended in batches.
 VERDICT_SCHEMA = T.StructType(
     [
@@ -160,10 +162,10 @@ def append_batches(
     if not spark.catalog.tableExists(name):
         init_table(spark, name, schema, path=table_path, partition_by=[batch_column])
     table_cols = spark.table(name).columns
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_column).parquet(
-        quarantine_path
-    )
-    guarded = guard_not_null(good, schema).select(*table_cols)
+    cluster_by_value(bad, batch_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        batch_column
+    ).parquet(quarantine_path)
+    guarded = cluster_by_value(guard_not_null(good, schema).select(*table_cols), batch_column)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")

@@ -81,6 +81,17 @@ def stage(
     return spark.read.schema(schema).parquet(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` (a folder in shared storage) and return a scan of it.
+
+    This cuts lineage like ``checkpoint()`` but computes the plan only once
+    (an eager checkpoint of an unpersisted plan computes it twice), and the
+    files survive lost executors.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def data_files(spark, path: str) -> DataFrame:
     """One row per Parquet data file below ``path``: ``file`` and ``row_count``.
 
@@ -93,6 +104,17 @@ def data_files(spark, path: str) -> DataFrame:
     )
 
 
+def cluster_by_value(df: DataFrame, column: str) -> DataFrame:
+    """Distribute rows on ``column`` so that each task writes files for few of its values.
+
+    The ``rebalance`` hint hash-distributes on the value and lets adaptive
+    execution merge small partitions and split skewed ones, so a value
+    holding a large share of the rows is written by several tasks instead of
+    one, without a sampling pass.
+    """
+    return df.hint("rebalance", column)
+
+
 def write_partitioned(
     df: DataFrame, path: str, column: str, max_rows_per_file: int | None = None
 ) -> None:
@@ -100,11 +122,12 @@ def write_partitioned(
 
     Dynamic partition overwrite rewrites exactly the partitions that appear in
     ``df`` and leaves the others as they were; NULL goes to Hive's default
-    partition folder. Each task writes its own rows for every value it holds,
-    so a value with a large share of the rows is spread over many tasks and
-    files rather than sent to one.
+    partition folder. Rows are first distributed on the value (see
+    :func:`cluster_by_value`), so each task writes files for a few values
+    only, while a value with a large share of the rows still spreads over
+    several tasks.
     """
-    writer = df.sortWithinPartitions(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = cluster_by_value(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
     writer.partitionBy(column).parquet(path)
