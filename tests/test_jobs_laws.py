@@ -239,3 +239,20 @@ def test_verdict_table_jobs(spark, sf001):
     seeded = catalog.init_verdict_table_seeded(spark, sf001).collect()
     assert len(seeded) == 2 and seeded[0] == seeded[1]
     assert seeded[0].asDict()["verdict"] == "0" and seeded[0].asDict()["confidence"] == 0.0
+
+
+def test_lower_quantile_brute_force(spark, scratch):
+    from tidewater.operators.quantiles import lower_quantile
+
+    # made-up groups: one holding most rows with a heavily repeated value, a NULL group, tiny groups
+    rows = [("big", 5.0, i) for i in range(3000)] + [("big", float(i % 97), 10_000 + i) for i in range(1500)]
+    rows += [(None, 2.0, 1), (None, 1.0, 2), ("one", 7.0, 3), ("two", 1.0, 4), ("two", 9.0, 5), ("nulls", None, 6)]
+    df = spark.createDataFrame(rows, "g string, v double, t long")
+    got = {r.g: (r.n, r.quantile) for r in lower_quantile(df, "g", "v", "t", 0.5, f"{scratch}/lq", partitions=7).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v, _ in rows if k == g and v is not None)
+        if vals:
+            k = math.ceil(len(vals) * 0.5)
+            want[g] = (len(vals), vals[k - 1])
+    assert got == want

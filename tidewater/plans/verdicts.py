@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import fold_text, normalise_rule, normalise_severity
 from tidewater.operators.current import current_alerts, latest_verdicts, well_formed_verdicts
 from tidewater.plans.sql_parts import CURRENT_ALERTS, LATEST_VERDICTS, RULE, SEVERITY, STRIP, WELL_FORMED_VERDICTS, sub
+from tidewater.operators.quantiles import lower_quantile
+from tidewater.operators.staging import materialize
+from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table
 
 
@@ -86,8 +89,10 @@ FROM c JOIN v USING (alert_id) GROUP BY 1
 def verdict_latency_by_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Wait from an alert's first arrival to its first well-formed verdict, by severity.
 
-    ``median_s`` is the lower median (``percentile_disc(0.5)``): the smallest
-    latency with at least half of the group's values at or below it.
+    ``median_s`` is the lower median: the smallest latency with at least half
+    of the group's values at or below it. It is selected exactly by a
+    distributed sort (:func:`tidewater.operators.quantiles.lower_quantile`),
+    so a severity holding most alerts is never gathered in one task.
     """
     a = _alerts(spark, folder)
     arrival = a.groupBy("alert_id").agg(F.min("ingest_ts").alias("arrival"))
@@ -100,12 +105,18 @@ def verdict_latency_by_severity(spark: SparkSession, folder: str) -> DataFrame:
     lat = (
         arrival.join(sev, "alert_id")
         .join(first, "alert_id")
-        .select("severity", ((F.unix_micros("first_verdict") - F.unix_micros("arrival")) / 1e6).alias("latency_s"))
+        .select(
+            "alert_id",
+            "severity",
+            ((F.unix_micros("first_verdict") - F.unix_micros("arrival")) / 1e6).alias("latency_s"),
+        )
     )
-    return lat.groupBy("severity").agg(
-        F.count(F.lit(1)).alias("alerts"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency_s)").alias("median_s"),
-        F.max("latency_s").alias("max_s"),
+    lat = materialize(lat, fresh_dir(spark, "latency") + "/rows")
+    medians = lower_quantile(lat, "severity", "latency_s", "alert_id", 0.5, fresh_dir(spark, "latency-median"))
+    maxima = lat.groupBy("severity").agg(F.max("latency_s").alias("max_s"))
+    joined = medians.join(maxima, medians["severity"].eqNullSafe(maxima["severity"]))
+    return joined.select(
+        medians["severity"], F.col("n").alias("alerts"), F.col("quantile").alias("median_s"), "max_s"
     )
 
 
