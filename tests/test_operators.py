@@ -299,3 +299,45 @@ def test_copy_requests_copy_once_and_keep_sources(spark, scratch):
     # a second run of the same plan reports from the ledger instead of copying again
     again = files.run_copy_requests(spark, reqs, work, base=root).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, status))
+
+
+def test_newest_and_space_per_root(spark, scratch):
+    # made-up listing of two roots and one missing root
+    import datetime as _dt
+
+    t1, t2 = _dt.datetime(2026, 3, 1), _dt.datetime(2026, 3, 5)
+    entries = spark.createDataFrame(
+        [
+            ("/r1/a", True, 0, t1),
+            ("/r1/a/.x.crc", False, 12, t1),
+            ("/r1/a/x", False, 1536, t2),
+            ("/r1b/y", False, 999, t2),
+            ("/r2/empty", True, 0, t2),
+        ],
+        "path string, is_dir boolean, size_bytes bigint, modified timestamp",
+    )
+    roots = spark.createDataFrame([("/r1", 3), ("/r2", 3), ("/r3", 3)], "root_path string, replication int")
+    newest = {r.root_path: (r.path_exists, r.newest) for r in files.newest_per_root(entries, roots).collect()}
+    assert newest == {"/r1": (True, t2), "/r2": (True, None), "/r3": (False, None)}
+    b = {r.root_path: r.space_b for r in files.space_per_root(entries, roots, "B", "replication").collect()}
+    assert b == {"/r1": 3 * 1548, "/r2": 0, "/r3": None}
+    k = {r.root_path: r.space_k for r in files.space_per_root(entries, roots, "k", 3).collect()}
+    assert k["/r1"] == pytest.approx(3 * 1548 / 1024)
+    with pytest.raises(ValueError):
+        files.space_per_root(entries, roots, "X")
+
+
+def test_field_parsers_add_no_shuffle_and_no_python(spark, sf001):
+    from tidewater.plans import index as index_jobs
+
+    for job in (index_jobs.parse_alert_dates, index_jobs.parse_alert_points, index_jobs.apply_index_mapping):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan, job.__name__
+
+
+def test_filters_reach_the_scan_after_staging(spark, scratch):
+    path = _dir(scratch, "push")
+    staged = staging.stage(spark.range(1000).withColumn("v", F.col("id") * 2), path)
+    plan = staged.filter(F.col("id") > 500).select("id")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(id), GreaterThan(id,500)]" in plan
+    assert "ReadSchema: struct<id:bigint>" in plan

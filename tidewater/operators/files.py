@@ -422,3 +422,62 @@ def run_copy_requests(spark: SparkSession, requests: DataFrame, work_dir: str, b
     )
     copied = copy_files(spark, tasks, f"{work_dir}/copies")
     return copied.unionByName(failed)
+
+
+# ---------------------------------------------------------------------------
+# Measures per root over a listing
+
+# Size units: each step is a factor of 1024.
+SIZE_UNITS = ("B", "K", "M", "G", "T")
+
+
+def _below_roots(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """Entries paired with every root they lie below (an equi-join on ancestors)."""
+    from tidewater.sources.listing import ancestors
+
+    with_anc = entries.select("*", F.explode(ancestors("path")).alias("root_path"))
+    return with_anc.join(roots.select("root_path"), "root_path")
+
+
+def newest_per_root(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per root: whether it was seen in the listing and its newest file time (NULL without files).
+
+    ``entries`` is a listing (``path, is_dir, modified``; hidden files
+    included); ``roots`` has a ``root_path`` column.
+    """
+    files_below = _below_roots(entries.filter(~F.col("is_dir")), roots)
+    newest = files_below.groupBy("root_path").agg(F.max("modified").alias("newest"))
+    seen = _below_roots(entries.select("path"), roots).select("root_path").distinct().withColumn("path_exists", F.lit(True))
+    return (
+        roots.select("root_path")
+        .join(seen, "root_path", "left")
+        .join(newest, "root_path", "left")
+        .select("root_path", F.coalesce("path_exists", F.lit(False)).alias("path_exists"), "newest")
+    )
+
+
+def space_per_root(entries: DataFrame, roots: DataFrame, unit: str = "B", replication: int | str = 1) -> DataFrame:
+    """Per root: bytes of all files below it times their stored copies, in ``unit``.
+
+    ``replication`` is either a number of copies for every file or the name
+    of a column of ``roots`` holding each root's copies. ``B`` gives whole
+    bytes; the other units give unrounded fractions of ``1024 ** k``. A
+    root with no entries gives NULL.
+    """
+    unit = unit.upper()
+    if unit not in SIZE_UNITS:
+        raise ValueError(f"unknown size unit {unit!r}; expected one of {SIZE_UNITS}")
+    factor = F.col(replication) if isinstance(replication, str) else F.lit(int(replication))
+    keep = ["root_path"] + ([replication] if isinstance(replication, str) else [])
+    files_below = _below_roots(entries.filter(~F.col("is_dir")), roots)
+    total = files_below.groupBy("root_path").agg(F.sum("size_bytes").alias("bytes"))
+    seen = _below_roots(entries.select("path"), roots).select("root_path").distinct().withColumn("seen", F.lit(True))
+    stored = F.when(F.col("seen"), F.coalesce(F.col("bytes"), F.lit(0)) * factor)
+    k = SIZE_UNITS.index(unit)
+    size = stored.cast("bigint") if k == 0 else stored / float(1024**k)
+    return (
+        roots.select(*keep)
+        .join(seen, "root_path", "left")
+        .join(total, "root_path", "left")
+        .select("root_path", F.coalesce("seen", F.lit(False)).alias("path_exists"), size.alias(f"space_{unit.lower()}"))
+    )
