@@ -341,3 +341,21 @@ def test_filters_reach_the_scan_after_staging(spark, scratch):
     plan = staged.filter(F.col("id") > 500).select("id")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(id), GreaterThan(id,500)]" in plan
     assert "ReadSchema: struct<id:bigint>" in plan
+
+
+def test_retention_purge_swaps_location(spark, scratch):
+    import datetime as _dt
+
+    from tidewater.plans.retention import purge_before, table_location
+
+    name = f"r_{uuid.uuid4().hex[:8]}"
+    rows = [(i, _dt.datetime(2026, 3, 1 + i % 20)) for i in range(200)]
+    spark.createDataFrame(rows, "k int, ts timestamp").write.option("path", _dir(scratch, name)).saveAsTable(name)
+    before = table_location(spark, name)
+    cutoff = _dt.datetime(2026, 3, 15)
+    out = purge_before(spark, name, "ts", cutoff)
+    want = sorted(k for k, t in rows if t >= cutoff)
+    assert sorted(r.k for r in out.collect()) == want
+    assert table_location(spark, name) != before
+    assert sorted(r.k for r in spark.read.parquet(before).collect()) == list(range(200))
+    assert sorted(r.k for r in purge_before(spark, name, "ts", cutoff).collect()) == want

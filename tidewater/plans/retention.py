@@ -1,23 +1,54 @@
-"""Retention: rewrite a staged table keeping only rows at or after a cutoff."""
+"""Retention: rewrite a catalog table keeping only rows at or after a cutoff.
+
+The kept rows are written to a fresh folder beside the table's current
+location, and the table is then pointed at that folder with one catalog
+update (``ALTER TABLE ... SET LOCATION``). Readers going through the catalog
+see either all old rows or all kept rows, never a missing or half-written
+table; if the write fails the table is untouched. The previous folder is not
+deleted here (it may belong to someone else); its path is returned so the
+owner can drop it.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.staging import stage
+from tidewater.operators import fsutil
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location").collect()
+    if not rows:
+        raise ValueError(f"table {table} has no storage location")
+    return rows[0]["data_type"]
+
+
+def replace_table_content(spark: SparkSession, table: str, rows: DataFrame) -> str:
+    """Point ``table`` at a fresh folder holding ``rows``; return the previous location."""
+    old = table_location(spark, table).rstrip("/")
+    head, _, name = old.rpartition("/")
+    fresh = f"{head}/{name.split('.v-')[0]}.v-{uuid.uuid4().hex[:12]}"
+    try:
+        rows.write.parquet(fresh)
+    except Exception:
+        fsutil.delete_own(spark, fresh)
+        raise
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{fresh}'")
+    spark.catalog.refreshTable(table)
+    return old
 
 
-def purge_before(spark: SparkSession, path: str, column: str, cutoff: dt.datetime) -> DataFrame:
-    """Replace the staged table at ``path`` with its rows whose ``column`` is at or after ``cutoff``.
+def purge_before(spark: SparkSession, table: str, column: str, cutoff: dt.datetime) -> DataFrame:
+    """Keep only the rows of ``table`` whose ``column`` is at or after ``cutoff``; return the table.
 
-    The kept rows are written to a fresh folder and swapped in only when the
-    write succeeded, so the table stays readable and a failed purge leaves it
-    unchanged. Purging again with the same cutoff changes nothing. The filter
-    reaches the Parquet scan, so row groups entirely before the cutoff are
-    skipped.
+    The filter reaches the Parquet scan, so row groups entirely before the
+    cutoff are skipped. Purging again with the same cutoff keeps the same rows.
     """
-    current = spark.read.parquet(path)
-    return stage(current.filter(F.col(column) >= F.lit(cutoff)), path)
+    kept = spark.table(table).filter(F.col(column) >= F.lit(cutoff))
+    replace_table_content(spark, table, kept)
+    return spark.table(table)
