@@ -8,6 +8,7 @@ from tests.compare import assert_same
 from tidewater.plans import alerts as A
 
 CASES = [
+    (A.clean_alert_fields, A.CLEAN_ALERT_FIELDS_SQL),
     (A.dedupe_alert_deliveries, A.DEDUPE_ALERT_DELIVERIES_SQL),
     (A.late_alert_arrivals, A.LATE_ALERT_ARRIVALS_SQL),
     (A.alerts_per_sensor_day, A.ALERTS_PER_SENSOR_DAY_SQL),
@@ -33,6 +34,7 @@ def test_matches_sql(spark, sf001, job, sql):
 
 # Reports that do not depend on which of several tied latest rows is picked.
 TIE_FREE = [
+    (A.clean_alert_fields, A.CLEAN_ALERT_FIELDS_SQL),
     (A.dedupe_alert_deliveries, A.DEDUPE_ALERT_DELIVERIES_SQL),
     (A.late_alert_arrivals, A.LATE_ALERT_ARRIVALS_SQL),
     (A.top_sensors_by_alerts, A.TOP_SENSORS_BY_ALERTS_SQL),

@@ -359,3 +359,29 @@ def test_retention_purge_swaps_location(spark, scratch):
     assert table_location(spark, name) != before
     assert sorted(r.k for r in spark.read.parquet(before).collect()) == list(range(200))
     assert sorted(r.k for r in purge_before(spark, name, "ts", cutoff).collect()) == want
+
+
+def test_create_index_sends_definition_with_auth():
+    import base64
+
+    calls = []
+
+    # a fake transport standing in for the search cluster; the credentials are made up for the test
+    def fake(method, url, headers, data, timeout):
+        calls.append((method, url, headers, json.loads(data), timeout))
+        return 200, '{"acknowledged": true}'
+
+    m = index.IndexMapping("alerts-v1", ("event_time",), ("location",))
+    out = index.create_index("alerts-v1", m.body(), "http://search.example:9200", ("user", "pw"), 5.0, fake)
+    assert out == {"acknowledged": True}
+    method, url, headers, body, timeout = calls[0]
+    assert (method, url, timeout) == ("PUT", "http://search.example:9200/alerts-v1", 5.0)
+    assert headers["Authorization"] == "Basic " + base64.b64encode(b"user:pw").decode()
+    assert body == m.body()
+
+    def refuse(method, url, headers, data, timeout):
+        return 400, '{"error": "resource_already_exists_exception"}'
+
+    with pytest.raises(RuntimeError, match="HTTP 400") as err:
+        index.create_index("alerts-v1", m.body(), "http://search.example:9200", ("user", "pw"), 5.0, refuse)
+    assert "pw" not in str(err.value)

@@ -254,3 +254,45 @@ def export_to_cluster(docs: DataFrame, options: dict[str, str], mode: str = "app
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
     docs.write.format(CONNECTOR_FORMAT).options(**options).mode(mode).save()
+
+
+def create_index(
+    index: str,
+    body: dict,
+    base_url: str,
+    auth: tuple[str, str] | None = None,
+    timeout_s: float = 30.0,
+    transport=None,
+) -> dict:
+    """Create an index on the search cluster with its definition body (cluster target set-up).
+
+    Sends ``PUT <base_url>/<index>`` with the JSON body and basic
+    authentication, with a timeout, and raises when the cluster refuses.
+    ``transport(method, url, headers, data, timeout)`` returning
+    ``(status, text)`` can be injected; the default uses ``urllib``. Secrets
+    are never included in errors.
+    """
+    import base64
+    import urllib.error
+    import urllib.parse
+    import urllib.request
+
+    url = f"{base_url.rstrip('/')}/{urllib.parse.quote(index, safe='')}"
+    headers = {"Content-Type": "application/json"}
+    if auth is not None:
+        token = base64.b64encode(f"{auth[0]}:{auth[1]}".encode()).decode()
+        headers["Authorization"] = f"Basic {token}"
+    data = json.dumps(body).encode("utf-8")
+
+    def default(method, url, headers, data, timeout):
+        req = urllib.request.Request(url, data=data, headers=headers, method=method)
+        try:
+            with urllib.request.urlopen(req, timeout=timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", "replace")
+
+    status, text = (transport or default)("PUT", url, headers, data, timeout_s)
+    if not 200 <= status < 300:
+        raise RuntimeError(f"creating index {index!r} failed with HTTP {status}: {text[:500]}")
+    return json.loads(text) if text else {}

@@ -454,3 +454,13 @@ s AS (SELECT sensor_id, ms, sum(CASE WHEN prev IS NULL OR ms - prev > 300000 THE
 SELECT sensor_id, min(ms) AS session_start, max(ms) AS session_end, count(*) AS alerts
 FROM s GROUP BY sensor_id, session
 """
+
+
+CLEAN_ALERT_FIELDS_SQL = f"""
+SELECT alert_id, ingest_ts, {sub(RULE, "rule_name")} AS rule, {sub(SEVERITY, "severity")} AS severity,
+       CASE WHEN tags IS NULL THEN NULL ELSE
+         list_sort(list_distinct(list_filter(list_transform(tags, lambda t: lower({sub(STRIP, "t")})),
+                                              lambda t: t IS NOT NULL AND t <> ''))) END AS tags,
+       nullif({sub(STRIP, "message")}, '') AS message
+FROM alerts_raw
+"""
