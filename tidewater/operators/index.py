@@ -246,6 +246,7 @@ def connector_options(
     return opts
 
 
+# Spark data source name under which the search cluster's connector registers.
 CONNECTOR_FORMAT = "org.elasticsearch.spark.sql"
 
 

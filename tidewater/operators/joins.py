@@ -1,4 +1,4 @@
-"""Joins against reference tables whose size is checked before broadcasting.
+"""Joins against register tables whose size is checked before broadcasting.
 
 A register table (sensors, dataset roots) is small today, but nothing in the
 data promises it stays small. :func:`join_small` broadcasts the right side

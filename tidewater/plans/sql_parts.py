@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries that check the jobs.
+"""DuckDB SQL fragments shared by the SQL statements that check the jobs.
 
 Each job in :mod:`tidewater.plans` that can be stated in plain SQL carries a
 ``*_SQL`` constant beside it; the tests run that SQL with DuckDB over the
