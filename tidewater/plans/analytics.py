@@ -203,6 +203,8 @@ def alert_location_clusters(spark: SparkSession, folder: str, k: int = 8, seed:
     ).filter(F.col("lat").isNotNull())
     rlat, rlon = F.radians("lat"), F.radians("lon")
     xyz = pts.withColumns({"x": F.cos(rlat) * F.cos(rlon), "y": F.cos(rlat) * F.sin(rlon), "z": F.sin(rlat)})
+    # Written once: the k-means passes and the final assignment read the points, not the feed.
+    xyz = materialize(xyz, fresh_dir(spark, "location-points"))
     feats = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(xyz)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
     assigned = model.transform(feats)
