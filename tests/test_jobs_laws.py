@@ -256,3 +256,15 @@ def test_lower_quantile_brute_force(spark, scratch):
             k = math.ceil(len(vals) * 0.5)
             want[g] = (len(vals), vals[k - 1])
     assert got == want
+
+
+def test_incremental_export_repeated_after_lost_mark_adds_no_copies(spark, sf001, scratch):
+    import os
+
+    target = f"{scratch}/incremental-retry"
+    first = index.incremental_alert_export(spark, sf001, target=target).count()
+    # simulate a run that wrote its documents but stopped before recording the mark
+    os.remove(f"{target}/state/high_water.json")
+    again = index.incremental_alert_export(spark, sf001, target=target).count()
+    assert again == first
+    assert spark.read.json(f"{target}/indexes/alerts-v1").count() == first

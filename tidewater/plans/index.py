@@ -285,8 +285,10 @@ def incremental_alert_export(
 
     The mark lives in ``<target>/state/high_water.json``; ``high_water`` is
     used when no mark is recorded yet. Documents of each run land in their own
-    ``export_mark=<new mark>`` folder of the index, and the new mark is recorded
-    only after they are written, so a failed run is simply repeated.
+    ``export_mark=<new mark>`` folder of the index, written by replacing that
+    folder only, and the new mark is recorded only after they are written: a
+    run that failed before recording its mark is repeated without leaving
+    copies.
     """
     root = _target(spark, target, "incremental")
     state = f"{root}/state/high_water.json"
@@ -299,10 +301,19 @@ def incremental_alert_export(
     if new_mark is None:
         return spark.createDataFrame([], out_schema)
     accepted, rejects = split_by_mapping(fresh, ALERTS_V1)
-    rejects.write.mode("append").parquet(f"{root}/quarantine/alerts-v1")
+    # Both writes replace only this run's partition, so a run repeated after a
+    # failure between the write and the mark update leaves no copies behind.
+    (
+        rejects.withColumn("export_mark", F.lit(int(new_mark)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("export_mark")
+        .parquet(f"{root}/quarantine/alerts-v1")
+    )
     (
         accepted.withColumn("export_mark", F.lit(int(new_mark)))
-        .write.mode("append")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("export_mark")
         .options(**DOC_JSON_OPTIONS)
         .json(index_path)
