@@ -379,7 +379,9 @@ def run_copy_requests(spark: SparkSession, requests: DataFrame, work_dir: str, b
         "request_id", "target_path", "overwrite", F.regexp_replace("src_path", "/$", "").alias("source")
     )
     found = stat_paths(spark, req.select(F.concat(F.lit(base), F.col("source")).alias("path")).distinct())
-    kinds = found.select(F.expr(f"substring(path, {len(base) + 1})").alias("source"), F.col("is_dir").alias("src_is_dir"))
+    kinds = found.select(
+        F.expr(f"substring(path, {len(base) + 1})").alias("source"), F.col("is_dir").alias("src_is_dir")
+    )
     tgt = F.col("target_path")
     checked = req.join(kinds, "source", "left").withColumn(
         "reason",
@@ -447,7 +449,9 @@ def newest_per_root(entries: DataFrame, roots: DataFrame) -> DataFrame:
     """
     files_below = _below_roots(entries.filter(~F.col("is_dir")), roots)
     newest = files_below.groupBy("root_path").agg(F.max("modified").alias("newest"))
-    seen = _below_roots(entries.select("path"), roots).select("root_path").distinct().withColumn("path_exists", F.lit(True))
+    seen = (
+        _below_roots(entries.select("path"), roots).select("root_path").distinct().withColumn("path_exists", F.lit(True))
+    )
     return (
         roots.select("root_path")
         .join(seen, "root_path", "left")

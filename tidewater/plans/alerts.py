@@ -132,10 +132,16 @@ def clean_alert_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def alerts_per_sensor_day(spark: SparkSession, folder: str) -> DataFrame:
     """Current alerts per sensor and UTC event day, with how many are high or critical."""
-    cur = current_alerts(_alerts(spark, folder).select("alert_id", "sensor_id", "event_time", "severity", "ingest_ts", "batch_id"))
+    cur = current_alerts(
+        _alerts(spark, folder).select("alert_id", "sensor_id", "event_time", "severity", "ingest_ts", "batch_id")
+    )
     sev = fold_text("severity")
     return (
-        cur.select("sensor_id", millis_to_date(date_millis("event_time")).alias("day"), sev.isin("high", "critical").alias("_high"))
+        cur.select(
+            "sensor_id",
+            millis_to_date(date_millis("event_time")).alias("day"),
+            sev.isin("high", "critical").alias("_high"),
+        )
         .groupBy("sensor_id", "day")
         .agg(F.count(F.lit(1)).alias("alerts"), F.count(F.when(F.col("_high"), 1)).alias("high"))
     )
@@ -269,7 +275,9 @@ def alerts_by_site_severity(spark: SparkSession, folder: str) -> DataFrame:
     cur = current_alerts(_alerts(spark, folder).select("alert_id", "sensor_id", "severity", "ingest_ts", "batch_id"))
     sites = _sensors(spark, folder).select("sensor_id", "site")
     return (
-        join_small(cur.select("sensor_id", normalise_severity("severity").alias("severity")), sites, "sensor_id", "left")
+        join_small(
+            cur.select("sensor_id", normalise_severity("severity").alias("severity")), sites, "sensor_id", "left"
+        )
         .groupBy("site", "severity")
         .agg(F.count(F.lit(1)).alias("alerts"))
     )
@@ -351,7 +359,11 @@ def orphan_sensor_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return (
         join_small(cur, known, "sensor_id", "left_anti")
         .groupBy("sensor_id")
-        .agg(F.count(F.lit(1)).alias("alerts"), F.min("ingest_ts").alias("first_ingest"), F.max("ingest_ts").alias("last_ingest"))
+        .agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.min("ingest_ts").alias("first_ingest"),
+            F.max("ingest_ts").alias("last_ingest"),
+        )
     )
 
 
@@ -365,7 +377,9 @@ FROM c WHERE sensor_id NOT IN (SELECT sensor_id FROM sensors) GROUP BY sensor_id
 def inactive_sensor_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Current alerts raised by sensors registered as retired, per sensor."""
     cur = current_alerts(_alerts(spark, folder).select("alert_id", "sensor_id", "ingest_ts", "batch_id"))
-    retired = _sensors(spark, folder).filter(~F.col("active")).select("sensor_id", fold_text("hostname").alias("hostname"))
+    retired = (
+        _sensors(spark, folder).filter(~F.col("active")).select("sensor_id", fold_text("hostname").alias("hostname"))
+    )
     return (
         join_small(cur, retired, "sensor_id")
         .groupBy("sensor_id", "hostname")

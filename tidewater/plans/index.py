@@ -261,7 +261,9 @@ def upsert_documents(docs: DataFrame, index_path: str, key: str, version: str, s
     return read_documents(spark, index_path, schema)
 
 
-UPSERT_COLUMNS = ["alert_id", "sensor_id", "severity", "status", "event_time", "first_seen", "location", "score", "ingest_ts"]
+UPSERT_COLUMNS = [
+    "alert_id", "sensor_id", "severity", "status", "event_time", "first_seen", "location", "score", "ingest_ts",
+]
 
 
 def upsert_index_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -121,7 +121,10 @@ def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``dt=yyyy-MM-dd`` partition folder with its data files, size, newest file and marker."""
     latest = _latest(spark, folder, "root_id", "path", "parent", "name", "is_dir", "size_bytes", "modified")
     parts = latest.filter(F.col("is_dir") & F.col("name").rlike(DT_FOLDER_REGEX)).select(
-        "root_id", "path", F.col("parent").alias("dataset"), F.try_to_date(F.substring("name", 4, 10), "yyyy-MM-dd").alias("dt")
+        "root_id",
+        "path",
+        F.col("parent").alias("dataset"),
+        F.try_to_date(F.substring("name", 4, 10), "yyyy-MM-dd").alias("dt"),
     ).filter(F.col("dt").isNotNull())
     stats = _folder_file_stats(latest).withColumnRenamed("parent", "path").drop("root_id")
     return parts.join(stats, "path", "left").select(
@@ -210,7 +213,9 @@ WHERE NOT c.is_dir AND NOT list_contains(string_split(c.path, '/'), '_temporary'
 
 def space_by_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Files, bytes and stored bytes (all copies) per owning account."""
-    files = _latest(spark, folder, "root_id", "path", "owner", "is_dir", "size_bytes", "replication").filter(~F.col("is_dir"))
+    files = _latest(spark, folder, "root_id", "path", "owner", "is_dir", "size_bytes", "replication").filter(
+        ~F.col("is_dir")
+    )
     return files.groupBy("owner").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("size_bytes").cast("bigint").alias("bytes"),
@@ -228,7 +233,8 @@ FROM l WHERE NOT is_dir GROUP BY owner
 
 def _stored_per_root(spark, folder) -> DataFrame:
     files = _latest(spark, folder, "root_id", "path", "is_dir", "size_bytes", "replication").filter(~F.col("is_dir"))
-    return files.groupBy("root_id").agg(F.sum(F.col("size_bytes") * F.col("replication")).cast("bigint").alias("stored"))
+    stored = F.sum(F.col("size_bytes") * F.col("replication")).cast("bigint")
+    return files.groupBy("root_id").agg(stored.alias("stored"))
 
 
 def quota_breach_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,8 +395,9 @@ def listing_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     stamps = listing_stamps(listing).filter(F.col("previous").isNotNull())
     new_keys = stamps.select("root_id", F.col("latest").alias("listed_at"))
     old_keys = stamps.select("root_id", F.col("previous").alias("listed_at"))
-    new = listing.join(new_keys, ["root_id", "listed_at"], "left_semi").select(*cols).distinct().withColumn("_new", F.lit(True))
-    old = listing.join(old_keys, ["root_id", "listed_at"], "left_semi").select(*cols).distinct().withColumn("_new", F.lit(False))
+    new = listing.join(new_keys, ["root_id", "listed_at"], "left_semi").select(*cols).distinct()
+    old = listing.join(old_keys, ["root_id", "listed_at"], "left_semi").select(*cols).distinct()
+    new, old = new.withColumn("_new", F.lit(True)), old.withColumn("_new", F.lit(False))
     both = new.unionByName(old)
     is_new, is_old = F.col("_new"), ~F.col("_new")
     g = both.groupBy("root_id", "path").agg(
