@@ -268,3 +268,14 @@ def test_incremental_export_repeated_after_lost_mark_adds_no_copies(spark, sf001
     again = index.incremental_alert_export(spark, sf001, target=target).count()
     assert again == first
     assert spark.read.json(f"{target}/indexes/alerts-v1").count() == first
+
+
+def test_document_size_report_matches_rendered_documents(spark, sf001):
+    report = {r.index_name: r for r in index.index_document_size_report(spark, sf001).collect()}
+    docs = index.render_index_documents(spark, sf001).select(F.octet_length("doc").alias("n")).toPandas()
+    v1 = report["alerts-v1"]
+    assert v1.usable and v1.documents == len(docs)
+    assert v1.total_bytes == int(docs["n"].sum()) and v1.max_bytes == int(docs["n"].max())
+    assert report["alerts-legacy"].usable is False and report["alerts-legacy"].documents is None
+    rates = {r.index_name: r.accepted for r in index.mapping_reject_rate(spark, sf001).collect()}
+    assert all(report[k].documents == rates[k] for k in report if report[k].usable)

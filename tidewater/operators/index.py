@@ -146,6 +146,27 @@ def document_json(df: DataFrame) -> Column:
     return F.to_json(F.struct(*cleaned), DOC_JSON_OPTIONS)
 
 
+def rendered_document(df: DataFrame, mapping: IndexMapping) -> Column:
+    """The JSON document of each row of ``df`` under ``mapping``, as one column expression.
+
+    Same text as :func:`document_json` over :func:`render_documents`, but
+    built from ``df``'s own columns, so several mappings can be rendered in
+    one pass over the same rows.
+    """
+    cols = []
+    for f in df.schema.fields:
+        if f.name in mapping.dates:
+            c = date_millis(f.name)
+        elif f.name in mapping.geo:
+            c = normalise_point(f.name)
+        else:
+            c = F.col(f.name)
+            if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+                c = F.when(~F.isnan(c), c)
+        cols.append(c.alias(f.name))
+    return F.to_json(F.struct(*cols), DOC_JSON_OPTIONS)
+
+
 def split_by_mapping(df: DataFrame, mapping: IndexMapping) -> tuple[DataFrame, DataFrame]:
     """(accepted rows rendered as documents, rejected rows with their ``bad_cols``)."""
     checked = apply_mapping(df, mapping)

@@ -31,6 +31,7 @@ from tidewater.operators.index import (
     read_documents,
     read_mapping,
     rejected,
+    rendered_document,
     split_by_mapping,
 )
 from tidewater.operators.staging import replace_folder
@@ -201,6 +202,47 @@ def mapping_reject_rate(spark: SparkSession, folder: str) -> DataFrame:
     return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def index_document_size_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per configured index: the documents it would receive and their rendered JSON size.
+
+    For sizing shards before publishing: ``documents`` (accepted raw alerts),
+    ``total_bytes`` and ``max_bytes`` of the UTF-8 JSON documents. Every
+    usable mapping becomes a few conditional aggregates of one scan of the
+    feed; a mapping naming a missing column is reported with
+    ``usable = false`` and NULL measures.
+    """
+    alerts = _alerts(spark, folder)
+    configs = _mappings(spark, folder).collect()
+    aggs, rows = [F.count(F.lit(1)).alias("_rows")], []
+    for i, r in enumerate(configs):
+        m = IndexMapping(r["index_name"], tuple(r["date_cols"] or ()), tuple(r["geo_cols"] or ()))
+        usable = set(m.mapped) <= set(alerts.columns)
+        if usable:
+            size = F.octet_length(rendered_document(alerts, m))
+            ok = ~rejected(m)
+            aggs += [
+                F.count(F.when(ok, 1)).alias(f"d_{i}"),
+                F.sum(F.when(ok, size)).cast("bigint").alias(f"t_{i}"),
+                F.max(F.when(ok, size)).cast("bigint").alias(f"m_{i}"),
+            ]
+            vals = [F.col(f"d_{i}"), F.coalesce(F.col(f"t_{i}"), F.lit(0)), F.col(f"m_{i}")]
+        else:
+            vals = [F.lit(None).cast("bigint")] * 3
+        rows.append(
+            F.struct(
+                F.lit(m.name).alias("index_name"),
+                F.lit(usable).alias("usable"),
+                vals[0].alias("documents"),
+                vals[1].alias("total_bytes"),
+                vals[2].alias("max_bytes"),
+            )
+        )
+    if not rows:
+        schema = "index_name string, usable boolean, documents bigint, total_bytes bigint, max_bytes bigint"
+        return spark.createDataFrame([], schema)
+    return alerts.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
 # ---------------------------------------------------------------------------
 # Publishing
 
