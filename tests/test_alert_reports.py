@@ -24,6 +24,7 @@ CASES = [
     (A.inactive_sensor_alerts, A.INACTIVE_SENSOR_ALERTS_SQL),
     (A.sensor_silence_gaps, A.SENSOR_SILENCE_GAPS_SQL),
     (A.alert_burst_sessions, A.ALERT_BURST_SESSIONS_SQL),
+    (A.sensor_coverage_by_site, A.SENSOR_COVERAGE_BY_SITE_SQL),
 ]
 
 
@@ -40,6 +41,7 @@ TIE_FREE = [
     (A.top_sensors_by_alerts, A.TOP_SENSORS_BY_ALERTS_SQL),
     (A.shared_source_ips, A.SHARED_SOURCE_IPS_SQL),
     (A.sensor_silence_gaps, A.SENSOR_SILENCE_GAPS_SQL),
+    (A.sensor_coverage_by_site, A.SENSOR_COVERAGE_BY_SITE_SQL),
 ]
 
 

@@ -478,3 +478,51 @@ SELECT alert_id, ingest_ts, {sub(RULE, "rule_name")} AS rule, {sub(SEVERITY, "se
        nullif({sub(STRIP, "message")}, '') AS message
 FROM alerts_raw
 """
+
+
+def sensor_coverage_by_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and UTC arrival day: active registered sensors, those that delivered rows, and the share.
+
+    A site whose active sensors stay silent for a day is a blind spot. The
+    feed is reduced to distinct (sensor, day) pairs with a partial
+    aggregation before the small register join; sensors missing from the
+    register are not counted. ``reporting`` counts active sensors only, so
+    ``coverage`` is at most 1.
+    """
+    days = (
+        _alerts(spark, folder)
+        .select("sensor_id", millis_to_date(F.unix_millis("ingest_ts")).alias("day"))
+        .distinct()
+    )
+    register = _sensors(spark, folder).select("sensor_id", "site", "active")
+    active = register.filter(F.col("active")).groupBy("site").agg(F.count(F.lit(1)).alias("active_sensors"))
+    reporting = (
+        join_small(days, register.filter(F.col("active")), "sensor_id")
+        .groupBy("site", "day")
+        .agg(F.count(F.lit(1)).alias("reporting"))
+    )
+    site_days = join_small(days, register, "sensor_id").select("site", "day").distinct()
+    return (
+        join_small(site_days, active, "site", "left")
+        .join(reporting, ["site", "day"], "left")
+        .select(
+            "site",
+            "day",
+            F.coalesce("active_sensors", F.lit(0)).cast("bigint").alias("active_sensors"),
+            F.coalesce("reporting", F.lit(0)).cast("bigint").alias("reporting"),
+            F.when(F.col("active_sensors") > 0, F.coalesce("reporting", F.lit(0)) / F.col("active_sensors")).alias(
+                "coverage"
+            ),
+        )
+    )
+
+
+SENSOR_COVERAGE_BY_SITE_SQL = """
+WITH d AS (SELECT DISTINCT sensor_id, CAST(timezone('UTC', ingest_ts) AS DATE) AS day FROM alerts_raw),
+sd AS (SELECT DISTINCT s.site, d.day FROM d JOIN sensors s USING (sensor_id)),
+a AS (SELECT site, count(*) AS active_sensors FROM sensors WHERE active GROUP BY site),
+r AS (SELECT s.site, d.day, count(*) AS reporting FROM d JOIN sensors s USING (sensor_id) WHERE s.active GROUP BY 1, 2)
+SELECT sd.site, sd.day, coalesce(a.active_sensors, 0) AS active_sensors, coalesce(r.reporting, 0) AS reporting,
+       CASE WHEN a.active_sensors > 0 THEN coalesce(r.reporting, 0) / a.active_sensors END AS coverage
+FROM sd LEFT JOIN a USING (site) LEFT JOIN r USING (site, day)
+"""
