@@ -29,8 +29,12 @@ def test_stage_preserves_rows(spark, scratch, rows, partitions, cap):
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, rows), key=repr)
 
 
+# The text form has four-digit years, so the round trip holds for years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 @SETTINGS
-@given(st.lists(st.integers(-(10**14), 10**14), min_size=1, max_size=30))
+@given(st.lists(st.integers(FIRST_MS, LAST_MS), min_size=1, max_size=30))
 def test_date_text_round_trip(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "ms bigint")
     for r in df.select("ms", date_millis(millis_to_text("ms")).alias("back")).collect():
