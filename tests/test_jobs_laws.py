@@ -279,3 +279,19 @@ def test_document_size_report_matches_rendered_documents(spark, sf001):
     assert report["alerts-legacy"].usable is False and report["alerts-legacy"].documents is None
     rates = {r.index_name: r.accepted for r in index.mapping_reject_rate(spark, sf001).collect()}
     assert all(report[k].documents == rates[k] for k in report if report[k].usable)
+
+
+def test_mapping_reject_rate_brute_force(spark, sf001):
+    from tidewater.operators.index import IndexMapping, apply_mapping
+
+    got = {r.index_name: r for r in index.mapping_reject_rate(spark, sf001).collect()}
+    alerts = spark.read.parquet(f"{sf001}/alerts_raw.parquet")
+    for r in spark.read.parquet(f"{sf001}/index_mappings.parquet").collect():
+        m = IndexMapping(r.index_name, tuple(r.date_cols or ()), tuple(r.geo_cols or ()))
+        g = got[r.index_name]
+        assert g.rows_total == alerts.count()
+        if set(m.mapped) <= set(alerts.columns):
+            accepted = apply_mapping(alerts, m).filter("accepted").count()
+            assert (g.usable, g.accepted, g.rejected) == (True, accepted, g.rows_total - accepted)
+        else:
+            assert (g.usable, g.accepted, g.rejected) == (False, None, None)

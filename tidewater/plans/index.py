@@ -31,7 +31,6 @@ from tidewater.operators.index import (
     read_documents,
     read_mapping,
     rejected,
-    rendered_document,
     split_by_mapping,
 )
 from tidewater.operators.staging import replace_folder
@@ -170,18 +169,33 @@ def alert_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 def mapping_reject_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected raw alerts for every configured index, in one scan of the feed.
 
-    The mapping table is configuration (one row per index); its rows become
-    one conditional count each in a single aggregation over the feed.
+    The mapping table is configuration (one row per index). Each mapped
+    column is checked once per row (as a date, as a point, or both), and each
+    index's reject count is a conditional count over those flags in a single
+    aggregation.
     """
     alerts = _alerts(spark, folder)
     configs = _mappings(spark, folder).collect()
+    maps = [IndexMapping(r["index_name"], tuple(r["date_cols"] or ()), tuple(r["geo_cols"] or ())) for r in configs]
+    usable = [set(m.mapped) <= set(alerts.columns) for m in maps]
+    live = [m for m, ok in zip(maps, usable) if ok]
+    flags = {}
+    for m in live:
+        for c in m.dates:
+            flags.setdefault(f"_bad_date_{c}", date_is_bad(c))
+        for c in m.geo:
+            flags.setdefault(f"_bad_geo_{c}", point_is_bad(c))
+    measured = alerts.select(F.lit(1).alias("_one"), *[v.alias(k) for k, v in flags.items()])
     aggs = [F.count(F.lit(1)).alias("rows_total")]
     rows = []
-    for i, r in enumerate(configs):
-        m = IndexMapping(r["index_name"], tuple(r["date_cols"] or ()), tuple(r["geo_cols"] or ()))
-        usable = set(m.mapped) <= set(alerts.columns)
-        if usable:
-            aggs.append(F.count(F.when(rejected(m), 1)).alias(f"rej_{i}"))
+    for i, (m, ok) in enumerate(zip(maps, usable)):
+        if ok:
+            bad = F.lit(False)
+            for c in m.dates:
+                bad = bad | F.col(f"_bad_date_{c}")
+            for c in m.geo:
+                bad = bad | F.col(f"_bad_geo_{c}")
+            aggs.append(F.count(F.when(bad, 1)).alias(f"rej_{i}"))
             rej = F.col(f"rej_{i}")
             acc = F.col("rows_total") - rej
         else:
@@ -189,41 +203,84 @@ def mapping_reject_rate(spark: SparkSession, folder: str) -> DataFrame:
         rows.append(
             F.struct(
                 F.lit(m.name).alias("index_name"),
-                F.lit(usable).alias("usable"),
+                F.lit(ok).alias("usable"),
                 F.col("rows_total").alias("rows_total"),
                 acc.alias("accepted"),
                 rej.alias("rejected"),
             )
         )
-    totals = alerts.agg(*aggs)
     if not rows:
         schema = "index_name string, usable boolean, rows_total bigint, accepted bigint, rejected bigint"
         return spark.createDataFrame([], schema)
-    return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return measured.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def _json_field_bytes(value, name: str):
+    # Bytes of '"name":value' in a JSON object, 0 when the field is left out (NULL).
+    return F.octet_length(F.to_json(F.struct(value.alias(name)), DOC_JSON_OPTIONS)) - 2
 
 
 def index_document_size_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per configured index: the documents it would receive and their rendered JSON size.
 
     For sizing shards before publishing: ``documents`` (accepted raw alerts),
-    ``total_bytes`` and ``max_bytes`` of the UTF-8 JSON documents. Every
-    usable mapping becomes a few conditional aggregates of one scan of the
-    feed; a mapping naming a missing column is reported with
+    ``total_bytes`` and ``max_bytes`` of the UTF-8 JSON documents. A document
+    is ``{`` + its non-NULL fields joined by commas + ``}``, so its length is
+    additive. One projection serialises the fields no mapping touches (the
+    long message among them) once per row and measures each touched column
+    in each of its renderings (as is, as a date, as a point) once; the
+    per-index sizes and accept flags are then plain arithmetic in one
+    aggregation. A mapping naming a missing column is reported with
     ``usable = false`` and NULL measures.
     """
     alerts = _alerts(spark, folder)
     configs = _mappings(spark, folder).collect()
-    aggs, rows = [F.count(F.lit(1)).alias("_rows")], []
-    for i, r in enumerate(configs):
-        m = IndexMapping(r["index_name"], tuple(r["date_cols"] or ()), tuple(r["geo_cols"] or ()))
-        usable = set(m.mapped) <= set(alerts.columns)
-        if usable:
-            size = F.octet_length(rendered_document(alerts, m))
-            ok = ~rejected(m)
+    maps = [IndexMapping(r["index_name"], tuple(r["date_cols"] or ()), tuple(r["geo_cols"] or ())) for r in configs]
+    usable = [set(m.mapped) <= set(alerts.columns) for m in maps]
+    live = [m for m, ok in zip(maps, usable) if ok]
+    touched = sorted({c for m in live for c in m.mapped})
+    types = {f.name: f.dataType for f in alerts.schema.fields}
+
+    def plain(name):
+        c = F.col(name)
+        return F.when(~F.isnan(c), c) if isinstance(types[name], (T.DoubleType, T.FloatType)) else c
+
+    measures = []
+    shared = [n for n in alerts.columns if n not in touched]
+    if shared:
+        shared_json = F.octet_length(F.to_json(F.struct(*[plain(n).alias(n) for n in shared]), DOC_JSON_OPTIONS))
+        shared_n = sum(plain(n).isNotNull().cast("int") for n in shared)
+        measures += [(shared_json - 2 - F.greatest(shared_n - 1, F.lit(0))).alias("_sb"), shared_n.alias("_sn")]
+    else:
+        measures += [F.lit(0).alias("_sb"), F.lit(0).alias("_sn")]
+    renderings = {"raw": plain, "date": date_millis, "geo": normalise_point}
+    for c in touched:
+        kinds = {"raw"} | {"date" for m in live if c in m.dates} | {"geo" for m in live if c in m.geo}
+        for kind in sorted(kinds):
+            v = renderings[kind](c)
+            measures += [_json_field_bytes(v, c).alias(f"_b_{kind}_{c}"), v.isNotNull().cast("int").alias(f"_n_{kind}_{c}")]
+        if "date" in kinds:
+            measures.append(date_is_bad(c).alias(f"_bad_date_{c}"))
+        if "geo" in kinds:
+            measures.append(point_is_bad(c).alias(f"_bad_geo_{c}"))
+    measured = alerts.select(*measures)
+
+    aggs, rows = [], []
+    for i, (m, ok) in enumerate(zip(maps, usable)):
+        if ok:
+            kind = {c: "date" if c in m.dates else "geo" if c in m.geo else "raw" for c in touched}
+            field_bytes = sum((F.col(f"_b_{kind[c]}_{c}") for c in touched), F.lit(0))
+            count = F.col("_sn") + sum((F.col(f"_n_{kind[c]}_{c}") for c in touched), F.lit(0))
+            size = F.lit(2) + F.col("_sb") + field_bytes + F.greatest(count - 1, F.lit(0))
+            bad = F.lit(False)
+            for c in m.dates:
+                bad = bad | F.col(f"_bad_date_{c}")
+            for c in m.geo:
+                bad = bad | F.col(f"_bad_geo_{c}")
             aggs += [
-                F.count(F.when(ok, 1)).alias(f"d_{i}"),
-                F.sum(F.when(ok, size)).cast("bigint").alias(f"t_{i}"),
-                F.max(F.when(ok, size)).cast("bigint").alias(f"m_{i}"),
+                F.count(F.when(~bad, 1)).alias(f"d_{i}"),
+                F.sum(F.when(~bad, size)).cast("bigint").alias(f"t_{i}"),
+                F.max(F.when(~bad, size)).cast("bigint").alias(f"m_{i}"),
             ]
             vals = [F.col(f"d_{i}"), F.coalesce(F.col(f"t_{i}"), F.lit(0)), F.col(f"m_{i}")]
         else:
@@ -231,7 +288,7 @@ def index_document_size_report(spark: SparkSession, folder: str) -> DataFrame:
         rows.append(
             F.struct(
                 F.lit(m.name).alias("index_name"),
-                F.lit(usable).alias("usable"),
+                F.lit(ok).alias("usable"),
                 vals[0].alias("documents"),
                 vals[1].alias("total_bytes"),
                 vals[2].alias("max_bytes"),
@@ -240,7 +297,9 @@ def index_document_size_report(spark: SparkSession, folder: str) -> DataFrame:
     if not rows:
         schema = "index_name string, usable boolean, documents bigint, total_bytes bigint, max_bytes bigint"
         return spark.createDataFrame([], schema)
-    return alerts.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    if not aggs:
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+    return measured.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 # ---------------------------------------------------------------------------
