@@ -100,7 +100,7 @@ def stratified_alert_sample(spark: SparkSession, folder: str, fraction: float =
 # Graph components
 
 
-def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 200) -> DataFrame:
     """Connected components of an undirected graph given as (``a``, ``b``) string pairs.
 
     Returns (``vertex``, ``component``) for every vertex on an edge, where the
@@ -118,10 +118,12 @@ def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 64)
     )
     e = materialize(e, f"{work_dir}/round-0")
     for k in range(1, max_rounds + 1):
-        e = materialize(_small_star(_large_star(e)), f"{work_dir}/round-{k}")
         if _is_star_forest(e):
-            break
-    return e.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
+            return e.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
+        e = materialize(_small_star(_large_star(e)), f"{work_dir}/round-{k}")
+    if _is_star_forest(e):
+        return e.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
