@@ -385,3 +385,29 @@ def test_create_index_sends_definition_with_auth():
     with pytest.raises(RuntimeError, match="HTTP 400") as err:
         index.create_index("alerts-v1", m.body(), "http://search.example:9200", ("user", "pw"), 5.0, refuse)
     assert "pw" not in str(err.value)
+
+
+def test_copy_task_retry_after_lost_ledger_entry_decides_the_same(scratch):
+    import pyarrow as pa
+
+    root = _dir(scratch, "retry")
+    os.makedirs(f"{root}/src")
+    with open(f"{root}/src/f.txt", "wb") as f:
+        f.write(b"0123456789")
+    ledger = f"{root}/ledger"
+    os.makedirs(ledger)
+    rows = pa.RecordBatch.from_pylist(
+        [
+            {"request_id": 1, "src_file": "/src/f.txt", "target_file": "/dst/f.txt", "src_path": f"{root}/src/f.txt",
+             "target_path": f"{root}/dst/f.txt", "overwrite": False, "target_existed": False},
+            {"request_id": 2, "src_file": "/src/f.txt", "target_file": "/dst/f.txt", "src_path": f"{root}/src/f.txt",
+             "target_path": f"{root}/dst/f.txt", "overwrite": False, "target_existed": False},
+        ]
+    )
+    first = next(files._copy_batch(ledger)([rows])).to_pylist()
+    assert [(r["status"], r["bytes"]) for r in first] == [("copied", 10), ("exists", 0)]
+    # the attempt stopped after the renames but before its ledger entries were kept
+    for name in os.listdir(ledger):
+        os.remove(os.path.join(ledger, name))
+    again = next(files._copy_batch(ledger)([rows])).to_pylist()
+    assert again == first

@@ -294,22 +294,24 @@ def _copy_batch(ledger: str):
     def run(batches):
         from pyarrow import fs as pafs
 
+        written: set[str] = set()
         for batch in batches:
             out = {k: [] for k in _ARROW_STATUS.names}
-            rows = batch.to_pylist()
-            for r in rows:
+            for r in batch.to_pylist():
                 key = hashlib.sha1(f"{r['request_id']}\0{r['target_file']}".encode()).hexdigest()
                 lfs, lpath = _filesystem(f"{ledger}/{key}.json")
-                done = lfs.get_file_info(lpath)
-                if done.type == pafs.FileType.File:
+                if lfs.get_file_info(lpath).type == pafs.FileType.File:
                     with lfs.open_input_stream(lpath) as f:
                         rec = json.loads(f.read().decode())
                 else:
-                    rec = _copy_one(r)
+                    present = r["target_existed"] or r["target_path"] in written
+                    rec = _copy_one(r, present)
                     tmp = f"{lpath}.{uuid.uuid4().hex}"
                     with lfs.open_output_stream(tmp) as f:
                         f.write(json.dumps(rec).encode())
                     lfs.move(tmp, lpath)
+                if rec["status"] == "copied":
+                    written.add(r["target_path"])
                 for k in _ARROW_STATUS.names:
                     out[k].append(rec[k])
             yield pa.RecordBatch.from_pydict(out, schema=_ARROW_STATUS)
@@ -317,14 +319,12 @@ def _copy_batch(ledger: str):
     return run
 
 
-def _copy_one(r: dict) -> dict:
-    from pyarrow import fs as pafs
-
+def _copy_one(r: dict, present: bool) -> dict:
     src, dst = r["src_path"], r["target_path"]
     sfs, s = _filesystem(src)
     dfs, d = _filesystem(dst)
     rec = {"request_id": r["request_id"], "src_file": r["src_file"], "target_file": r["target_file"]}
-    if dfs.get_file_info(d).type != pafs.FileType.NotFound and not r["overwrite"]:
+    if present and not r["overwrite"]:
         return {**rec, "bytes": 0, "status": "exists"}
     head = d.rpartition("/")[0]
     if head:
@@ -346,23 +346,38 @@ def copy_files(spark: SparkSession, tasks: DataFrame, work_dir: str, tasks_per_r
     """Execute per-file copy tasks in parallel and return their status rows.
 
     ``tasks`` holds ``request_id, src_file, target_file, src_path, target_path,
-    overwrite`` (``*_file`` as reported, ``*_path`` as accessed). Tasks for one
-    target go to the same executor task in ``request_id`` order, so an
-    earlier request's copy is seen by a later one ("exists" without
-    overwrite). Status rows are staged below ``work_dir``: the returned frame
-    reads them, so later actions never copy again.
+    overwrite`` (``*_file`` as reported, ``*_path`` as accessed). Whether a
+    target already exists is decided from a listing of the targets taken
+    before any copy (on executors) plus the copies earlier requests made in
+    the same run; tasks for one target go to the same executor task in
+    ``request_id`` order. A retried task therefore decides exactly as the
+    first attempt did, and a finished copy recorded in the ledger is reported
+    from it instead of being copied again. Status rows are staged below
+    ``work_dir``: the returned frame reads them, so later actions never copy
+    again.
     """
     _ship_by_value()
     ledger = f"{work_dir}/ledger"
     lfs, lpath = _filesystem(ledger)
     lfs.create_dir(lpath, recursive=True)
     n = tasks_per_run or spark.sparkContext.defaultParallelism
-    ordered = tasks.repartition(n, "target_file").sortWithinPartitions("target_file", "request_id")
+    targets = tasks.select(F.col("target_path").alias("path")).distinct()
+    existing = materialize_paths(stat_paths(spark, targets), f"{work_dir}/targets-before")
+    planned = tasks.join(
+        existing.select(F.col("path").alias("target_path"), F.lit(True).alias("target_existed")), "target_path", "left"
+    ).withColumn("target_existed", F.coalesce("target_existed", F.lit(False)))
+    ordered = planned.repartition(n, "target_path").sortWithinPartitions("target_path", "request_id")
     status = ordered.mapInArrow(_copy_batch(ledger), COPY_STATUS_SCHEMA)
     status.write.mode("overwrite").parquet(f"{work_dir}/status")
     return spark.read.schema(COPY_STATUS_SCHEMA).parquet(f"{work_dir}/status")
 
 
+def materialize_paths(entries: DataFrame, path: str) -> DataFrame:
+    """Write a listing once (so later steps see the same snapshot) and read it back."""
+    entries.write.mode("overwrite").parquet(path)
+    return entries.sparkSession.read.schema(ENTRY_SCHEMA).parquet(path)
+
+
 def run_copy_requests(spark: SparkSession, requests: DataFrame, work_dir: str, base: str = "") -> DataFrame:
     """Carry out copy requests on a real tree, with a status row per request and file.
 
