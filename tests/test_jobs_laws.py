@@ -295,3 +295,19 @@ def test_mapping_reject_rate_brute_force(spark, sf001):
             assert (g.usable, g.accepted, g.rejected) == (True, accepted, g.rows_total - accepted)
         else:
             assert (g.usable, g.accepted, g.rejected) == (False, None, None)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (catalog.init_verdict_table_empty, catalog.INIT_VERDICT_TABLE_EMPTY_SQL),
+        (catalog.init_verdict_table_seeded, catalog.INIT_VERDICT_TABLE_SEEDED_SQL),
+        (index.export_index_save_modes, index.EXPORT_INDEX_SAVE_MODES_SQL),
+        (analytics.heavy_hitter_source_ips, analytics.HEAVY_HITTER_SOURCE_IPS_SQL),
+    ],
+    ids=["init_empty", "init_seeded", "save_modes", "heavy_hitters"],
+)
+def test_matches_sql(spark, sf001, job, sql):
+    from tests.compare import assert_same
+
+    assert_same(job(spark, sf001), sf001, sql)

@@ -70,6 +70,12 @@ def heavy_hitter_source_ips(spark: SparkSession, folder: str, share: float = 0.0
     return counts.filter(F.col("rows_est") >= F.lit(share * total))
 
 
+HEAVY_HITTER_SOURCE_IPS_SQL = """
+WITH c AS (SELECT src_ip, count(*) AS rows_est FROM alerts_raw WHERE src_ip IS NOT NULL GROUP BY src_ip)
+SELECT src_ip, rows_est FROM c WHERE rows_est >= 0.01 * (SELECT sum(rows_est) FROM c)
+"""
+
+
 # ---------------------------------------------------------------------------
 # Sampling
 

@@ -65,3 +65,15 @@ SELECT alert_id, verdict, is_threat, enriched_at, hit_count, confidence, analyst
 WHERE verdict IS NOT NULL AND is_threat IS NOT NULL AND enriched_at IS NOT NULL
   AND hit_count IS NOT NULL AND confidence IS NOT NULL
 """
+
+INIT_VERDICT_TABLE_EMPTY_SQL = """
+SELECT * FROM (VALUES ('alert_id', 'bigint', 1, 0), ('verdict', 'string', 2, 0), ('is_threat', 'boolean', 3, 0),
+  ('enriched_at', 'timestamp', 4, 0), ('hit_count', 'int', 5, 0), ('confidence', 'double', 6, 0),
+  ('analyst', 'string', 7, 0), ('batch_id', 'bigint', 8, 0)) AS t(column_name, data_type, ordinal, row_count)
+"""
+
+INIT_VERDICT_TABLE_SEEDED_SQL = """
+SELECT 0::BIGINT AS alert_id, '0' AS verdict, false AS is_threat, TIMESTAMPTZ '2026-04-01 00:00:00+00' AS enriched_at,
+       0::INTEGER AS hit_count, 0.0::DOUBLE AS confidence, '0' AS analyst, 0::BIGINT AS batch_id
+FROM range(2)
+"""

@@ -501,3 +501,12 @@ INCREMENTAL_ALERT_EXPORT_SQL = f"""
 SELECT alert_id, batch_id, ingest_ts FROM alerts_raw
 WHERE batch_id > 400 AND {_V1_DATES_OK} AND {_V1_POINT_OK}
 """
+
+EXPORT_INDEX_SAVE_MODES_SQL = """
+WITH n AS (SELECT count(*) FILTER (WHERE batch_id % 2 = 1) AS a, count(*) FILTER (WHERE batch_id % 2 = 0) AS b
+           FROM alerts_raw)
+SELECT 'append' AS mode, a + b AS documents, false AS failed FROM n
+UNION ALL SELECT 'overwrite', b, false FROM n
+UNION ALL SELECT 'ignore', a, false FROM n
+UNION ALL SELECT 'error', a, true FROM n
+"""
