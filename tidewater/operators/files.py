@@ -136,7 +136,8 @@ def walk(
         frontier = nxt.select("path")
     if not wrote:
         return spark.createDataFrame([], ENTRY_SCHEMA)
-    return spark.read.schema(ENTRY_SCHEMA).parquet(f"{work_dir}/kept/*")
+    # Nested roots reach the same entries more than once; each entry is returned once.
+    return spark.read.schema(ENTRY_SCHEMA).parquet(f"{work_dir}/kept/*").distinct()
 
 
 def list_tree(spark: SparkSession, roots, work_dir: str, hide_dot: bool = True) -> DataFrame:
@@ -418,8 +419,12 @@ def run_copy_requests(spark: SparkSession, requests: DataFrame, work_dir: str, b
     )
     folders = ok.filter(F.col("src_is_dir"))
     roots = folders.select(F.concat(F.lit(base), F.col("source")).alias("path")).distinct()
-    below = walk(spark, roots, f"{work_dir}/walk").filter(~F.col("is_dir")).select(
-        F.expr(f"substring(path, {len(base) + 1})").alias("src_file")
+    # Nested source folders are walked from each root, so a file may be found twice.
+    below = (
+        walk(spark, roots, f"{work_dir}/walk")
+        .filter(~F.col("is_dir"))
+        .select(F.expr(f"substring(path, {len(base) + 1})").alias("src_file"))
+        .distinct()
     )
     from tidewater.sources.listing import ancestors
 
