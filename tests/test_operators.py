@@ -411,3 +411,10 @@ def test_copy_task_retry_after_lost_ledger_entry_decides_the_same(scratch):
         os.remove(os.path.join(ledger, name))
     again = next(files._copy_batch(ledger)([rows])).to_pylist()
     assert again == first
+
+
+def test_list_tree_nested_roots_give_each_entry_once(spark, scratch):
+    root = _dir(scratch, "nested")
+    _make_tree(root)
+    got = [r.path for r in files.list_tree(spark, [root + "/a", root + "/a/sub"], _dir(scratch, "walk")).collect()]
+    assert len(got) == len(set(got)) and root + "/a/sub/y.dat" in got
