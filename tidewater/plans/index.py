@@ -30,7 +30,6 @@ from tidewater.operators.index import (
     publish,
     read_documents,
     read_mapping,
-    rejected,
     split_by_mapping,
 )
 from tidewater.operators.staging import replace_folder
