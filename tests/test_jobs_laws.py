@@ -311,3 +311,14 @@ def test_matches_sql(spark, sf001, job, sql):
     from tests.compare import assert_same
 
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_rendered_document_matches_rendered_frame(spark, sf0001):
+    from tidewater.operators.index import document_json, render_documents, rendered_document
+    from tidewater.plans.index import ALERTS_V1
+
+    alerts = spark.read.parquet(f"{sf0001}/alerts_raw.parquet")
+    one_pass = alerts.select("alert_id", "ingest_ts", rendered_document(alerts, ALERTS_V1).alias("doc"))
+    framed = render_documents(alerts, ALERTS_V1)
+    two_step = framed.select("alert_id", "ingest_ts", document_json(framed).alias("doc"))
+    assert one_pass.exceptAll(two_step).count() == 0 and two_step.exceptAll(one_pass).count() == 0
