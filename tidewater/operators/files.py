@@ -98,6 +98,17 @@ def _folders_frame(spark: SparkSession, folders) -> DataFrame:
     return spark.createDataFrame([(f.rstrip("/"),) for f in folders], "path string")
 
 
+def _outermost(roots: DataFrame) -> DataFrame:
+    """Distinct roots that lie below no other given root (their subtrees are walked anyway)."""
+    from tidewater.sources.listing import ancestors
+
+    roots = roots.distinct()
+    nested = roots.select(F.col("path").alias("inner"), F.explode(ancestors("path")).alias("path")).join(
+        roots, "path", "left_semi"
+    )
+    return roots.join(nested.select(F.col("inner").alias("path")), "path", "left_anti")
+
+
 def walk(
     spark: SparkSession,
     roots,
@@ -115,7 +126,7 @@ def walk(
     ``work_dir``; the result reads them all back.
     """
     _ship_by_value()
-    frontier = _folders_frame(spark, roots)
+    frontier = _outermost(_folders_frame(spark, roots))
     parallelism = tasks or spark.sparkContext.defaultParallelism
     depth = 0
     wrote = False
