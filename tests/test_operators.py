@@ -418,3 +418,25 @@ def test_list_tree_nested_roots_give_each_entry_once(spark, scratch):
     _make_tree(root)
     got = [r.path for r in files.list_tree(spark, [root + "/a", root + "/a/sub"], _dir(scratch, "walk")).collect()]
     assert len(got) == len(set(got)) and root + "/a/sub/y.dat" in got
+
+
+def test_join_small_broadcasts_only_under_the_bound(spark):
+    from tidewater.operators.joins import join_small
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(100000).withColumnRenamed("id", "k")
+        small = spark.range(10).withColumnRenamed("id", "k")
+        under = join_small(big, small, "k")._jdf.queryExecution().executedPlan().toString()
+        over = join_small(big, small, "k", limit=1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in under
+    assert "BroadcastHashJoin" not in over
+
+
+def test_nested_roots_are_pruned_before_walking(spark):
+    from tidewater.operators.files import _outermost
+
+    roots = spark.createDataFrame([("/a",), ("/a/b",), ("/a/b/c",), ("/ab",), ("/a",)], "path string")
+    assert sorted(r.path for r in _outermost(roots).collect()) == ["/a", "/ab"]

@@ -19,9 +19,11 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate of a DataFrame, or None when unavailable."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return None
+    # py4j hands Scala's BigInt over as a Python int; keep a string fallback for other bridges.
+    return int(size) if isinstance(size, int) else int(str(size.toString()))
 
 
 def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner", limit: int = BROADCAST_LIMIT_BYTES):
