@@ -18,6 +18,7 @@ are solved alone, and a chunk that was solved before is looked up.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from tidewater.llm.rows import SLICE_ROWS, utf8
 
 MARK = "▁"  # stands for a space inside pieces
-CACHED_CHUNKS = 500_000  # solved chunks that one Python worker remembers
+CACHED_CHUNKS = 700_000  # solved chunks that one Python worker remembers
 BPE = 2  # model type in the trainer settings
 
 
@@ -134,59 +135,70 @@ class PieceTransducer:
             else:
                 return True
 
-    def _shortest(self, chunk: str) -> list[int]:
-        """The ids on the shortest path through ``chunk``."""
-        text = chunk.replace(" ", MARK)
-        last: list[int] = [-1]  # the piece that ends at each position; -1: none or a byte; -2: no path ends here
-        arcs: list[tuple[int, list[int]]] = [(0, [])]
-        tails, pairs = self.tails.get, self.pairs
-        for end in range(1, len(text) + 1):
-            for start in range(end - 1, -1, -1):
-                piece = tails(text[start:end])
-                if piece is None:  # no piece ends in this
-                    break
-                before = last[start]
-                if piece < 0 or before == -2:
-                    continue
-                key = before << 20 | piece
-                fits = pairs.get(key)
-                if fits is None:
-                    fits = pairs[key] = self._reachable(piece) if before < 0 else self._passes(before, piece)
-                if fits:
-                    last.append(piece)
-                    arcs.append((start, [piece]))
+    def _solve(self, chunks: list[str]) -> None:
+        """Remember the ids on the shortest path through each of ``chunks``.
+
+        Sorted chunks share beginnings, and the search over a beginning is the
+        same whatever follows, so it goes on from where the two texts part.
+        """
+        known, tails, pairs, single = self.known, self.tails.get, self.pairs, self.id.get
+        last = [-1]  # the piece that ends at each position; -1: none or a byte; -2: no path ends here
+        starts = [0]  # where that arc starts
+        previous = ""
+        for chunk in sorted(chunks):
+            text = chunk.replace(" ", MARK)
+            same = 0
+            for x, y in zip(text, previous):
+                if x != y:
                     break
-            if len(last) == end:
-                single = self.id.get(text[end - 1])
-                last.append(-1 if single is None else -2)
-                arcs.append((end - 1, [self.byte[b] for b in text[end - 1].encode()] if single is None else []))
-        path, at = [], len(text)
-        while at:
-            at, ids = arcs[at]
-            path.append(ids)
-        return [i for ids in reversed(path) for i in ids]
-
-    def _solve(self, chunk: str) -> bytes:
-        return np.array(self._shortest(chunk), "<i4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit integers."""
-        if not text:
-            return b""
-        known, chunks = self.known, self.chunk.findall(self.prefix + text.replace(MARK, " "))
+                same += 1
+            del last[same + 1 :], starts[same + 1 :]
+            previous = text
+            for end in range(same + 1, len(text) + 1):
+                for start in range(end - 1, -1, -1):
+                    piece = tails(text[start:end])
+                    if piece is None:  # no piece ends in this
+                        break
+                    before = last[start]
+                    if piece < 0 or before == -2:
+                        continue
+                    key = before << 20 | piece
+                    fits = pairs.get(key)
+                    if fits is None:
+                        fits = pairs[key] = self._reachable(piece) if before < 0 else self._passes(before, piece)
+                    if fits:
+                        last.append(piece)
+                        starts.append(start)
+                        break
+                if len(last) == end:
+                    last.append(-1 if single(text[end - 1]) is None else -2)
+                    starts.append(end - 1)
+            path, at = array("i"), len(text)
+            while at:
+                if last[at] >= 0:
+                    path.append(last[at])
+                else:
+                    path.extend(self.byte[b] for b in reversed(text[at - 1].encode()))
+                at = starts[at]
+            path.reverse()
+            known[chunk] = path.tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
+        known = self.known
         if len(known) > CACHED_CHUNKS:
             known.clear()
         if len(self.pairs) > 4 * CACHED_CHUNKS:
             self.pairs.clear()
-        for chunk in set(chunks).difference(known):
-            if len(chunk) > 1 and chunk[-2:].replace(" ", MARK) not in self.joints:  # no piece spans the last boundary
-                for part in (chunk[:-1], chunk[-1]):
-                    if part not in known:
-                        known[part] = self._solve(part)
-                known[chunk] = known[chunk[:-1]] + known[chunk[-1]]
-            else:
-                known[chunk] = self._solve(chunk)
-        return b"".join(map(known.__getitem__, chunks))
+        found = [self.chunk.findall(self.prefix + t.replace(MARK, " ")) if t else [] for t in texts]
+        new = set().union(*found).difference(known)
+        # Where no piece spans the last boundary, as before a full stop, both sides are solved alone.
+        ended = {c for c in new if len(c) > 1 and c[-2:].replace(" ", MARK) not in self.joints}
+        parts = (new - ended) | {c[:-1] for c in ended} | {c[-1] for c in ended}
+        self._solve([c for c in parts if c not in known])
+        for c in ended:
+            known[c] = known[c[:-1]] + known[c[-1]]
+        return [b"".join(map(known.__getitem__, chunks)) for chunks in found]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``: pieces and bytes written out, without the space that encoding put in front."""
@@ -209,7 +221,7 @@ def encode_pieces(text: Column | str, model_file: str) -> Column:
     def apply(texts: pa.Array) -> pa.Array:
         machine, parts = _machine(model_file), []
         for start in range(0, len(texts), SLICE_ROWS):
-            found = [machine.encode(t.decode()) for t in utf8(texts.slice(start, SLICE_ROWS))]
+            found = machine.encode([t.decode() for t in utf8(texts.slice(start, SLICE_ROWS))])
             ends = np.cumsum([0, *(len(f) // 4 for f in found)])
             parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4"))))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
