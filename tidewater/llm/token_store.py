@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from tidewater.llm.rows import arrow_schema, slices, utf8
 
 BLOCK_BITS = 512  # bits of a continuation bitmap covered by one directory entry
 SEGMENT_IDS = 1 << 18  # a segment is closed once it holds this many ids
-CACHED_WORDS = 700_000  # words whose ids one Python worker remembers
+CACHED_WORDS = 500_000  # words whose ids one Python worker remembers
 
 STORE_SCHEMA = (
     "shard int, segment int, first_doc bigint, last_doc bigint, start_in_shard bigint, n_ids bigint, "
@@ -107,15 +108,28 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        # Byte-level vocabularies show bytes that are no visible Latin-1 character as those from U+0100 on, in order.
+        visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        self.shown = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
 
     def _encode(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-
-    def learn(self, words: Iterable[bytes]) -> None:
-        """Tokenize the words that are not known yet."""
-        new = {w for w in words if w not in self}
+        rest = []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            if text.isalpha() and max(text) < "\u0100" and text == text.lower():
+                # Lower-case Latin letters pass the tokenizer's normaliser and splitter as they are: ask its model alone.
+                found = self.model.tokenize(text if text.isascii() else word.decode("latin-1").translate(self.shown))
+                self[word] = array("I", [t.id for t in found]).tobytes()
+            else:
+                rest.append((word, text))
+        if rest:
+            for (word, _), found in zip(rest, self.tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False)):
+                self[word] = array("I", found.ids).tobytes()
+
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Tokenize the words of ``texts`` that are not known yet."""
+        new = set().union(*texts).difference(self)
         # A full stop or comma after a letter or digit is a token of its own, so "word," needs only "word".
         ended = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
         plain = (new - ended) | {w[:-1] for w in ended} | {w[-1:] for w in ended}
@@ -128,7 +142,7 @@ class WordIds(dict):
         words = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self) > CACHED_WORDS:
             self.clear()
-        self.learn(w for ws in words for w in ws)
+        self.learn(words)
         return [b"".join(map(self.__getitem__, ws)) for ws in words]
 
 
