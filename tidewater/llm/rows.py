@@ -29,6 +29,13 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
 
 
+def forget_late(known: dict, most: int) -> None:
+    """Once ``known`` has over ``most`` entries, keep the earlier two thirds: frequent words are met early."""
+    if len(known) > most:
+        for key in list(known)[2 * most // 3 :]:
+            del known[key]
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a Spark DDL schema."""
     return to_arrow_schema(_parse_datatype_string(ddl))

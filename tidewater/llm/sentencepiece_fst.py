@@ -27,10 +27,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from tidewater.llm.rows import SLICE_ROWS, utf8
+from tidewater.llm.rows import SLICE_ROWS, forget_late, utf8
 
 MARK = "▁"  # stands for a space inside pieces
-CACHED_CHUNKS = 700_000  # solved chunks that one Python worker remembers
+CACHED_CHUNKS = 600_000  # solved chunks that one Python worker remembers
 BPE = 2  # model type in the trainer settings
 
 
@@ -186,8 +186,7 @@ class PieceTransducer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
         known = self.known
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
+        forget_late(known, CACHED_CHUNKS)
         if len(self.pairs) > 4 * CACHED_CHUNKS:
             self.pairs.clear()
         found = [self.chunk.findall(self.prefix + t.replace(MARK, " ")) if t else [] for t in texts]

@@ -15,6 +15,7 @@ and any file system that Spark can write will do.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from array import array
@@ -26,11 +27,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.rows import arrow_schema, slices, utf8
+from tidewater.llm.rows import arrow_schema, forget_late, slices, utf8
 
 BLOCK_BITS = 512  # bits of a continuation bitmap covered by one directory entry
 SEGMENT_IDS = 1 << 18  # a segment is closed once it holds this many ids
-CACHED_WORDS = 500_000  # words whose ids one Python worker remembers
+CACHED_WORDS = 400_000  # words whose ids one Python worker remembers
 
 STORE_SCHEMA = (
     "shard int, segment int, first_doc bigint, last_doc bigint, start_in_shard bigint, n_ids bigint, "
@@ -106,6 +107,7 @@ class WordIds(dict):
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core; more threads only take memory
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
@@ -140,8 +142,7 @@ class WordIds(dict):
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text. Letter case is folded early where no special token can be spelled."""
         words = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if len(self) > CACHED_WORDS:
-            self.clear()
+        forget_late(self, CACHED_WORDS)
         self.learn(words)
         return [b"".join(map(self.__getitem__, ws)) for ws in words]
 
