@@ -7,6 +7,7 @@ of one slice are all that a task holds beside the Arrow buffers themselves.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, filterfalse
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,6 +30,11 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
 
 
+def unknown(parts: Iterable[Iterable], known: dict) -> set:
+    """The members of ``parts`` that are no keys of ``known``. Most are, so they are looked up before a set is built."""
+    return set(filterfalse(known.__contains__, chain.from_iterable(parts)))
+
+
 def forget_late(known: dict, most: int) -> None:
     """Once ``known`` has over ``most`` entries, keep the earlier two thirds: frequent words are met early."""
     if len(known) > most:

@@ -27,7 +27,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from tidewater.llm.rows import SLICE_ROWS, forget_late, utf8
+from tidewater.llm.rows import SLICE_ROWS, forget_late, unknown, utf8
 
 MARK = "▁"  # stands for a space inside pieces
 CACHED_CHUNKS = 600_000  # solved chunks that one Python worker remembers
@@ -190,7 +190,7 @@ class PieceTransducer:
         if len(self.pairs) > 4 * CACHED_CHUNKS:
             self.pairs.clear()
         found = [self.chunk.findall(self.prefix + t.replace(MARK, " ")) if t else [] for t in texts]
-        new = set().union(*found).difference(known)
+        new = unknown(found, known)
         # Where no piece spans the last boundary, as before a full stop, both sides are solved alone.
         ended = {c for c in new if len(c) > 1 and c[-2:].replace(" ", MARK) not in self.joints}
         parts = (new - ended) | {c[:-1] for c in ended} | {c[-1] for c in ended}

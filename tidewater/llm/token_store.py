@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.rows import arrow_schema, forget_late, slices, utf8
+from tidewater.llm.rows import arrow_schema, forget_late, slices, unknown, utf8
 
 BLOCK_BITS = 512  # bits of a continuation bitmap covered by one directory entry
 SEGMENT_IDS = 1 << 18  # a segment is closed once it holds this many ids
@@ -131,7 +131,7 @@ class WordIds(dict):
 
     def learn(self, texts: list[list[bytes]]) -> None:
         """Tokenize the words of ``texts`` that are not known yet."""
-        new = set().union(*texts).difference(self)
+        new = unknown(texts, self)
         # A full stop or comma after a letter or digit is a token of its own, so "word," needs only "word".
         ended = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
         plain = (new - ended) | {w[:-1] for w in ended} | {w[-1:] for w in ended}
