@@ -6,8 +6,8 @@ end with a known prefix, country code or top-level domain?) and a context
 labeler (do the words before it speak of such data?). Each may also abstain.
 Expectation-maximisation over the counts of all vote patterns estimates how
 reliable each labeler is, without labelled data. The resulting probabilities
-train the final span classifier, a logistic regression on the span's shape,
-which decides the candidates that strict patterns alone do not settle.
+train the final span classifier, a logistic regression on the span's shape and
+the words before it, which decides the candidates that strict patterns alone do not settle.
 """
 
 from __future__ import annotations
@@ -56,6 +56,7 @@ CUES = {kind: re.compile(words, re.IGNORECASE) for kind, words in CUES.items()}
 OTHER = re.compile(r"(?i)version|\bv\.?$|isbn|issn|section|chapter|order|invoice|page|https?:\S*$|license")
 
 NO, ABSTAIN, YES = range(3)
+SHAPE = (5, 4, 4, 4, 3, 3)  # values of each part of a span's shape, kind first
 SPANS = "array<struct<start:int,kind:int,end:int,base:boolean,votes:int,shape:int>>"
 
 
@@ -131,8 +132,8 @@ def _votes(text: str, start: int, kind: int, end: int, strict: bool) -> int:
     return form * 9 + known * 3 + context
 
 
-def _shape(text: str, start: int, kind: int, end: int) -> int:
-    """The classifier's view of a span: kind, length, share of digits, separators and what stands before it."""
+def _shape(text: str, start: int, kind: int, end: int, context: int) -> int:
+    """The classifier's view of a span: kind, length, share of digits, separators, the character and the words before it."""
     span = text[start:end]
     digits = sum(c.isdigit() for c in span)
     length = min(3, (end - start) // 8)
@@ -140,7 +141,7 @@ def _shape(text: str, start: int, kind: int, end: int) -> int:
     parts = min(3, sum(c in " -.()" for c in span))
     left = text[start - 1] if start else " "
     mark = 0 if left.isspace() else 1 if left in "=:\"'" else 2
-    return (((kind * 4 + length) * 4 + share) * 4 + parts) * 3 + mark
+    return ((((kind * 4 + length) * 4 + share) * 4 + parts) * 3 + mark) * 3 + context
 
 
 def _find(texts: list[bytes]) -> list[list[tuple]]:
@@ -153,7 +154,11 @@ def _find(texts: list[bytes]) -> list[list[tuple]]:
         for s, k, e in _loose_spans(text):
             if not len(covered) or not np.any((covered[:, 0] < e) & (covered[:, 1] > s)):
                 spans.setdefault((s, k, e), False)
-        found.append([(s, k, e, base, _votes(text, s, k, e, base), _shape(text, s, k, e)) for (s, k, e), base in sorted(spans.items())])
+        rows = []
+        for (s, k, e), base in sorted(spans.items()):
+            votes = _votes(text, s, k, e, base)
+            rows.append((s, k, e, base, votes, _shape(text, s, k, e, votes % 3)))
+        found.append(rows)
     return found
 
 
@@ -191,8 +196,8 @@ def estimate_truth(kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, rou
 
 def train_classifier(shapes: np.ndarray, truth: np.ndarray, counts: np.ndarray, rounds: int = 400) -> dict[int, float]:
     """Logistic regression from shape to probability, fitted on all candidates; returns the probability of each shape."""
-    fields = np.stack([shapes // 192, shapes // 48 % 4, shapes // 12 % 4, shapes // 3 % 4, shapes % 3], axis=1)
-    hot = np.concatenate([np.eye(5)[fields[:, 0]], *(np.eye(20)[fields[:, 0] * 4 + fields[:, i]] for i in (1, 2, 3)), np.eye(15)[fields[:, 0] * 3 + fields[:, 4]]], axis=1)
+    kind, *fields = np.unravel_index(shapes, SHAPE)
+    hot = np.concatenate([np.eye(5)[kind], *(np.eye(5 * n)[kind * n + f] for n, f in zip(SHAPE[1:], fields))], axis=1)
     weight, w = counts / counts.sum(), np.zeros(hot.shape[1])
     squares = np.full(len(w), 1e-8)
     for _ in range(rounds):

@@ -123,7 +123,8 @@ def judge(counted: DataFrame, work_dir: str, **options) -> DataFrame:
     ``base_failed``: fewer than 50 words, or over half of them in repeated
     three-word windows. ``kept``: it passed that and lies within the limits of
     its language and source. Null languages and sources are groups of their
-    own; null and empty texts fail. The limits are written once below
+    own; null and empty texts fail. Existing columns with these two names are
+    replaced. The limits are written once below
     ``work_dir`` (shared storage); they have one row per language and source.
     """
     found = materialize(limits(counted, **options), f"{work_dir}/limits")
@@ -135,6 +136,5 @@ def judge(counted: DataFrame, work_dir: str, **options) -> DataFrame:
     inside = reduce(
         Column.__and__, (_measure(m).between(F.col(f"{m}_min"), F.col(f"{m}_max")) for m in MEASURES)
     )
-    return joined.select(
-        *counted.columns, base.alias("base_failed"), (~base & F.coalesce(inside, F.lit(False))).alias("kept")
-    )
+    columns = [c for c in counted.columns if c not in ("base_failed", "kept")]
+    return joined.select(*columns, base.alias("base_failed"), (~base & F.coalesce(inside, F.lit(False))).alias("kept"))
