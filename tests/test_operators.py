@@ -97,16 +97,7 @@ def test_compact_keeps_rows(spark, scratch):
 # ---------------------------------------------------------------------------
 # Catalog tables
 
-SCHEMA = T.StructType(
-    [
-        T.StructField("string_col", T.StringType(), False),
-        T.StructField("long_col", T.LongType(), False),
-        T.StructField("int_col", T.IntegerType(), True),
-        T.StructField("double_col", T.DoubleType(), True),
-        T.StructField("boolean_col", T.BooleanType(), False),
-        T.StructField("time_stamp_col", T.TimestampType(), False),
-    ]
-)
+SCHEMA = catalog.VERDICT_SCHEMA
 NOW = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
@@ -127,8 +118,8 @@ def test_seeded_init_appends_each_call(spark, scratch):
     rows = catalog.init_table(spark, name, SCHEMA, seed=True, now=NOW, path=path).collect()
     assert len(rows) == 2
     assert rows[0].asDict() == {
-        "string_col": "0", "long_col": 0, "int_col": 0, "double_col": 0.0, "boolean_col": False,
-        "time_stamp_col": dt.datetime(2026, 4, 1),
+        "alert_id": 0, "verdict": "0", "is_threat": False, "enriched_at": dt.datetime(2026, 4, 1),
+        "hit_count": 0, "confidence": 0.0, "analyst": "0", "batch_id": 0,
     }
 
 
@@ -420,23 +411,120 @@ def test_list_tree_nested_roots_give_each_entry_once(spark, scratch):
     assert len(got) == len(set(got)) and root + "/a/sub/y.dat" in got
 
 
-def test_join_small_broadcasts_only_under_the_bound(spark):
-    from tidewater.operators.joins import join_small
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(100000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        under = join_small(big, small, "k")._jdf.queryExecution().executedPlan().toString()
-        over = join_small(big, small, "k", limit=1)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in under
-    assert "BroadcastHashJoin" not in over
-
-
 def test_nested_roots_are_pruned_before_walking(spark):
     from tidewater.operators.files import _outermost
 
     roots = spark.createDataFrame([("/a",), ("/a/b",), ("/a/b/c",), ("/ab",), ("/a",)], "path string")
     assert sorted(r.path for r in _outermost(roots).collect()) == ["/a", "/ab"]
+
+
+ODD_NAMES = ["f", "f#1", "a b?c", "100%20", "größe \u65e5", "line\nbreak"]
+
+
+def test_names_are_plain_text_below_a_uri(spark, scratch):
+    root, target = _dir(scratch, "odd names"), _dir(scratch, "copies #2")
+    os.makedirs(f"{root}/sub")
+    for name in ODD_NAMES:
+        with open(f"{root}/{name}", "w") as f:
+            f.write(name)
+    uri = f"file://{root}"
+    listed = files.list_tree(spark, [uri], _dir(scratch, "walk"), max_depth=1).collect()
+    assert sorted(r.path for r in listed) == sorted(f"{uri}/{n}" for n in [*ODD_NAMES, "sub"])
+    globbed = files.glob_tree(spark, f"{uri}/f*", _dir(scratch, "walk")).collect()
+    assert sorted(r.name for r in globbed) == ["f", "f#1"]
+    request = spark.createDataFrame([(1, root, target, False)], "request_id bigint, src_path string, target_path string, overwrite boolean")
+    status = files.run_copy_requests(spark, request, _dir(scratch, "work"), base="file://").collect()
+    assert {r.status for r in status} == {"copied"} and len(status) == len(ODD_NAMES)
+    for name in ODD_NAMES:
+        with open(f"{target}/{name}") as f:
+            assert f.read() == name
+
+
+def test_glob_from_the_top(spark, scratch):
+    found = {r.path for r in files.glob_tree(spark, "/*", _dir(scratch, "walk")).collect()}
+    assert "/tmp" in found and found == {f"/{n}" for n in os.listdir("/")}
+
+
+def test_missing_empty_and_filled_roots_are_told_apart(spark, scratch):
+    top = _dir(scratch, "roots")
+    os.makedirs(f"{top}/empty")
+    os.makedirs(f"{top}/filled")
+    with open(f"{top}/filled/x", "w") as f:
+        f.write("12345")
+    roots = spark.createDataFrame([(f"{top}/{n}",) for n in ("empty", "filled", "missing")], "root_path string")
+    existing = files.stat_paths(spark, roots)
+    entries = files.list_tree(spark, existing, _dir(scratch, "walk"))
+    space = {r.root_path[len(top) + 1 :]: r[1:] for r in files.space_per_root(entries, roots, existing=existing).collect()}
+    assert space == {"empty": (True, 0), "filled": (True, 5), "missing": (False, None)}
+    newest = {r.root_path[len(top) + 1 :]: r for r in files.newest_per_root(entries, roots, existing).collect()}
+    assert newest["empty"].path_exists and newest["empty"].newest is None
+    assert newest["filled"].newest is not None and not newest["missing"].path_exists
+
+
+def test_failed_swap_leaves_old_content(spark, scratch, monkeypatch):
+    from tidewater.operators import fsutil, staging
+
+    path, rename = _dir(scratch, "staged"), fsutil.rename
+    staging.stage(spark.range(3), path)
+
+    def failing(session, src, dst):
+        if dst == path and ".new-" in src:
+            raise OSError("made-up failure")
+        rename(session, src, dst)
+
+    monkeypatch.setattr(fsutil, "rename", failing)
+    with pytest.raises(OSError):
+        staging.stage(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_later_rows_of_a_batch_are_added(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.LongType(), False), T.StructField("v", T.StringType()), T.StructField("batch", T.LongType(), False)])
+    name, base = f"appended_{uuid.uuid4().hex[:8]}", _dir(scratch, "appended")
+
+    def append(*rows):
+        given = spark.createDataFrame(list(rows), "v string, batch bigint, k bigint")
+        return sorted(map(tuple, catalog.append_batches(given, name, schema, "batch", f"{base}/q", f"{base}/t").select("k", "v").collect()), key=str)
+
+    assert append(("a", 1, 1), (None, 1, 2), (None, 1, 2), ("x", 1, None)) == [(1, "a"), (2, None), (2, None)]
+    assert append(("c", 1, 9), ("y", 1, None), ("x", 1, None)) == [(1, "a"), (2, None), (2, None), (9, "c")]
+    assert append(("c", 1, 9), ("d", 2, 9)) == [(1, "a"), (2, None), (2, None), (9, "c"), (9, "d")]
+    assert sorted(r.v for r in spark.read.parquet(f"{base}/q").collect()) == ["x", "y"]
+    catalog.init_table(spark, name, schema)
+    assert catalog.init_table(spark, name, schema, seed=True).count() == 6
+
+
+def test_repeated_publish_keeps_save_mode_for_rejects(spark, scratch):
+    mapping = index.IndexMapping("made-up", ("at",))
+    rows = spark.createDataFrame([(1, "2026-01-01 00:00:00"), (2, "no date")], "id bigint, at string")
+    base = _dir(scratch, "published")
+
+    def rejects(mode):
+        _, quarantine = index.publish(rows, mapping, f"{base}/i", f"{base}/q", mode)
+        return spark.read.parquet(quarantine).count()
+
+    assert [rejects(m) for m in ("ignore", "ignore", "append", "overwrite")] == [1, 1, 2, 1]
+    with pytest.raises(Exception, match="(?i)exist"):
+        rejects("error")
+    assert spark.read.parquet(f"{base}/q/made-up").count() == 1
+
+
+def test_export_after_a_lost_mark(spark, sf0001, scratch):
+    from tidewater.plans import index as plans
+    from tidewater.sources.tables import read_table
+
+    alerts, folder, target = read_table(spark, sf0001, "alerts_raw"), _dir(scratch, "loads"), _dir(scratch, "export")
+    start, later = 200, 400
+    alerts = alerts.filter("batch_id > 150")
+    alerts.filter(f"batch_id < {later}").write.parquet(f"{folder}/alerts_raw.parquet")
+    plans.incremental_alert_export(spark, folder, start, target)
+    state = f"{target}/state/high_water.json"
+    reached = json.loads(open(state).read())["high_water"]
+    with open(state, "w") as f:  # as after a stop between writing and recording
+        json.dump({"high_water": start, "writing": reached}, f)
+    for crc in [p for p in os.listdir(f"{target}/state") if p.endswith(".crc")]:
+        os.remove(f"{target}/state/{crc}")
+    alerts.filter(f"batch_id >= {later}").write.mode("append").parquet(f"{folder}/alerts_raw.parquet")
+    plans.incremental_alert_export(spark, folder, start, target)
+    accepted, _ = index.split_by_mapping(alerts.filter(f"batch_id > {start}"), plans.ALERTS_V1)
+    assert spark.read.json(f"{target}/indexes/alerts-v1").count() == accepted.count() > 0

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators import fsutil
 from tidewater.operators.staging import cluster_by_value
 
 # The verdict table as declared: analyst verdicts appended in batches.
@@ -81,13 +82,26 @@ def init_table(
     partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Create ``name`` from the template frame if absent, else append the template to it."""
-    frame = template_frame(spark, schema, seed, now)
-    writer = frame.write.mode("append").format("parquet")
-    if not spark.catalog.tableExists(name):
-        if path:
-            writer = writer.option("path", path)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+    return append_table(template_frame(spark, schema, seed, now), name, path, partition_by)
+
+
+def append_table(
+    df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Append ``df`` to the table ``name``, creating it if absent; return the table.
+
+    Columns are matched by name. ``path`` and ``partition_by`` matter only when
+    the table is created: an existing table keeps its location and partitions.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        df.select(*spark.table(name).columns).write.insertInto(name)
+        return spark.table(name)
+    writer = df.write.format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
     return spark.table(name)
 
@@ -138,6 +152,14 @@ def guard_not_null(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*out)
 
 
+def missing_rows(rows: DataFrame, present: DataFrame) -> DataFrame:
+    """The rows of ``rows`` that ``present`` lacks. Repeated rows count: a row held once and given twice is missing once."""
+    columns = rows.columns
+    both = rows.select(*columns, F.lit(1).alias("_n")).unionByName(present.select(*columns, F.lit(-1).alias("_n")))
+    lacking = both.groupBy(*columns).agg(F.sum("_n").alias("_n")).filter(F.col("_n") > 0)
+    return lacking.withColumn("_n", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n")))).select(*columns)
+
+
 def append_batches(
     df: DataFrame,
     name: str,
@@ -148,11 +170,11 @@ def append_batches(
 ) -> DataFrame:
     """Append rows to ``name`` batch by batch under ``schema``; quarantine NULL violations.
 
-    Rows are matched to columns by name. The table is partitioned by
-    ``batch_column`` and written with dynamic partition overwrite, so each
-    batch present in ``df`` lands as a unit and a batch written again after
-    a stop replaces its earlier copy: appending is at most once per batch.
-    Repeated rows inside a batch are kept.
+    Rows are matched to columns by name. Rows that the table already holds in
+    the same batch are not added again, so a delivery may be repeated after a
+    stop; new rows of a known batch are added to it, and nothing is deleted.
+    Repeated rows inside a delivery are kept. The table is partitioned by
+    ``batch_column``, so only the batches present in ``df`` are read for this.
     """
     spark = df.sparkSession
     rows = conform(df, schema)
@@ -161,16 +183,12 @@ def append_batches(
     bad = flagged.filter(F.size("null_fields") > 0)
     if not spark.catalog.tableExists(name):
         init_table(spark, name, schema, path=table_path, partition_by=[batch_column])
-    table_cols = spark.table(name).columns
-    cluster_by_value(bad, batch_column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        batch_column
-    ).parquet(quarantine_path)
-    guarded = cluster_by_value(guard_not_null(good, schema).select(*table_cols), batch_column)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        guarded.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
-    return spark.table(name)
+    batches = rows.select(batch_column).distinct()
+
+    def lacking(given: DataFrame, present: DataFrame) -> DataFrame:
+        return cluster_by_value(missing_rows(given, present.join(batches, batch_column, "left_semi")), batch_column)
+
+    if fsutil.exists(spark, quarantine_path):
+        bad = lacking(bad, spark.read.schema(bad.schema).parquet(quarantine_path))
+    cluster_by_value(bad, batch_column).write.mode("append").partitionBy(batch_column).parquet(quarantine_path)
+    return append_table(lacking(guard_not_null(good, schema), spark.table(name)), name)

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.staging import materialize
+
 ENTRY_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType(), False),
@@ -53,9 +55,18 @@ def _filesystem(path: str):
     """The pyarrow file system of a path, and the path in that file system's terms."""
     from pyarrow import fs as pafs
 
-    if "://" in path or path.startswith("file:"):
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
+    if path.startswith("file:") and not path.startswith("file://"):
+        return pafs.LocalFileSystem(), path[len("file:") :]
+    scheme, mark, rest = path.partition("://")
+    if not mark or "/" in scheme:
+        return pafs.LocalFileSystem(), path
+    # Names are plain text: only scheme and authority are read as a URI, so '#', '%' and spaces keep their meaning.
+    authority, _, below = rest.partition("/")
+    fs, top = pafs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return fs, f"{top.rstrip('/')}/{below}"
+
+
+LISTED_AT_ONCE = 10_000  # entries that a listing task holds before it passes them on
 
 
 def _list_children(batches):
@@ -74,12 +85,15 @@ def _list_children(batches):
             for child in fs.get_file_info(pafs.FileSelector(local, recursive=False)):
                 name = child.base_name
                 is_dir = child.type == pafs.FileType.Directory
-                out["path"].append(f"{folder}/{name}")
+                out["path"].append(f"{folder.rstrip('/')}/{name}")
                 out["parent"].append(folder)
                 out["name"].append(name)
                 out["is_dir"].append(is_dir)
                 out["size_bytes"].append(0 if is_dir else int(child.size or 0))
                 out["modified"].append(child.mtime)
+            if len(out["path"]) >= LISTED_AT_ONCE:
+                yield pa.RecordBatch.from_pydict(out, schema=_ARROW_ENTRY)
+                out = {k: [] for k in _ARROW_ENTRY.names}
         yield pa.RecordBatch.from_pydict(out, schema=_ARROW_ENTRY)
 
 
@@ -95,7 +109,7 @@ def _ship_by_value() -> None:
 def _folders_frame(spark: SparkSession, folders) -> DataFrame:
     if isinstance(folders, DataFrame):
         return folders.select(F.col(folders.columns[0]).alias("path"))
-    return spark.createDataFrame([(f.rstrip("/"),) for f in folders], "path string")
+    return spark.createDataFrame([(f.rstrip("/") or "/",) for f in folders], "path string")
 
 
 def _outermost(roots: DataFrame) -> DataFrame:
@@ -151,14 +165,16 @@ def walk(
     return spark.read.schema(ENTRY_SCHEMA).parquet(f"{work_dir}/kept/*").distinct()
 
 
-def list_tree(spark: SparkSession, roots, work_dir: str, hide_dot: bool = True) -> DataFrame:
+def list_tree(
+    spark: SparkSession, roots, work_dir: str, hide_dot: bool = True, max_depth: int | None = None
+) -> DataFrame:
     """Every entry below ``roots`` at any depth; names starting with ``.`` hidden by default.
 
-    Hidden folders are still walked, so a visible entry below one is listed.
+    ``max_depth=1`` lists only what lies directly in the roots. Hidden folders are still walked, so a visible entry below one is listed.
     A root that does not exist raises an error.
     """
     keep = (lambda d: ~F.col("name").startswith(".")) if hide_dot else None
-    return walk(spark, roots, work_dir, keep=keep)
+    return walk(spark, roots, work_dir, keep=keep, max_depth=max_depth)
 
 
 # ---------------------------------------------------------------------------
@@ -239,7 +255,7 @@ def glob_tree(spark: SparkSession, pattern: str, work_dir: str) -> DataFrame:
         return spark.createDataFrame([], ENTRY_SCHEMA)
     if not rest:
         return stat_paths(spark, [base])
-    regexes = ["^" + glob_to_regex(s) + "$" for s in rest]
+    regexes = [r"\A" + glob_to_regex(s) + r"\z" for s in rest]
     last = len(regexes)
 
     def keep(d):
@@ -416,7 +432,7 @@ def run_copy_requests(spark: SparkSession, requests: DataFrame, work_dir: str, b
         .when(~tgt.startswith("/"), "bad_target")
         .when((tgt == F.col("source")) | tgt.startswith(F.concat(F.col("source"), F.lit("/"))), "target_inside_source"),
     )
-    checked = checked.checkpoint()
+    checked = materialize(checked, f"{work_dir}/checked")
     failed = checked.filter(F.col("reason").isNotNull()).select(
         "request_id",
         F.lit(None).cast("string").alias("src_file"),
@@ -472,17 +488,26 @@ def _below_roots(entries: DataFrame, roots: DataFrame) -> DataFrame:
     return with_anc.join(roots.select("root_path"), "root_path")
 
 
-def newest_per_root(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """Per root: whether it was seen in the listing and its newest file time (NULL without files).
+def _seen_roots(entries: DataFrame, roots: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """Distinct ``root_path`` of the roots that exist: those with an entry below them, or found by :func:`stat_paths`."""
+    seen = _below_roots(entries.select("path"), roots).select("root_path")
+    if existing is not None:
+        found = existing.select(F.col("path").alias("root_path"))
+        seen = seen.unionByName(roots.select("root_path").join(found, "root_path", "left_semi"))
+    return seen.distinct()
+
+
+def newest_per_root(entries: DataFrame, roots: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Per root: whether it exists and its newest file time (NULL without files).
 
     ``entries`` is a listing (``path, is_dir, modified``; hidden files
-    included); ``roots`` has a ``root_path`` column.
+    included); ``roots`` has a ``root_path`` column. A listing does not show
+    empty roots: pass ``existing``, the result of :func:`stat_paths` for the
+    roots, to tell them from missing ones.
     """
     files_below = _below_roots(entries.filter(~F.col("is_dir")), roots)
     newest = files_below.groupBy("root_path").agg(F.max("modified").alias("newest"))
-    seen = (
-        _below_roots(entries.select("path"), roots).select("root_path").distinct().withColumn("path_exists", F.lit(True))
-    )
+    seen = _seen_roots(entries, roots, existing).withColumn("path_exists", F.lit(True))
     return (
         roots.select("root_path")
         .join(seen, "root_path", "left")
@@ -491,13 +516,20 @@ def newest_per_root(entries: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def space_per_root(entries: DataFrame, roots: DataFrame, unit: str = "B", replication: int | str = 1) -> DataFrame:
+def space_per_root(
+    entries: DataFrame,
+    roots: DataFrame,
+    unit: str = "B",
+    replication: int | str = 1,
+    existing: DataFrame | None = None,
+) -> DataFrame:
     """Per root: bytes of all files below it times their stored copies, in ``unit``.
 
     ``replication`` is either a number of copies for every file or the name
     of a column of ``roots`` holding each root's copies. ``B`` gives whole
     bytes; the other units give unrounded fractions of ``1024 ** k``. A
-    root with no entries gives NULL.
+    missing root gives NULL; an empty one gives 0 if ``existing`` (see
+    :func:`newest_per_root`) names it.
     """
     unit = unit.upper()
     if unit not in SIZE_UNITS:
@@ -506,7 +538,7 @@ def space_per_root(entries: DataFrame, roots: DataFrame, unit: str = "B", replic
     keep = ["root_path"] + ([replication] if isinstance(replication, str) else [])
     files_below = _below_roots(entries.filter(~F.col("is_dir")), roots)
     total = files_below.groupBy("root_path").agg(F.sum("size_bytes").alias("bytes"))
-    seen = _below_roots(entries.select("path"), roots).select("root_path").distinct().withColumn("seen", F.lit(True))
+    seen = _seen_roots(entries, roots, existing).withColumn("seen", F.lit(True))
     stored = F.when(F.col("seen"), F.coalesce(F.col("bytes"), F.lit(0)) * factor)
     k = SIZE_UNITS.index(unit)
     size = stored.cast("bigint") if k == 0 else stored / float(1024**k)

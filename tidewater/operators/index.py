@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from tidewater.functions.dates import INDEX_DATE_FORMAT, date_is_bad, date_millis
 from tidewater.functions.geo import normalise_point, point_is_bad
 from tidewater.operators import fsutil
+from tidewater.operators.staging import replace_folder
 
 DEFAULT_SHARDS = 3
 DEFAULT_REPLICAS = 3
@@ -193,7 +194,10 @@ def export_documents(docs: DataFrame, index_path: str, mode: str = "append", def
         raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
     spark = docs.sparkSession
     existed = fsutil.exists(spark, index_path)
-    nan_to_null(docs).write.mode(mode).options(**DOC_JSON_OPTIONS).json(index_path)
+    if mode == "overwrite":  # the old documents stay readable until the new ones are written
+        replace_folder(lambda p: nan_to_null(docs).write.options(**DOC_JSON_OPTIONS).json(p), index_path, spark)
+    else:
+        nan_to_null(docs).write.mode(mode).options(**DOC_JSON_OPTIONS).json(index_path)
     if definition is not None and not (mode == "ignore" and existed):
         fsutil.write_text(spark, f"{index_path}/{DEFINITION_FILE}", json.dumps(definition, sort_keys=True))
 
@@ -226,13 +230,20 @@ def publish(
     """Check rows against the mapping, quarantine rejects and export the rest.
 
     Returns the index folder and the quarantine folder. Rejected rows keep
-    all their columns and gain ``bad_cols``; the quarantine is appended to.
+    all their columns and gain ``bad_cols``. The save mode holds for both: an
+    ignored or refused publish leaves the quarantine as it was, ``overwrite``
+    replaces it, and ``append`` adds to it.
     """
+    spark, mode = df.sparkSession, mode or mapping.write_mode
     accepted, rejects = split_by_mapping(df, mapping)
     index_path = f"{root.rstrip('/')}/{mapping.name}"
     quarantine_path = f"{quarantine_root.rstrip('/')}/{mapping.name}"
-    rejects.write.mode("append").parquet(quarantine_path)
-    export_documents(accepted, index_path, mode or mapping.write_mode, mapping.body())
+    ignored = mode == "ignore" and fsutil.exists(spark, index_path)
+    export_documents(accepted, index_path, mode, mapping.body())
+    if mode == "overwrite":
+        replace_folder(rejects.write.parquet, quarantine_path, spark)
+    elif not ignored:
+        rejects.write.mode("append").parquet(quarantine_path)
     return index_path, quarantine_path
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import join_small
 from tidewater.operators.staging import materialize
 
 
@@ -46,7 +45,7 @@ def lower_quantile(
     )
     targets = spans.select(F.col("g").alias("tg"), F.col("pid").alias("tp"), "n", "local_k")
     cond = ranged["g"].eqNullSafe(targets["tg"]) & (ranged["pid"] == targets["tp"])
-    picked = join_small(ranged, targets, cond)
+    picked = ranged.join(targets, cond)
     local = Window.partitionBy("g", "pid").orderBy("v", "t")
     chosen = picked.withColumn("r", F.row_number().over(local)).filter(F.col("r") == F.col("local_k"))
     return chosen.select(F.col("g").alias(group), "n", F.col("v").alias("quantile"))

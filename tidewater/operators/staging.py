@@ -54,7 +54,12 @@ def replace_folder(df_writer_fn, target: str, spark, keep_previous: bool = False
     if fsutil.exists(spark, target):
         previous = _sibling(target, "old")
         fsutil.rename(spark, target, previous)
-    fsutil.rename(spark, fresh, target)
+    try:
+        fsutil.rename(spark, fresh, target)
+    except Exception:
+        if previous is not None:  # leave the old content where readers expect it
+            fsutil.rename(spark, previous, target)
+        raise
     if previous is not None and not keep_previous:
         fsutil.delete_own(spark, previous)
         return None

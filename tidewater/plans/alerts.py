@@ -31,7 +31,6 @@ from tidewater.functions.text import (
     strip_address,
 )
 from tidewater.operators.current import current_alerts
-from tidewater.operators.joins import join_small
 from tidewater.plans.sql_parts import (
     CURRENT_ALERTS,
     DATE_MS,
@@ -169,7 +168,7 @@ def top_sensors_by_alerts(spark: SparkSession, folder: str, top: int = 10) -> Da
     )
     winners = counts.orderBy(F.col("alerts").desc(), F.col("sensor_id").asc()).limit(top)
     hosts = _sensors(spark, folder).select("sensor_id", fold_text("hostname").alias("hostname"))
-    ranked = join_small(winners, hosts, "sensor_id", "left")
+    ranked = winners.join(hosts, "sensor_id", "left")
     w = Window.orderBy(F.col("alerts").desc(), F.col("sensor_id").asc())
     return ranked.select(
         F.row_number().over(w).cast("int").alias("rank"), "sensor_id", "hostname", "alerts"
@@ -275,8 +274,7 @@ def alerts_by_site_severity(spark: SparkSession, folder: str) -> DataFrame:
     cur = current_alerts(_alerts(spark, folder).select("alert_id", "sensor_id", "severity", "ingest_ts", "batch_id"))
     sites = _sensors(spark, folder).select("sensor_id", "site")
     return (
-        join_small(
-            cur.select("sensor_id", normalise_severity("severity").alias("severity")), sites, "sensor_id", "left"
+        cur.select("sensor_id", normalise_severity("severity").alias("severity")).join(sites, "sensor_id", "left"
         )
         .groupBy("site", "severity")
         .agg(F.count(F.lit(1)).alias("alerts"))
@@ -330,7 +328,7 @@ def sensor_location_drift(spark: SparkSession, folder: str, max_km: float = 50.0
         .select("sensor_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
     )
     return (
-        join_small(pts, pos, "sensor_id")
+        pts.join(pos, "sensor_id")
         .select("alert_id", "sensor_id", haversine_km("lat", "lon", "s_lat", "s_lon").alias("distance_km"))
         .filter(F.col("distance_km") > max_km)
     )
@@ -357,7 +355,7 @@ def orphan_sensor_alerts(spark: SparkSession, folder: str) -> DataFrame:
     cur = current_alerts(_alerts(spark, folder).select("alert_id", "sensor_id", "ingest_ts", "batch_id"))
     known = _sensors(spark, folder).select("sensor_id")
     return (
-        join_small(cur, known, "sensor_id", "left_anti")
+        cur.join(known, "sensor_id", "left_anti")
         .groupBy("sensor_id")
         .agg(
             F.count(F.lit(1)).alias("alerts"),
@@ -381,7 +379,7 @@ def inactive_sensor_alerts(spark: SparkSession, folder: str) -> DataFrame:
         _sensors(spark, folder).filter(~F.col("active")).select("sensor_id", fold_text("hostname").alias("hostname"))
     )
     return (
-        join_small(cur, retired, "sensor_id")
+        cur.join(retired, "sensor_id")
         .groupBy("sensor_id", "hostname")
         .agg(F.count(F.lit(1)).alias("alerts"), F.max("ingest_ts").alias("last_ingest"))
     )
@@ -497,13 +495,13 @@ def sensor_coverage_by_site(spark: SparkSession, folder: str) -> DataFrame:
     register = _sensors(spark, folder).select("sensor_id", "site", "active")
     active = register.filter(F.col("active")).groupBy("site").agg(F.count(F.lit(1)).alias("active_sensors"))
     reporting = (
-        join_small(days, register.filter(F.col("active")), "sensor_id")
+        days.join(register.filter(F.col("active")), "sensor_id")
         .groupBy("site", "day")
         .agg(F.count(F.lit(1)).alias("reporting"))
     )
-    site_days = join_small(days, register, "sensor_id").select("site", "day").distinct()
+    site_days = days.join(register, "sensor_id").select("site", "day").distinct()
     return (
-        join_small(site_days, active, "site", "left")
+        site_days.join(active, "site", "left")
         .join(reporting, ["site", "day"], "left")
         .select(
             "site",

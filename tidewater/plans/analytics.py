@@ -22,7 +22,6 @@ from tidewater.functions.dates import date_millis
 from tidewater.functions.geo import haversine_km, point_lat, point_lon
 from tidewater.functions.text import fold_text, normalise_rule, normalise_severity, normalise_tags, strip_address
 from tidewater.operators.current import current_alerts, latest_verdicts
-from tidewater.operators.joins import join_small
 from tidewater.operators.staging import materialize
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table
@@ -97,7 +96,7 @@ def stratified_alert_sample(spark: SparkSession, folder: str, fraction: float =
     )
     sizes = cur.groupBy("severity").agg(F.count(F.lit(1)).alias("stratum_size"))
     sampled = cur.filter(hash_uniform("alert_id", seed=seed) < fraction)
-    return join_small(sampled, sizes, sampled["severity"].eqNullSafe(sizes["severity"]), "left").select(
+    return sampled.join(sizes, sampled["severity"].eqNullSafe(sizes["severity"]), "left").select(
         sampled["alert_id"], sampled["severity"], "stratum_size"
     )
 
@@ -262,7 +261,7 @@ def threat_features(alerts: DataFrame, sensors: DataFrame) -> DataFrame:
         F.coalesce(((F.unix_millis("ingest_ts") - event_ms) / 3.6e6), F.lit(-1.0)).alias("delay_h"),
         point_lat("location").isNotNull().cast("double").alias("has_point"),
     )
-    return join_small(feats, s, "sensor_id", "left").fillna({"site": "unknown", "sensor_active": -1.0})
+    return feats.join(s, "sensor_id", "left").fillna({"site": "unknown", "sensor_active": -1.0})
 
 
 def threat_classifier(spark: SparkSession, folder: str, holdout_mod: int = 5, model: str = "logistic") -> DataFrame:
@@ -278,7 +277,7 @@ def threat_classifier(spark: SparkSession, folder: str, holdout_mod: int = 5, mo
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import GBTClassifier, LogisticRegression
-    from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, HashingTF, StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     alerts = _alerts(spark, folder)
@@ -290,11 +289,13 @@ def threat_classifier(spark: SparkSession, folder: str, holdout_mod: int = 5, mo
     held = (F.col("alert_id") % holdout_mod) == 0
     train, test = data.filter(~held), data.filter(held)
     cats = ["sev", "rule", "status_f", "site"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats]))
-    stages.append(CountVectorizer(inputCol="tag_list", outputCol="tags_v", binary=True, minDF=2.0))
+    # Hashed features need no vocabulary, so no list of rules or tags passes through the driver.
+    stages = [
+        FeatureHasher(inputCols=cats, outputCol="cats_v", numFeatures=4096),
+        HashingTF(inputCol="tag_list", outputCol="tags_v", binary=True, numFeatures=4096),
+    ]
     nums = ["score_f", "msg_len", "has_dst", "delay_h", "has_point", "sensor_active"]
-    stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["tags_v"] + nums, outputCol="raw"))
+    stages.append(VectorAssembler(inputCols=["cats_v", "tags_v", *nums], outputCol="raw"))
     if model == "logistic":
         stages.append(StandardScaler(inputCol="raw", outputCol="features"))
         stages.append(LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01))

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import join_small
 from tidewater.sources.listing import ancestors, latest_listing
 from tidewater.sources.tables import read_table
 from tidewater.plans.sql_parts import LATEST_LISTING
@@ -86,7 +85,7 @@ def expand_requests(runnable: DataFrame, known: DataFrame) -> DataFrame:
     )
     folder_sources = runnable.filter(F.col("source_is_dir")).select("request_id", "source", "target_path")
     below = files.select("src_file", "bytes", F.explode(ancestors("src_file")).alias("source"))
-    nested = join_small(below, folder_sources, "source").select(
+    nested = below.join(folder_sources, "source").select(
         "request_id",
         "src_file",
         F.concat(F.col("target_path"), F.expr("substring(src_file, length(source) + 1)")).alias("target_file"),

@@ -386,43 +386,43 @@ def incremental_alert_export(
     """Export only the loads newer than the recorded high-water load, then advance the mark.
 
     The mark lives in ``<target>/state/high_water.json``; ``high_water`` is
-    used when no mark is recorded yet. Documents of each run land in their own
-    ``export_mark=<new mark>`` folder of the index, written by replacing that
-    folder only, and the new mark is recorded only after they are written: a
-    run that failed before recording its mark is repeated without leaving
-    copies.
+    used when no mark is recorded yet. Each run first records the load that it
+    will reach, then writes its documents to an ``export_mark`` folder of their
+    own, then advances the mark. A run that stopped in between is finished first,
+    up to the load it had recorded, by replacing that folder: whatever loads
+    have arrived since, every accepted row is exported once.
     """
     root = _target(spark, target, "incremental")
-    state = f"{root}/state/high_water.json"
-    recorded = fsutil.read_text(spark, state)
-    mark = json.loads(recorded)["high_water"] if recorded else high_water
-    fresh = _alerts(spark, folder).filter(F.col("batch_id") > mark)
-    new_mark = fresh.agg(F.max("batch_id")).first()[0]
-    index_path = f"{root}/indexes/alerts-v1"
-    out_schema = "alert_id bigint, batch_id bigint, ingest_ts timestamp"
-    if new_mark is None:
-        return spark.createDataFrame([], out_schema)
-    accepted, rejects = split_by_mapping(fresh, ALERTS_V1)
-    # Both writes replace only this run's partition, so a run repeated after a
-    # failure between the write and the mark update leaves no copies behind.
-    (
-        rejects.withColumn("export_mark", F.lit(int(new_mark)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_mark")
-        .parquet(f"{root}/quarantine/alerts-v1")
-    )
-    (
-        accepted.withColumn("export_mark", F.lit(int(new_mark)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_mark")
-        .options(**DOC_JSON_OPTIONS)
-        .json(index_path)
-    )
-    fsutil.write_text(spark, state, json.dumps({"high_water": int(new_mark)}))
-    docs = read_documents(spark, index_path, document_schema(fresh, ALERTS_V1).add("export_mark", T.LongType()))
-    return docs.filter(F.col("export_mark") == int(new_mark)).select("alert_id", "batch_id", "ingest_ts")
+    state, index_path = f"{root}/state/high_water.json", f"{root}/indexes/alerts-v1"
+    recorded = json.loads(fsutil.read_text(spark, state) or "{}")
+    start = mark = recorded.get("high_water", high_water)
+    alerts = _alerts(spark, folder)
+
+    def export(after: int, upto: int) -> None:
+        fsutil.write_text(spark, state, json.dumps({"high_water": after, "writing": upto}))
+        loads = alerts.filter((F.col("batch_id") > after) & (F.col("batch_id") <= upto))
+        for rows, write in zip(
+            split_by_mapping(loads, ALERTS_V1),
+            (
+                lambda w: w.options(**DOC_JSON_OPTIONS).json(index_path),
+                lambda w: w.parquet(f"{root}/quarantine/alerts-v1"),
+            ),
+        ):
+            marked = rows.withColumn("export_mark", F.lit(upto)).write.mode("overwrite")
+            write(marked.option("partitionOverwriteMode", "dynamic").partitionBy("export_mark"))
+        fsutil.write_text(spark, state, json.dumps({"high_water": upto}))
+
+    if "writing" in recorded:
+        export(mark, recorded["writing"])
+        mark = recorded["writing"]
+    newest = alerts.filter(F.col("batch_id") > mark).agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        export(mark, int(newest))
+        mark = int(newest)
+    if mark == start:
+        return spark.createDataFrame([], "alert_id bigint, batch_id bigint, ingest_ts timestamp")
+    docs = read_documents(spark, index_path, document_schema(alerts, ALERTS_V1).add("export_mark", T.LongType()))
+    return docs.filter(F.col("export_mark") > start).select("alert_id", "batch_id", "ingest_ts")
 
 
 # ---------------------------------------------------------------------------

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import join_small
 from tidewater.sources.listing import ancestors, is_visible_data_file, latest_listing, listing_stamps
 from tidewater.sources.tables import read_table
 from tidewater.plans.sql_parts import LATEST_LISTING
@@ -157,9 +156,7 @@ FROM p LEFT JOIN s ON s.parent = p.path WHERE p.dt IS NOT NULL
 def missing_success_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Folders of structured roots holding data files but no ``_SUCCESS`` marker."""
     structured = _roots(spark, folder).filter(F.col("layout") != "misc").select("root_id")
-    latest = join_small(
-        _latest(spark, folder, "root_id", "path", "parent", "name", "is_dir", "size_bytes", "modified"),
-        structured,
+    latest = _latest(spark, folder, "root_id", "path", "parent", "name", "is_dir", "size_bytes", "modified").join(structured,
         "root_id",
         "left_semi",
     )
@@ -266,7 +263,7 @@ def replication_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     files = _latest(spark, folder, "root_id", "path", "is_dir", "size_bytes", "replication").filter(~F.col("is_dir"))
     expected = _roots(spark, folder).select("root_id", F.col("replication").alias("expected"))
     return (
-        join_small(files, expected, "root_id")
+        files.join(expected, "root_id")
         .filter(F.col("replication") != F.col("expected"))
         .select("root_id", "path", "replication", "expected", "size_bytes")
     )

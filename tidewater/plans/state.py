@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import fsutil
 from tidewater.operators.current import current_alerts
-from tidewater.operators.joins import join_small
 from tidewater.operators.staging import replace_folder
 from tidewater.plans.sql_parts import CURRENT_ALERTS, LATEST_LISTING
 from tidewater.session import fresh_dir
@@ -69,7 +68,7 @@ def apply_listings(listing: DataFrame, inventory_path: str) -> DataFrame:
             done = spark.createDataFrame(
                 [(int(r["root_id"]), r["applied"]) for r in applied], "root_id bigint, applied timestamp"
             )
-            rows = join_small(rows, done, "root_id", "left").filter(
+            rows = rows.join(done, "root_id", "left").filter(
                 F.col("applied").isNull() | (F.col("listed_at") > F.col("applied"))
             ).drop("applied")
     runs = [r["listed_at"] for r in rows.select("listed_at").distinct().orderBy("listed_at").collect()]

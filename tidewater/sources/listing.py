@@ -72,6 +72,5 @@ def ancestors(path) -> Column:
     """
     p = F.col(path) if isinstance(path, str) else path
     parts = F.split(p, "/", -1)
-    return F.transform(
-        F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.array_join(F.slice(parts, 1, i), "/")
-    )
+    lengths = F.slice(F.sequence(F.lit(0), F.size(parts) - 1), F.lit(2), F.size(parts))  # none for a path without '/'
+    return F.transform(lengths, lambda i: F.array_join(F.slice(parts, 1, i), "/"))
