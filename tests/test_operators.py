@@ -528,3 +528,14 @@ def test_export_after_a_lost_mark(spark, sf0001, scratch):
     plans.incremental_alert_export(spark, folder, start, target)
     accepted, _ = index.split_by_mapping(alerts.filter(f"batch_id > {start}"), plans.ALERTS_V1)
     assert spark.read.json(f"{target}/indexes/alerts-v1").count() == accepted.count() > 0
+
+
+def test_purge_refuses_partitioned_tables(spark, scratch):
+    from tidewater.plans.retention import purge_before
+
+    name = f"parts_{uuid.uuid4().hex[:8]}"
+    rows = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), 1)], "k bigint, ts timestamp, part int")
+    catalog.append_table(rows, name, _dir(scratch, name), ["part"])
+    with pytest.raises(ValueError, match="partitioned"):
+        purge_before(spark, name, "ts", dt.datetime(2026, 2, 1))
+    assert spark.table(name).count() == 1

@@ -29,7 +29,12 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 
 def replace_table_content(spark: SparkSession, table: str, rows: DataFrame) -> str:
-    """Point ``table`` at a fresh folder holding ``rows``; return the previous location."""
+    """Point ``table`` at a fresh folder holding ``rows``; return the previous location.
+
+    Partitioned tables are refused: their partitions keep locations of their own.
+    """
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        raise ValueError(f"table {table} is partitioned; its content cannot be replaced by moving its location")
     old = table_location(spark, table).rstrip("/")
     head, _, name = old.rpartition("/")
     fresh = f"{head}/{name.split('.v-')[0]}.v-{uuid.uuid4().hex[:12]}"
