@@ -25,6 +25,7 @@ CASES = [
     (A.sensor_silence_gaps, A.SENSOR_SILENCE_GAPS_SQL),
     (A.alert_burst_sessions, A.ALERT_BURST_SESSIONS_SQL),
     (A.sensor_coverage_by_site, A.SENSOR_COVERAGE_BY_SITE_SQL),
+    (A.alert_version_history, A.ALERT_VERSION_HISTORY_SQL),
 ]
 
 
@@ -42,6 +43,7 @@ TIE_FREE = [
     (A.shared_source_ips, A.SHARED_SOURCE_IPS_SQL),
     (A.sensor_silence_gaps, A.SENSOR_SILENCE_GAPS_SQL),
     (A.sensor_coverage_by_site, A.SENSOR_COVERAGE_BY_SITE_SQL),
+    (A.alert_version_history, A.ALERT_VERSION_HISTORY_SQL),
 ]
 
 

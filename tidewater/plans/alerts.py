@@ -524,3 +524,38 @@ SELECT sd.site, sd.day, coalesce(a.active_sensors, 0) AS active_sensors, coalesc
        CASE WHEN a.active_sensors > 0 THEN coalesce(r.reporting, 0) / a.active_sensors END AS coverage
 FROM sd LEFT JOIN a USING (site) LEFT JOIN r USING (site, day)
 """
+
+
+def alert_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version (status, severity, score) of each alert and the interval during which it was current.
+
+    Of versions that arrived at the same time the greatest by score, status and
+    severity counts. Redeliveries of the current version add nothing.
+    """
+    version = F.struct("score", "status", normalise_severity("severity").alias("severity"))
+    at = _alerts(spark, folder).groupBy("alert_id", "ingest_ts").agg(F.max(version).alias("v"))
+    order = Window.partitionBy("alert_id").orderBy("ingest_ts")
+    before = F.lag("v").over(order)
+    changed = at.withColumn("new", before.isNull() | ~before.eqNullSafe(F.col("v"))).filter("new")
+    return changed.select(
+        "alert_id",
+        F.row_number().over(order).cast("bigint").alias("version"),
+        "v.status",
+        "v.severity",
+        "v.score",
+        F.col("ingest_ts").alias("valid_from"),
+        F.lead("ingest_ts").over(order).alias("valid_to"),
+    )
+
+
+ALERT_VERSION_HISTORY_SQL = f"""
+WITH a AS (SELECT alert_id, ingest_ts, status, {sub(SEVERITY, "severity")} AS severity, score FROM alerts_raw),
+o AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY alert_id, ingest_ts
+        ORDER BY score DESC NULLS LAST, status DESC NULLS LAST, severity DESC NULLS LAST) = 1),
+c AS (SELECT *, row_number() OVER w AS n, lag(status) OVER w AS s, lag(severity) OVER w AS v, lag(score) OVER w AS p
+      FROM o WINDOW w AS (PARTITION BY alert_id ORDER BY ingest_ts))
+SELECT alert_id, row_number() OVER w AS version, status, severity, score, ingest_ts AS valid_from,
+       lead(ingest_ts) OVER w AS valid_to
+FROM c WHERE n = 1 OR status IS DISTINCT FROM s OR severity IS DISTINCT FROM v OR score IS DISTINCT FROM p
+WINDOW w AS (PARTITION BY alert_id ORDER BY ingest_ts)
+"""
