@@ -8,7 +8,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import duck
+from tests.compare import assert_same, duck
+from tidewater.operators.components import connected_components
 from tidewater.plans import analytics, catalog, index, staging
 
 
@@ -96,7 +97,7 @@ def test_components_small_graphs(spark, scratch):
     edges = [("e", "d"), ("d", "c"), ("c", "b"), ("b", "a"), ("h", "x1"), ("h", "x2"), ("h", "x3"),
              ("t1", "t2"), ("t2", "t3"), ("t3", "t1"), ("s", "s"), ("p", "q"), ("q", "p")]
     df = spark.createDataFrame(edges, "a string, b string")
-    got = {r.vertex: r.component for r in analytics.connected_components(df, f"{scratch}/cc-small").collect()}
+    got = {r.vertex: r.component for r in connected_components(df, f"{scratch}/cc-small").collect()}
     verts = {v for e in edges for v in e if e[0] != e[1]}
     want = _union_find([e for e in edges if e[0] != e[1]], verts)
     assert got == {v: c for v, (c, _) in want.items() if c != v}
@@ -308,8 +309,6 @@ def test_mapping_reject_rate_brute_force(spark, sf001):
     ids=["init_empty", "init_seeded", "save_modes", "heavy_hitters"],
 )
 def test_matches_sql(spark, sf001, job, sql):
-    from tests.compare import assert_same
-
     assert_same(job(spark, sf001), sf001, sql)
 
 

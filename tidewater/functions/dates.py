@@ -9,6 +9,9 @@ whole-stage code generation and never depends on the session time zone.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,25 +32,38 @@ def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
-def date_millis(text) -> Column:
+def _parsed_millis(c: Column, pattern: str) -> Column:
+    return F.unix_millis(F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(pattern + " Z")))
+
+
+def _digits_regex(pattern: str) -> str:
+    """The texts that have the form of ``pattern``: one digit per letter, anything else as it stands."""
+    parts = re.findall(r"'([^']*)'|([A-Za-z]+)|([^'])", pattern)
+    return r"\A" + "".join(f"[0-9]{{{len(field)}}}" if field else re.escape(quoted or other) for quoted, field, other in parts) + r"\z"
+
+
+def date_millis(text, patterns: Sequence[str] = ()) -> Column:
     """Epoch milliseconds of an index date text, NULL when NULL or invalid.
 
     The text branch appends an explicit ``+0000`` offset before parsing, so
     the instant is UTC whatever ``spark.sql.session.timeZone`` says.
     Impossible dates (February 30, month 13, hour 24) fail the strict parser
-    and give NULL.
+    and give NULL. ``patterns`` are further accepted forms made of numeric
+    fields, such as ``yyyy-MM-dd``; missing fields mean the start of the day.
     """
     c = as_column(text)
-    parsed = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(DATE_TEXT_PATTERN + " Z"))
-    return F.when(c.rlike(DATE_TEXT_REGEX), F.unix_millis(parsed)).when(
+    found = F.when(c.rlike(DATE_TEXT_REGEX), _parsed_millis(c, DATE_TEXT_PATTERN)).when(
         c.rlike(EPOCH_MILLIS_REGEX), c.cast("bigint")
     )
+    for pattern in patterns:
+        found = found.when(c.rlike(_digits_regex(pattern)), _parsed_millis(c, pattern))
+    return found
 
 
-def date_is_bad(text) -> Column:
-    """True for non-NULL text that is not a valid index date."""
+def date_is_bad(text, patterns: Sequence[str] = ()) -> Column:
+    """True for non-NULL text that is not a valid index date (see :func:`date_millis`)."""
     c = as_column(text)
-    return c.isNotNull() & date_millis(c).isNull()
+    return c.isNotNull() & date_millis(c, patterns).isNull()
 
 
 def millis_to_text(millis) -> Column:

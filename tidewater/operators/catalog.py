@@ -90,12 +90,17 @@ def append_table(
 ) -> DataFrame:
     """Append ``df`` to the table ``name``, creating it if absent; return the table.
 
-    Columns are matched by name. ``path`` and ``partition_by`` matter only when
+    Columns are matched by name. Rows that lack a column of the table, have one
+    that it lacks, or have text where it has a number are refused before
+    anything is written. ``path`` and ``partition_by`` matter only when
     the table is created: an existing table keeps its location and partitions.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
-        df.select(*spark.table(name).columns).write.insertInto(name)
+        columns = spark.table(name).columns
+        if sorted(df.columns) != sorted(columns):
+            raise ValueError(f"table {name} has the columns {columns}, the rows have {df.columns}")
+        df.select(*columns).write.insertInto(name)
         return spark.table(name)
     writer = df.write.format("parquet")
     if path:

@@ -12,12 +12,14 @@ Copies are planned as a table of per-file tasks and executed by tasks that
 own disjoint sets of target files; each file is written under a temporary
 name and renamed into place, and every finished copy is recorded in a ledger
 so a retried task reports the recorded outcome instead of copying again.
+:func:`sync_tree` keeps one tree equal to another in the same way.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 import uuid
 
@@ -140,7 +142,9 @@ def walk(
     ``work_dir``; the result reads them all back.
     """
     _ship_by_value()
-    frontier = _outermost(_folders_frame(spark, roots))
+    frontier = _folders_frame(spark, roots)
+    # Without a depth limit, a root below another one is reached anyway.
+    frontier = _outermost(frontier) if max_depth is None else frontier.distinct()
     parallelism = tasks or spark.sparkContext.defaultParallelism
     depth = 0
     wrote = False
@@ -357,7 +361,13 @@ def _copy_one(r: dict, present: bool) -> dict:
     head = d.rpartition("/")[0]
     if head:
         dfs.create_dir(head, recursive=True)
-    tmp = f"{head}/.{d.rpartition('/')[2]}.copying-{uuid.uuid4().hex}"
+    return {**rec, "bytes": _copy_bytes(sfs, s, dfs, d), "status": "copied"}
+
+
+def _copy_bytes(sfs, s: str, dfs, d: str, modified_ns: int | None = None) -> int:
+    """Copy a file under a temporary name, give it its time, and only then its final name."""
+    head, _, name = d.rpartition("/")
+    tmp = f"{head}/.{name}.copying-{uuid.uuid4().hex}"
     written = 0
     with sfs.open_input_stream(s) as fin, dfs.open_output_stream(tmp) as fout:
         while True:
@@ -366,8 +376,10 @@ def _copy_one(r: dict, present: bool) -> dict:
                 break
             fout.write(chunk)
             written += len(chunk)
+    if modified_ns is not None:
+        os.utime(tmp, ns=(modified_ns, modified_ns))
     dfs.move(tmp, d)
-    return {**rec, "bytes": written, "status": "copied"}
+    return written
 
 
 def copy_files(spark: SparkSession, tasks: DataFrame, work_dir: str, tasks_per_run: int | None = None) -> DataFrame:
@@ -419,7 +431,7 @@ def run_copy_requests(spark: SparkSession, requests: DataFrame, work_dir: str, b
     """
     base = base.rstrip("/")
     req = requests.select(
-        "request_id", "target_path", "overwrite", F.regexp_replace("src_path", "/$", "").alias("source")
+        "request_id", "target_path", "overwrite", F.regexp_replace("src_path", r"/\z", "").alias("source")
     )
     found = stat_paths(spark, req.select(F.concat(F.lit(base), F.col("source")).alias("path")).distinct())
     kinds = found.select(
@@ -473,6 +485,119 @@ def run_copy_requests(spark: SparkSession, requests: DataFrame, work_dir: str, b
     return copied.unionByName(failed)
 
 
+def preview_sources(spark: SparkSession, requests: DataFrame, work_dir: str, base: str = "") -> DataFrame:
+    """What lies directly in the source of every copy request (``request_id``, ``src_path``), before anything is copied.
+
+    One row per request and entry with ``state`` ``listed``; a source that is a
+    file gives itself. Names starting with ``.`` are left out. A source that does not exist gives one row
+    with ``missing``, and one with nothing to show one with ``empty``. Paths are
+    resolved below ``base`` and reported without it.
+    """
+    base = base.rstrip("/")
+    wanted = requests.select("request_id", F.concat(F.lit(base), F.regexp_replace("src_path", r"/\z", "")).alias("source"))
+    found = materialize(stat_paths(spark, wanted.select("source").distinct()), f"{work_dir}/sources")
+    inside = list_tree(spark, found.filter("is_dir").select("path"), f"{work_dir}/walk", max_depth=1)
+    shown = inside.select(F.col("parent").alias("source"), "path", "is_dir", "size_bytes").unionByName(
+        found.filter(~F.col("is_dir") & ~F.col("name").startswith(".")).select(F.col("path").alias("source"), "path", "is_dir", "size_bytes")
+    )
+    rows = wanted.join(found.select(F.col("path").alias("source"), F.lit(True).alias("found")), "source", "left")
+    rows = rows.join(shown, "source", "left")
+    state = F.when(F.col("found").isNull(), "missing").when(F.col("path").isNull(), "empty").otherwise("listed")
+    path = F.expr(f"substring(path, {len(base) + 1})")
+    return rows.select("request_id", state.alias("state"), path.alias("path"), "is_dir", "size_bytes")
+
+
+# ---------------------------------------------------------------------------
+# Backups
+
+
+def _per_path(work):
+    """A mapInArrow body that calls ``work`` with the rows of each batch and returns their number."""
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                work(row)
+            yield pa.RecordBatch.from_pydict({"done": [batch.num_rows]}, schema=pa.schema([("done", pa.int64())]))
+
+    return run
+
+
+def _for_each(rows: DataFrame, work) -> None:
+    rows.repartition(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(_per_path(work), "done long").agg(
+        F.sum("done")
+    ).collect()
+
+
+def sync_tree(spark: SparkSession, source: str, target: str, work_dir: str) -> DataFrame:
+    """Make the folder ``target`` equal to ``source``; return one row per file that needed work.
+
+    ``action`` is ``added``, ``updated`` (another length, or another
+    modification time in milliseconds) or ``deleted``; ``bytes`` is the file's
+    length in ``source``. Other files are not touched, and hidden ones count.
+    Nothing is destroyed: what ``source`` lacks is moved to a new hidden folder
+    beside ``target``. Copies keep their modification times, which only
+    file systems mounted on every executor allow; others raise ``ValueError``.
+    A run that stopped half-way is completed by the next one.
+    """
+    from pyarrow import fs as pafs
+
+    _ship_by_value()
+    source, target = source.rstrip("/"), target.rstrip("/")
+    tfs, top = _filesystem(target)
+    if not isinstance(tfs, pafs.LocalFileSystem):
+        raise ValueError(f"modification times cannot be set on the file system of {target}")
+    tfs.create_dir(top, recursive=True)
+
+    def entries(root: str, label: str) -> DataFrame:
+        relative = F.expr(f"substring(path, {len(root) + 1})").alias("path")
+        listed = list_tree(spark, [root], f"{work_dir}/{label}", hide_dot=False)
+        return listed.select(relative, *(F.col(c).alias(f"{label}_{c}") for c in ("is_dir", "size_bytes", "modified")))
+
+    new_file, old_file = ~F.col("source_is_dir"), ~F.col("target_is_dir")
+    both = entries(source, "source").join(entries(target, "target"), "path", "full").withColumns(
+        {"new_file": F.coalesce(new_file, F.lit(False)), "old_file": F.coalesce(old_file, F.lit(False))}
+    )
+    changed = (F.col("source_size_bytes") != F.col("target_size_bytes")) | (
+        F.unix_millis("source_modified") != F.unix_millis("target_modified")
+    )
+    action = (
+        F.when(F.col("new_file") & ~F.col("old_file"), "added")
+        .when(F.col("new_file") & changed, "updated")
+        .when(F.col("old_file") & ~F.col("new_file"), "deleted")
+    )
+    plan = materialize(both.withColumn("action", action), f"{work_dir}/plan")
+
+    # An entry goes if the source has none of its kind there. With a folder goes all below it, so move only the outermost.
+    gone = plan.filter(
+        F.col("target_is_dir").isNotNull() & ~F.col("source_is_dir").eqNullSafe(F.col("target_is_dir"))
+    ).select("path")
+    head, _, name = target.rpartition("/")
+    attic = f"{head}/.{name}.vanished-{uuid.uuid4().hex[:12]}"
+
+    def move_aside(row: dict) -> None:
+        fs, old = _filesystem(target + row["path"])
+        _, kept = _filesystem(attic + row["path"])
+        if fs.get_file_info(old).type != pafs.FileType.NotFound:  # else an earlier attempt has moved it
+            fs.create_dir(kept.rpartition("/")[0], recursive=True)
+            fs.move(old, kept)
+
+    def make_folder(row: dict) -> None:
+        fs, folder = _filesystem(target + row["path"])
+        fs.create_dir(folder, recursive=True)
+
+    def copy(row: dict) -> None:
+        sfs, s = _filesystem(source + row["path"])
+        dfs, d = _filesystem(target + row["path"])
+        _copy_bytes(sfs, s, dfs, d, sfs.get_file_info(s).mtime_ns)
+
+    _for_each(_outermost(gone), move_aside)
+    _for_each(plan.filter(F.col("source_is_dir") & ~F.coalesce("target_is_dir", F.lit(False))).select("path"), make_folder)
+    _for_each(plan.filter(F.col("action").isin("added", "updated")).select("path"), copy)
+    size = F.when(F.col("action") == "deleted", F.lit(0)).otherwise(F.col("source_size_bytes")).cast("bigint")
+    return plan.filter(F.col("action").isNotNull()).select("path", "action", size.alias("bytes"))
+
+
 # ---------------------------------------------------------------------------
 # Measures per root over a listing
 
@@ -480,21 +605,27 @@ def run_copy_requests(spark: SparkSession, requests: DataFrame, work_dir: str, b
 SIZE_UNITS = ("B", "K", "M", "G", "T")
 
 
-def _below_roots(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """Entries paired with every root they lie below (an equi-join on ancestors)."""
+def _per_root(entries: DataFrame, roots: DataFrame, measure: str, combine) -> DataFrame:
+    """Per root with an entry below it: ``measure`` of all files below it, put together by ``combine``.
+
+    Entries are combined per parent folder first, and only these few rows are credited to every folder above.
+    """
     from tidewater.sources.listing import ancestors
 
-    with_anc = entries.select("*", F.explode(ancestors("path")).alias("root_path"))
-    return with_anc.join(roots.select("root_path"), "root_path")
+    folder = F.regexp_replace("path", r"/[^/]*\z", "")
+    of_file = F.when(~F.col("is_dir"), F.col(measure))
+    per_folder = entries.groupBy(folder.alias("folder")).agg(combine(of_file).alias("found"))
+    above = per_folder.select(F.explode(F.array_append(ancestors("folder"), F.col("folder"))).alias("root_path"), "found")
+    wanted = above.join(roots.select("root_path"), "root_path", "left_semi")
+    return wanted.groupBy("root_path").agg(combine("found").alias("found"), F.lit(True).alias("seen"))
 
 
-def _seen_roots(entries: DataFrame, roots: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Distinct ``root_path`` of the roots that exist: those with an entry below them, or found by :func:`stat_paths`."""
-    seen = _below_roots(entries.select("path"), roots).select("root_path")
-    if existing is not None:
-        found = existing.select(F.col("path").alias("root_path"))
-        seen = seen.unionByName(roots.select("root_path").join(found, "root_path", "left_semi"))
-    return seen.distinct()
+def _with_existence(roots: DataFrame, measured: DataFrame, existing: DataFrame | None, *columns: str) -> DataFrame:
+    joined = roots.select("root_path", *columns).join(measured, "root_path", "left")
+    if existing is None:
+        return joined.withColumn("path_exists", F.coalesce("seen", F.lit(False)))
+    there = existing.select(F.col("path").alias("root_path"), F.lit(True).alias("there")).distinct()
+    return joined.join(there, "root_path", "left").withColumn("path_exists", F.coalesce("seen", "there", F.lit(False)))
 
 
 def newest_per_root(entries: DataFrame, roots: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -505,15 +636,8 @@ def newest_per_root(entries: DataFrame, roots: DataFrame, existing: DataFrame |
     empty roots: pass ``existing``, the result of :func:`stat_paths` for the
     roots, to tell them from missing ones.
     """
-    files_below = _below_roots(entries.filter(~F.col("is_dir")), roots)
-    newest = files_below.groupBy("root_path").agg(F.max("modified").alias("newest"))
-    seen = _seen_roots(entries, roots, existing).withColumn("path_exists", F.lit(True))
-    return (
-        roots.select("root_path")
-        .join(seen, "root_path", "left")
-        .join(newest, "root_path", "left")
-        .select("root_path", F.coalesce("path_exists", F.lit(False)).alias("path_exists"), "newest")
-    )
+    newest = _per_root(entries, roots, "modified", F.max)
+    return _with_existence(roots, newest, existing).select("root_path", "path_exists", F.col("found").alias("newest"))
 
 
 def space_per_root(
@@ -534,17 +658,12 @@ def space_per_root(
     unit = unit.upper()
     if unit not in SIZE_UNITS:
         raise ValueError(f"unknown size unit {unit!r}; expected one of {SIZE_UNITS}")
-    factor = F.col(replication) if isinstance(replication, str) else F.lit(int(replication))
-    keep = ["root_path"] + ([replication] if isinstance(replication, str) else [])
-    files_below = _below_roots(entries.filter(~F.col("is_dir")), roots)
-    total = files_below.groupBy("root_path").agg(F.sum("size_bytes").alias("bytes"))
-    seen = _seen_roots(entries, roots, existing).withColumn("seen", F.lit(True))
-    stored = F.when(F.col("seen"), F.coalesce(F.col("bytes"), F.lit(0)) * factor)
+    named = isinstance(replication, str)
+    total = _with_existence(
+        roots, _per_root(entries, roots, "size_bytes", F.sum), existing, *([replication] if named else [])
+    )
+    factor = F.col(replication) if named else F.lit(int(replication))
+    stored = F.when(F.col("path_exists"), F.coalesce(F.col("found"), F.lit(0)) * factor)
     k = SIZE_UNITS.index(unit)
     size = stored.cast("bigint") if k == 0 else stored / float(1024**k)
-    return (
-        roots.select(*keep)
-        .join(seen, "root_path", "left")
-        .join(total, "root_path", "left")
-        .select("root_path", F.coalesce("seen", F.lit(False)).alias("path_exists"), size.alias(f"space_{unit.lower()}"))
-    )
+    return total.select("root_path", "path_exists", size.alias(f"space_{unit.lower()}"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_own: set[str] = set()  # folders that this process has made; renames carry this along
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,13 +34,26 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, q = _fs(spark, dst)
     if not fs.rename(p, q):
         raise OSError(f"could not rename {src} to {dst}")
+    if src in _own:
+        _own.remove(src)
+        _own.add(dst)
+
+
+def own(path: str) -> str:
+    """Note that ``path``, which does not exist yet, is about to be made by this process."""
+    _own.add(path)
+    return path
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run (never a caller's path)."""
+def delete_own(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that this process has made. Any other folder stays, and the result is false."""
+    if path not in _own:
+        return False
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+    _own.remove(path)
+    return True
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:

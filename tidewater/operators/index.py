@@ -10,17 +10,18 @@ milliseconds, points as ``'lat,lon'`` text) and written either
 * to a **directory target**: one JSON document per line below
   ``<root>/<index>/``, with the index definition beside them in
   ``_definition.json``; or
-* to a **cluster target** through the search connector's Spark data source
-  (:func:`connector_options` builds its options). That target needs the
-  connector jar and a reachable cluster, neither of which is available to the
-  test suite, so only its option map is tested.
+* to a **cluster target** (:func:`publish_to_cluster`): the index is created from
+  its definition if it is absent, then the documents go through the search
+  connector's Spark data source, which needs the connector jar.
 
 All checks are built-in column expressions: no Python runs per row.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from tidewater.functions.dates import INDEX_DATE_FORMAT, date_is_bad, date_millis
 from tidewater.functions.geo import normalise_point, point_is_bad
 from tidewater.operators import fsutil
-from tidewater.operators.staging import replace_folder
+from tidewater.operators.staging import materialize, replace_folder
 
 DEFAULT_SHARDS = 3
 DEFAULT_REPLICAS = 3
@@ -44,7 +45,10 @@ DOC_JSON_OPTIONS = {"timestampFormat": DOC_TIMESTAMP_FORMAT, "timeZone": "UTC"}
 
 @dataclass(frozen=True)
 class IndexMapping:
-    """Date and geo column declarations of one index, with its layout and save mode."""
+    """Date and geo column declarations of one index, with its layout and save mode.
+
+    ``date_patterns`` are date forms accepted besides the usual two.
+    """
 
     name: str
     date_cols: tuple[str, ...] = ()
@@ -52,7 +56,7 @@ class IndexMapping:
     shards: int = DEFAULT_SHARDS
     replicas: int = DEFAULT_REPLICAS
     write_mode: str = "append"
-    extra: dict = field(default_factory=dict)
+    date_patterns: tuple[str, ...] = ()
 
     @property
     def geo(self) -> list[str]:
@@ -71,7 +75,8 @@ class IndexMapping:
 
     def body(self) -> dict:
         """The index definition: settings plus the declared properties."""
-        props: dict = {c: {"type": "date", "format": INDEX_DATE_FORMAT} for c in self.dates}
+        date_format = "||".join([INDEX_DATE_FORMAT, *self.date_patterns])
+        props: dict = {c: {"type": "date", "format": date_format} for c in self.dates}
         props.update({c: {"type": "geo_point"} for c in self.geo})
         return {
             "settings": {"number_of_shards": self.shards, "number_of_replicas": self.replicas},
@@ -86,7 +91,11 @@ def read_mapping(mappings: DataFrame, index_name: str) -> IndexMapping:
         raise KeyError(f"no index mapping named {index_name!r}")
     if len(rows) > 1:
         raise ValueError(f"index mapping {index_name!r} is defined twice")
-    r = rows[0]
+    return mapping_from_row(rows[0])
+
+
+def mapping_from_row(r) -> IndexMapping:
+    """The mapping that one row of a mapping table configures."""
     return IndexMapping(
         name=r["index_name"],
         date_cols=tuple(r["date_cols"] or ()),
@@ -106,7 +115,7 @@ def check_columns(df: DataFrame, mapping: IndexMapping) -> None:
 
 def bad_columns(mapping: IndexMapping) -> Column:
     """Sorted names of the mapped columns holding a present but invalid value."""
-    flags = [F.when(date_is_bad(c), F.lit(c)) for c in mapping.dates]
+    flags = [F.when(date_is_bad(c, mapping.date_patterns), F.lit(c)) for c in mapping.dates]
     flags += [F.when(point_is_bad(c), F.lit(c)) for c in mapping.geo]
     if not flags:
         return F.array().cast("array<string>")
@@ -117,7 +126,7 @@ def rejected(mapping: IndexMapping) -> Column:
     """True when any mapped value is present and invalid."""
     cond = F.lit(False)
     for c in mapping.dates:
-        cond = cond | date_is_bad(c)
+        cond = cond | date_is_bad(c, mapping.date_patterns)
     for c in mapping.geo:
         cond = cond | point_is_bad(c)
     return cond
@@ -131,7 +140,7 @@ def apply_mapping(df: DataFrame, mapping: IndexMapping) -> DataFrame:
 
 def render_documents(df: DataFrame, mapping: IndexMapping) -> DataFrame:
     """Mapped dates as epoch milliseconds and points as ``'lat,lon'``; other columns unchanged."""
-    out = {c: date_millis(c) for c in mapping.dates}
+    out = {c: date_millis(c, mapping.date_patterns) for c in mapping.dates}
     out.update({c: normalise_point(c) for c in mapping.geo})
     return df.withColumns(out) if out else df
 
@@ -157,7 +166,7 @@ def rendered_document(df: DataFrame, mapping: IndexMapping) -> Column:
     cols = []
     for f in df.schema.fields:
         if f.name in mapping.dates:
-            c = date_millis(f.name)
+            c = date_millis(f.name, mapping.date_patterns)
         elif f.name in mapping.geo:
             c = normalise_point(f.name)
         else:
@@ -194,6 +203,8 @@ def export_documents(docs: DataFrame, index_path: str, mode: str = "append", def
         raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
     spark = docs.sparkSession
     existed = fsutil.exists(spark, index_path)
+    if not existed:
+        fsutil.own(index_path)
     if mode == "overwrite":  # the old documents stay readable until the new ones are written
         replace_folder(lambda p: nan_to_null(docs).write.options(**DOC_JSON_OPTIONS).json(p), index_path, spark)
     else:
@@ -240,13 +251,47 @@ def publish(
     quarantine_path = f"{quarantine_root.rstrip('/')}/{mapping.name}"
     ignored = mode == "ignore" and fsutil.exists(spark, index_path)
     export_documents(accepted, index_path, mode, mapping.body())
-    if mode == "overwrite":
-        replace_folder(rejects.write.parquet, quarantine_path, spark)
-    elif not ignored:
-        rejects.write.mode("append").parquet(quarantine_path)
+    if not ignored:
+        _quarantine(rejects, quarantine_path, mode)
     return index_path, quarantine_path
 
 
+def _quarantine(rejects: DataFrame, path: str, mode: str) -> None:
+    if mode == "overwrite":
+        replace_folder(rejects.write.parquet, path, rejects.sparkSession)
+    else:
+        rejects.write.mode("append").parquet(path)
+
+
+def republish(
+    spark: SparkSession, index_path: str, quarantine_path: str, mapping: IndexMapping, work_dir: str
+) -> DataFrame:
+    """Check quarantined rows again under ``mapping``: those that now pass move to the index, the others stay.
+
+    Returns every row that was in quarantine, with ``bad_cols`` and ``accepted``
+    as they are now. The documents are first written beside the index, under
+    a name that belongs to this state of the quarantine, and then moved into
+    it file by file; the quarantine is replaced last. A run that stopped on the
+    way is therefore completed by the next one, without publishing a row twice.
+    """
+    names = sorted(fsutil.list_names(spark, quarantine_path))  # file names are unique to the write that made them
+    state = hashlib.sha256("/".join(names).encode()).hexdigest()[:16]
+    checked = apply_mapping(spark.read.parquet(quarantine_path).drop("bad_cols"), mapping)
+    checked = materialize(checked, f"{work_dir}/checked")
+    head, _, name = index_path.rstrip("/").rpartition("/")
+    recovered = f"{head}/.{name}.recovered-{state}"
+    if not fsutil.exists(spark, f"{recovered}/_SUCCESS"):
+        docs = nan_to_null(render_documents(checked.filter("accepted").drop("bad_cols", "accepted"), mapping))
+        docs.write.mode("overwrite").options(**DOC_JSON_OPTIONS).json(fsutil.own(recovered))
+    fsutil.mkdirs(spark, index_path)
+    for part in fsutil.list_names(spark, recovered):
+        if part.startswith("part-"):
+            fsutil.rename(spark, f"{recovered}/{part}", f"{index_path}/{part}")
+    replace_folder(checked.filter(~F.col("accepted")).drop("accepted").write.parquet, quarantine_path, spark)
+    fsutil.delete_own(spark, recovered)
+    return checked
+
+
 def connector_options(
     index: str,
     nodes: list[str],
@@ -289,6 +334,33 @@ def export_to_cluster(docs: DataFrame, options: dict[str, str], mode: str = "app
     docs.write.format(CONNECTOR_FORMAT).options(**options).mode(mode).save()
 
 
+def _send(method: str, url: str, headers: dict, data: bytes | None, timeout: float) -> tuple[int, str]:
+    import urllib.error
+    import urllib.request
+
+    request = urllib.request.Request(url, data=data, headers=headers, method=method)
+    try:
+        with urllib.request.urlopen(request, timeout=timeout) as response:
+            return response.status, response.read().decode("utf-8", "replace")
+    except urllib.error.HTTPError as err:
+        return err.code, err.read().decode("utf-8", "replace")
+
+
+def _index_url(base_url: str, index: str) -> str:
+    from urllib.parse import quote
+
+    return f"{base_url.rstrip('/')}/{quote(index, safe='')}"
+
+
+def _headers(auth: tuple[str, str] | None) -> dict[str, str]:
+    from base64 import b64encode
+
+    headers = {"Content-Type": "application/json"}
+    if auth is not None:
+        headers["Authorization"] = "Basic " + b64encode(f"{auth[0]}:{auth[1]}".encode()).decode()
+    return headers
+
+
 def create_index(
     index: str,
     body: dict,
@@ -305,27 +377,82 @@ def create_index(
     ``(status, text)`` can be injected; the default uses ``urllib``. Secrets
     are never included in errors.
     """
-    import base64
-    import urllib.error
-    import urllib.parse
-    import urllib.request
-
-    url = f"{base_url.rstrip('/')}/{urllib.parse.quote(index, safe='')}"
-    headers = {"Content-Type": "application/json"}
-    if auth is not None:
-        token = base64.b64encode(f"{auth[0]}:{auth[1]}".encode()).decode()
-        headers["Authorization"] = f"Basic {token}"
     data = json.dumps(body).encode("utf-8")
-
-    def default(method, url, headers, data, timeout):
-        req = urllib.request.Request(url, data=data, headers=headers, method=method)
-        try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", "replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
-
-    status, text = (transport or default)("PUT", url, headers, data, timeout_s)
+    status, text = (transport or _send)("PUT", _index_url(base_url, index), _headers(auth), data, timeout_s)
     if not 200 <= status < 300:
         raise RuntimeError(f"creating index {index!r} failed with HTTP {status}: {text[:500]}")
     return json.loads(text) if text else {}
+
+
+def count_documents(
+    index: str, base_url: str, auth: tuple[str, str] | None = None, timeout_s: float = 30.0, transport=None
+) -> int | None:
+    """How many documents an index of the search cluster holds; None if there is no such index."""
+    url = f"{_index_url(base_url, index)}/_count"
+    status, text = (transport or _send)("GET", url, _headers(auth), None, timeout_s)
+    if status == 404:
+        return None
+    if not 200 <= status < 300:
+        raise RuntimeError(f"counting the documents of {index!r} failed with HTTP {status}: {text[:500]}")
+    return int(json.loads(text)["count"])
+
+
+@dataclass(frozen=True)
+class SearchCluster:
+    """How to reach a search cluster: its hosts, and how requests and documents are sent.
+
+    ``send`` is the transport of :func:`create_index`, ``write`` has the
+    signature of :func:`export_to_cluster`.
+    """
+
+    nodes: tuple[str, ...]
+    port: int = 9200
+    user: str | None = None
+    password: str | None = field(default=None, repr=False)
+    discovery: bool = False
+    scheme: str = "https"
+    send: Callable = _send
+    write: Callable[[DataFrame, dict[str, str], str], None] = export_to_cluster
+
+    @property
+    def base_url(self) -> str:
+        return f"{self.scheme}://{self.nodes[0]}:{self.port}"
+
+    @property
+    def auth(self) -> tuple[str, str] | None:
+        return None if self.user is None else (self.user, self.password or "")
+
+
+def publish_to_cluster(
+    df: DataFrame, mapping: IndexMapping, cluster: SearchCluster, quarantine_root: str, mode: str | None = None
+) -> bool:
+    """Publish rows to an index of a search cluster: create it if absent, quarantine rejects, write the rest.
+
+    The save mode holds for documents and quarantine alike. An index that holds
+    documents or has a quarantine counts as published before: ``ignore`` then
+    changes nothing and returns false, ``error`` raises ``FileExistsError``.
+    A name that a search index cannot have, or a mapped column that ``df``
+    lacks, raises ``ValueError`` before anything is created.
+    """
+    mode = mode or mapping.write_mode
+    if mode not in SAVE_MODES:
+        raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
+    if any(c.isupper() or c.isspace() for c in mapping.name):
+        raise ValueError(f"index name {mapping.name!r} holds upper-case letters or white space")
+    check_columns(df, mapping)
+    quarantine_path = f"{quarantine_root.rstrip('/')}/{mapping.name}"
+    held = count_documents(mapping.name, cluster.base_url, cluster.auth, transport=cluster.send)
+    if held or fsutil.exists(df.sparkSession, quarantine_path):
+        if mode == "error":
+            raise FileExistsError(f"index {mapping.name!r} has been published before")
+        if mode == "ignore":
+            return False
+    if held is None:
+        create_index(mapping.name, mapping.body(), cluster.base_url, cluster.auth, transport=cluster.send)
+    accepted, rejects = split_by_mapping(df, mapping)
+    options = connector_options(
+        mapping.name, list(cluster.nodes), cluster.port, cluster.user, cluster.password, cluster.discovery
+    )
+    cluster.write(nan_to_null(accepted), options, "overwrite" if mode == "overwrite" else "append")
+    _quarantine(rejects, quarantine_path, mode)
+    return True

@@ -9,8 +9,9 @@ Replacement is safe against failure and against staging a frame onto its
 own input. The new files are written to a fresh sibling folder; only when
 that write has succeeded is the old folder renamed aside and the new one
 renamed into place. A failed write leaves the old content untouched and
-readable. The folder renamed aside was made by this call (by the rename)
-and is removed afterwards unless ``keep_previous`` asks to keep it.
+readable. Old content that the same process had written is removed
+afterwards; any other stays beside the target under a hidden name, for its
+owner to drop.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from tidewater.operators import fsutil
 
 
-def _sibling(path: str, tag: str) -> str:
+def sibling(path: str, tag: str) -> str:
+    """A new hidden name beside ``path``."""
     path = path.rstrip("/")
     head, _, name = path.rpartition("/")
     return f"{head}/.{name}.{tag}-{uuid.uuid4().hex[:12]}"
@@ -40,19 +42,25 @@ def write_layout(df: DataFrame, partitions: int | None = None, max_rows_per_file
 
 
 def replace_folder(df_writer_fn, target: str, spark, keep_previous: bool = False) -> str | None:
-    """Run ``df_writer_fn(new_path)``, then swap the result into ``target``.
-
-    Returns the folder holding the previous content when it is kept.
-    """
-    fresh = _sibling(target, "new")
+    """Run ``df_writer_fn(new_path)``, then swap the result into ``target`` (see :func:`swap_folder`)."""
+    target = target.rstrip("/")
+    fresh = fsutil.own(sibling(target, "new"))
     try:
         df_writer_fn(fresh)
     except Exception:
         fsutil.delete_own(spark, fresh)
         raise
+    return swap_folder(spark, fresh, target, keep_previous)
+
+
+def swap_folder(spark, fresh: str, target: str, keep_previous: bool = False) -> str | None:
+    """Move the folder ``fresh`` to ``target``; return the folder that holds the previous content if it is kept.
+
+    It is kept if ``keep_previous`` is set or another process wrote it.
+    """
     previous = None
     if fsutil.exists(spark, target):
-        previous = _sibling(target, "old")
+        previous = sibling(target, "old")
         fsutil.rename(spark, target, previous)
     try:
         fsutil.rename(spark, fresh, target)
@@ -60,8 +68,7 @@ def replace_folder(df_writer_fn, target: str, spark, keep_previous: bool = False
         if previous is not None:  # leave the old content where readers expect it
             fsutil.rename(spark, previous, target)
         raise
-    if previous is not None and not keep_previous:
-        fsutil.delete_own(spark, previous)
+    if previous is not None and not keep_previous and fsutil.delete_own(spark, previous):
         return None
     return previous
 

@@ -6,9 +6,7 @@
   costs one small sketch per task, not a third of the rows in one task.
 * Sampling hashes each alert id with the seed, so the sample is the same
   whatever the partitioning or the number of executors.
-* Campaign components alternate the large-star and small-star rounds of
-  Kiveris et al. (2014) on an edge table; each round is a grouping and a
-  join, and the edge table is checkpointed between rounds.
+* Campaigns are the connected components of the graph of addresses.
 * Location clusters run MLlib k-means on 3-D unit vectors (no wrap-around at
   the date line); the threat model is an MLlib pipeline.
 """
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.dates import date_millis
 from tidewater.functions.geo import haversine_km, point_lat, point_lon
 from tidewater.functions.text import fold_text, normalise_rule, normalise_severity, normalise_tags, strip_address
+from tidewater.operators.components import connected_components
 from tidewater.operators.current import current_alerts, latest_verdicts
 from tidewater.operators.staging import materialize
 from tidewater.session import fresh_dir
@@ -60,13 +59,11 @@ def approx_score_quantiles(spark: SparkSession, folder: str, accuracy: int = 100
 def heavy_hitter_source_ips(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Source addresses holding at least ``share`` of all rows with a source, with their counts.
 
-    Counts are exact (a partial aggregation per address); the total is one
-    scalar aggregate.
+    Counts are exact (a partial aggregation per address); the total is a plain count.
     """
     a = _alerts(spark, folder).filter(F.col("src_ip").isNotNull())
     counts = a.groupBy("src_ip").agg(F.count(F.lit(1)).alias("rows_est"))
-    total = counts.agg(F.sum("rows_est")).first()[0] or 0
-    return counts.filter(F.col("rows_est") >= F.lit(share * total))
+    return counts.filter(F.col("rows_est") >= F.lit(share * a.count()))
 
 
 HEAVY_HITTER_SOURCE_IPS_SQL = """
@@ -105,67 +102,6 @@ def stratified_alert_sample(spark: SparkSession, folder: str, fraction: float =
 # Graph components
 
 
-def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 200) -> DataFrame:
-    """Connected components of an undirected graph given as (``a``, ``b``) string pairs.
-
-    Returns (``vertex``, ``component``) for every vertex on an edge, where the
-    component is its smallest vertex. Alternating large-star and small-star
-    rounds turn every component into a star around its minimum in
-    O(log^2 n) rounds; the loop stops when the edge table is such a star
-    forest. Each round's edges are written below ``work_dir`` (shared
-    storage) so lineage stays one round long and a lost executor repeats
-    only its part of one round.
-    """
-    e = (
-        edges.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-        .select(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi"))
-        .distinct()
-    )
-    e = materialize(e, f"{work_dir}/round-0")
-    for k in range(1, max_rounds + 1):
-        if _is_star_forest(e):
-            return e.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
-        e = materialize(_small_star(_large_star(e)), f"{work_dir}/round-{k}")
-    if _is_star_forest(e):
-        return e.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
-def _both_ways(e: DataFrame) -> DataFrame:
-    return e.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
-        e.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
-    )
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    # Every neighbour larger than u is linked to the smallest of u's closed neighbourhood.
-    d = _both_ways(e)
-    m = d.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-    out = d.filter(F.col("v") > F.col("u")).join(m, "u").select(
-        F.least("v", "m").alias("lo"), F.greatest("v", "m").alias("hi")
-    )
-    return out.filter(F.col("lo") != F.col("hi")).distinct()
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    # u and its smaller neighbours are linked to the smallest of them.
-    d = _both_ways(e).filter(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    linked = d.join(m, "u").select(F.col("v").alias("x"), "m").unionByName(m.select(F.col("u").alias("x"), "m"))
-    out = linked.select(F.least("x", "m").alias("lo"), F.greatest("x", "m").alias("hi"))
-    return out.filter(F.col("lo") != F.col("hi")).distinct()
-
-
-def _is_star_forest(e: DataFrame) -> bool:
-    # Stars: no vertex is both a centre and a leaf, and every leaf has one centre.
-    roles = e.select(F.col("lo").alias("x"), F.lit(1).alias("c"), F.lit(0).alias("l")).unionByName(
-        e.select(F.col("hi").alias("x"), F.lit(0).alias("c"), F.lit(1).alias("l"))
-    )
-    per = roles.groupBy("x").agg(F.sum("c").alias("c"), F.sum("l").alias("l"))
-    bad = per.filter(((F.col("c") > 0) & (F.col("l") > 0)) | (F.col("l") > 1))
-    return bad.limit(1).count() == 0
-
-
 def alert_campaign_components(spark: SparkSession, folder: str) -> DataFrame:
     """Campaigns: connected components of the address graph of current alerts.
 
@@ -186,7 +122,9 @@ def alert_campaign_components(spark: SparkSession, folder: str) -> DataFrame:
     comp = vertices.join(linked, vertices["ip"] == linked["vertex"], "left").select(
         "ip", F.coalesce("component", "ip").alias("component")
     )
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    # Both sides are written first: a join of plain scans can be split where one campaign holds most addresses.
+    comp = materialize(comp, f"{work}/members")
+    sizes = materialize(comp.groupBy("component").agg(F.count(F.lit(1)).alias("size")), f"{work}/sizes")
     return comp.join(sizes, "component").select("ip", "component", "size")
 
 

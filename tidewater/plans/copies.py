@@ -20,7 +20,7 @@ from tidewater.plans.sql_parts import LATEST_LISTING
 
 
 def _source(col="src_path"):
-    return F.regexp_replace(F.col(col), "/$", "")
+    return F.regexp_replace(F.col(col), r"/\z", "")
 
 
 def known_entries(listing: DataFrame) -> DataFrame:

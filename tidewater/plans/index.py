@@ -9,6 +9,7 @@ the cluster's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +19,25 @@ from tidewater.functions.dates import INDEX_DATE_FORMAT, date_is_bad, date_milli
 from tidewater.functions.geo import normalise_point, point_is_bad, point_lat, point_lon
 from tidewater.functions.text import strip_space
 from tidewater.operators import fsutil
-from tidewater.operators.current import latest_per_key
+from tidewater.operators.current import current_alerts
 from tidewater.operators.index import (
     DOC_JSON_OPTIONS,
     IndexMapping,
+    SearchCluster,
     apply_mapping,
     document_json,
     document_schema,
     export_documents,
+    mapping_from_row,
     nan_to_null,
     publish,
+    publish_to_cluster,
     read_documents,
     read_mapping,
+    republish,
     split_by_mapping,
 )
-from tidewater.operators.staging import replace_folder
+from tidewater.operators.merge import merge_rows, reconcile_rows
 from tidewater.plans.sql_parts import DATE_MS, POINT_LAT_RAW, POINT_LON_RAW, POINT_OK, STRIP, sub
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table
@@ -344,21 +349,66 @@ def export_index_save_modes(spark: SparkSession, folder: str, target: str | None
     return spark.createDataFrame(out, "mode string, documents bigint, failed boolean")
 
 
-def upsert_documents(docs: DataFrame, index_path: str, key: str, version: str, schema: T.StructType) -> DataFrame:
+def upsert_documents(docs: DataFrame, index_path: str, key: str, version: str) -> DataFrame:
     """Merge documents into an index keyed by ``key``: the greatest ``version`` wins.
 
-    The existing documents and the new ones are reduced together to one
-    document per key (partial per-task limit before the shuffle), written
-    to a fresh folder and swapped into place, so the merge is all or nothing
-    and re-running it changes nothing.
+    Only the buckets that hold a key of ``docs`` are rewritten, and merging the same documents again changes nothing.
     """
-    spark = docs.sparkSession
-    incoming = nan_to_null(docs.select(*schema.fieldNames()))
-    if fsutil.exists(spark, index_path):
-        incoming = incoming.unionByName(read_documents(spark, index_path, schema))
-    merged = latest_per_key(incoming, key, [F.col(version).desc()])
-    replace_folder(lambda p: merged.write.options(**DOC_JSON_OPTIONS).json(p), index_path, spark)
-    return read_documents(spark, index_path, schema)
+    return merge_rows(nan_to_null(docs), index_path, key, [F.col(version).desc()], "json", **DOC_JSON_OPTIONS)
+
+
+def reconcile_alerts(alerts: DataFrame, index_path: str, work_dir: str) -> DataFrame:
+    """Repair an index kept by :func:`upsert_documents` so that it holds the current version of ``alerts`` and nothing else.
+
+    One row per alert whose document was ``missing``, ``stale`` or ``surplus``,
+    with the arrival times of the document and of the current version.
+    """
+    wanted = nan_to_null(current_alerts(alerts))
+    found = reconcile_rows(wanted, index_path, "alert_id", "ingest_ts", work_dir, "json", **DOC_JSON_OPTIONS)
+    return found.select("alert_id", "state", F.col("held").alias("indexed_ts"), F.col("kept").alias("kept_ts"))
+
+
+def publish_to_all_indexes(
+    alerts: DataFrame, mappings: DataFrame, cluster: SearchCluster, quarantine_root: str
+) -> DataFrame:
+    """Publish alerts to every index of a mapping table (configuration, one row per index) under its save mode.
+
+    ``outcome`` is ``published``, ``ignored`` or ``exists`` (published before,
+    with save mode ``ignore`` or ``error``) or ``refused`` (a mapped column is missing, or no valid name).
+    """
+
+    def outcome(mapping: IndexMapping) -> str:
+        try:
+            return "published" if publish_to_cluster(alerts, mapping, cluster, quarantine_root) else "ignored"
+        except FileExistsError:
+            return "exists"
+        except ValueError:
+            return "refused"
+
+    found = [(r["index_name"], outcome(mapping_from_row(r))) for r in mappings.collect()]
+    return alerts.sparkSession.createDataFrame(found, "index_name string, outcome string")
+
+
+def republish_quarantined_alerts(
+    spark: SparkSession, folder: str, patterns: tuple[str, ...] = ("yyyy-MM-dd",), target: str | None = None
+) -> DataFrame:
+    """Publish the feed, then check its quarantined rows again with more date forms and publish those that now pass.
+
+    One row per row that was in quarantine: its dates under the wider format,
+    the columns that are still invalid, and whether it was published.
+    """
+    root = _target(spark, target, "republish")
+    index_path, quarantine_path = publish(_alerts(spark, folder), ALERTS_V1, f"{root}/indexes", f"{root}/quarantine")
+    wider = replace(ALERTS_V1, date_patterns=tuple(patterns))
+    checked = republish(spark, index_path, quarantine_path, wider, f"{root}/checked")
+    return checked.select(
+        "alert_id",
+        "ingest_ts",
+        date_millis("event_time", patterns).alias("event_ms"),
+        date_millis("first_seen", patterns).alias("first_ms"),
+        "bad_cols",
+        F.col("accepted").alias("published"),
+    )
 
 
 UPSERT_COLUMNS = [
@@ -374,10 +424,8 @@ def upsert_index_documents(spark: SparkSession, folder: str, target: str | None
     one in ``batch_id`` order.
     """
     accepted, _ = split_by_mapping(_alerts(spark, folder), ALERTS_V1)
-    docs = accepted.select(*UPSERT_COLUMNS)
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema.fields])
     root = _target(spark, target, "upsert")
-    return upsert_documents(docs, f"{root}/alerts-v1", "alert_id", "ingest_ts", schema)
+    return upsert_documents(accepted.select(*UPSERT_COLUMNS), f"{root}/alerts-v1", "alert_id", "ingest_ts")
 
 
 def incremental_alert_export(
@@ -501,6 +549,21 @@ SELECT alert_id, batch_id, ingest_ts FROM alerts_raw
 WHERE batch_id > 400 AND {_V1_DATES_OK} AND {_V1_POINT_OK}
 """
 
+_WIDE_MS = (
+    "(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    "THEN epoch_ms(try_strptime({x}, '%Y-%m-%d')) ELSE " + DATE_MS + " END)"
+)
+
+REPUBLISH_QUARANTINED_ALERTS_SQL = f"""
+WITH q AS (SELECT *, {sub(_WIDE_MS, "event_time")} AS event_ms, {sub(_WIDE_MS, "first_seen")} AS first_ms
+           FROM alerts_raw WHERE NOT ({_V1_DATES_OK} AND {_V1_POINT_OK})),
+b AS (SELECT *, list_filter([
+    CASE WHEN event_time IS NOT NULL AND event_ms IS NULL THEN 'event_time' END,
+    CASE WHEN first_seen IS NOT NULL AND first_ms IS NULL THEN 'first_seen' END,
+    CASE WHEN NOT {_V1_POINT_OK} THEN 'location' END], lambda x: x IS NOT NULL) AS bad_cols FROM q)
+SELECT alert_id, ingest_ts, event_ms, first_ms, bad_cols, len(bad_cols) = 0 AS published FROM b
+"""
+
 EXPORT_INDEX_SAVE_MODES_SQL = """
 WITH n AS (SELECT count(*) FILTER (WHERE batch_id % 2 = 1) AS a, count(*) FILTER (WHERE batch_id % 2 = 0) AS b
            FROM alerts_raw)

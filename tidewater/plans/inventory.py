@@ -11,7 +11,7 @@ every folder with every file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.sources.listing import ancestors, is_visible_data_file, latest_listing, listing_stamps
@@ -153,6 +153,66 @@ FROM p LEFT JOIN s ON s.parent = p.path WHERE p.dt IS NOT NULL
 """
 
 
+DATED_FOLDER_REGEX = r"^dt=[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def partition_cleanup_plan(spark: SparkSession, folder: str, share: float = 0.2) -> DataFrame:
+    """Which date partitions to delete, oldest first, to free ``share`` of the stored bytes of every root.
+
+    A partition is a folder named ``dt=yyyy-MM-dd``, whatever follows the date,
+    below no other partition. ``freed_bytes`` adds up over a root's partitions
+    by date, then path. Running totals are taken over days first and over the
+    partitions of one day after that, so no task sorts all partitions of a root.
+    """
+    latest = _latest(spark, folder, "root_id", "path", "parent", "name", "is_dir", "size_bytes", "replication")
+    stored = (
+        latest.filter(~F.col("is_dir"))
+        .groupBy("root_id", "parent")
+        .agg(F.sum(F.col("size_bytes") * F.col("replication")).alias("bytes"))
+    )
+    per_root = stored.groupBy("root_id").agg(F.sum("bytes").alias("root_bytes"))
+    dated = latest.filter(F.col("is_dir") & F.col("name").rlike(DATED_FOLDER_REGEX)).select(
+        "root_id", "path", F.try_to_date(F.substring("name", 4, 10), "yyyy-MM-dd").alias("dt")
+    )
+    dated = dated.filter(F.col("dt").isNotNull())
+    above = dated.select("root_id", F.col("path").alias("inner"), F.explode(ancestors("path")).alias("path"))
+    nested = above.join(dated, ["root_id", "path"], "left_semi").select("root_id", F.col("inner").alias("path"))
+    parts = dated.join(nested, ["root_id", "path"], "left_anti")
+    credited = stored.select("root_id", F.explode(F.array_append(ancestors("parent"), F.col("parent"))).alias("path"), "bytes")
+    below = credited.join(parts, ["root_id", "path"], "left_semi").groupBy("root_id", "path").agg(F.sum("bytes").alias("bytes"))
+    parts = parts.join(below, ["root_id", "path"], "left").withColumn("bytes", F.coalesce("bytes", F.lit(0)))
+
+    earlier = Window.partitionBy("root_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    days = parts.groupBy("root_id", "dt").agg(F.sum("bytes").alias("day_bytes"))
+    days = days.withColumn("freed_before", F.coalesce(F.sum("day_bytes").over(earlier), F.lit(0))).join(per_root, "root_id")
+    days = days.filter(F.col("freed_before") < share * F.col("root_bytes"))
+    within = Window.partitionBy("root_id", "dt").orderBy("path").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    freed = F.col("freed_before") + F.sum("bytes").over(within)
+    taken = parts.join(days, ["root_id", "dt"]).withColumn("freed", freed)
+    return taken.filter(F.col("freed") - F.col("bytes") < share * F.col("root_bytes")).select(
+        "root_id",
+        "path",
+        "dt",
+        F.col("bytes").cast("bigint").alias("stored_bytes"),
+        F.col("freed").cast("bigint").alias("freed_bytes"),
+    )
+
+
+PARTITION_CLEANUP_PLAN_SQL = f"""
+WITH l AS ({LATEST_LISTING}),
+s AS (SELECT root_id, sum(size_bytes * replication) AS total FROM l WHERE NOT is_dir GROUP BY root_id),
+d AS (SELECT root_id, path, try_strptime(substr(name, 4, 10), '%Y-%m-%d')::DATE AS dt
+      FROM l WHERE is_dir AND regexp_matches(name, '^dt=[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')),
+p AS (SELECT * FROM d WHERE dt IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM d o WHERE o.dt IS NOT NULL AND o.root_id = d.root_id AND starts_with(d.path, o.path || '/'))),
+b AS (SELECT p.root_id, p.path, p.dt, coalesce(sum(l.size_bytes * l.replication), 0) AS stored
+      FROM p LEFT JOIN l ON l.root_id = p.root_id AND NOT l.is_dir AND starts_with(l.path, p.path || '/') GROUP BY ALL),
+f AS (SELECT *, sum(stored) OVER (PARTITION BY root_id ORDER BY dt, path) AS freed FROM b)
+SELECT root_id, path, dt, CAST(stored AS BIGINT) AS stored_bytes, CAST(freed AS BIGINT) AS freed_bytes
+FROM f JOIN s USING (root_id) WHERE 5 * (freed - stored) < total
+"""
+
+
 def missing_success_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Folders of structured roots holding data files but no ``_SUCCESS`` marker."""
     structured = _roots(spark, folder).filter(F.col("layout") != "misc").select("root_id")
@@ -282,10 +342,12 @@ def duplicate_file_candidates(spark: SparkSession, folder: str) -> DataFrame:
         is_visible_data_file() & (F.col("size_bytes") > 0)
     )
     paths = files.select("name", "size_bytes", "path").distinct()
+    counts = paths.groupBy("name", "size_bytes").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
+    # Most files have no such partner: their paths are dropped before any are gathered.
     return (
-        paths.groupBy("name", "size_bytes")
-        .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("path")).alias("paths"))
-        .filter(F.col("copies") >= 2)
+        paths.join(counts, ["name", "size_bytes"])
+        .groupBy("name", "size_bytes", "copies")
+        .agg(F.array_sort(F.collect_list("path")).alias("paths"))
     )
 
 

@@ -37,7 +37,7 @@ def replace_table_content(spark: SparkSession, table: str, rows: DataFrame) -> s
         raise ValueError(f"table {table} is partitioned; its content cannot be replaced by moving its location")
     old = table_location(spark, table).rstrip("/")
     head, _, name = old.rpartition("/")
-    fresh = f"{head}/{name.split('.v-')[0]}.v-{uuid.uuid4().hex[:12]}"
+    fresh = fsutil.own(f"{head}/{name.split('.v-')[0]}.v-{uuid.uuid4().hex[:12]}")
     try:
         rows.write.parquet(fresh)
     except Exception:

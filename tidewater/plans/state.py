@@ -5,12 +5,12 @@ leaves the table as one uninterrupted run would.
 
 * Alert state keeps the newest version of every alert. "Newest wins" is
   associative, so merging all pending loads at once gives the same table as
-  merging them one by one in load order, at the cost of one rewrite instead
-  of one per load.
+  merging them one by one in load order. Only the buckets of the alerts in a
+  load are rewritten.
 * The file inventory is partitioned by root: applying a root's listing
   replaces that root's partition (dynamic partition overwrite), which inserts
   new paths, updates changed ones and deletes vanished ones in one step, and
-  never touches other roots.
+  never touches other roots. Of several pending listings the newest decides.
 """
 
 from __future__ import annotations
@@ -19,23 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import fsutil
-from tidewater.operators.current import current_alerts
-from tidewater.operators.staging import replace_folder
+from tidewater.operators.merge import merge_rows
+from tidewater.operators.staging import cluster_by_value
 from tidewater.plans.sql_parts import CURRENT_ALERTS, LATEST_LISTING
 from tidewater.session import fresh_dir
+from tidewater.sources.listing import latest_listing
 from tidewater.sources.tables import read_table
 
 
 def merge_alert_loads(loads: DataFrame, state_path: str) -> DataFrame:
     """Merge alert rows into the state folder: per ``alert_id`` the greatest ``ingest_ts`` wins."""
-    spark = loads.sparkSession
-    schema = loads.schema
-    incoming = loads
-    if fsutil.exists(spark, state_path):
-        incoming = incoming.unionByName(spark.read.schema(schema).parquet(state_path))
-    merged = current_alerts(incoming)
-    replace_folder(lambda p: merged.write.parquet(p), state_path, spark)
-    return spark.read.schema(schema).parquet(state_path)
+    return merge_rows(loads, state_path, "alert_id", [F.col("ingest_ts").desc(), F.col("batch_id").desc()])
 
 
 def upsert_alert_state(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -48,14 +42,10 @@ INVENTORY_COLUMNS = ["root_id", "path", "is_dir", "size_bytes", "modified", "rep
 
 
 def apply_listings(listing: DataFrame, inventory_path: str) -> DataFrame:
-    """Merge listings into the inventory in ``listed_at`` order, one listing run per step.
-
-    Each step writes the rows of one listing run (every root listed at that
-    time) with dynamic partition overwrite on ``root_id``. Runs already
-    reflected in the inventory (a root's stored ``listed_at`` is at least the
-    run's) are skipped, so a restart resumes where it stopped. The loop runs
-    once per listing run, a handful of metadata-sized steps; each step is a
-    distributed write.
+    """Merge listings into the inventory: each root takes its newest listing, unless it already holds that or a newer one.
+
+    A listing replaces all that the inventory held for its root, so those
+    between the held and the newest one leave no trace and are not written.
     """
     spark = listing.sparkSession
     rows = listing.select(*INVENTORY_COLUMNS).distinct()
@@ -71,17 +61,9 @@ def apply_listings(listing: DataFrame, inventory_path: str) -> DataFrame:
             rows = rows.join(done, "root_id", "left").filter(
                 F.col("applied").isNull() | (F.col("listed_at") > F.col("applied"))
             ).drop("applied")
-    runs = [r["listed_at"] for r in rows.select("listed_at").distinct().orderBy("listed_at").collect()]
-    for stamp in runs:
-        (
-            rows.filter(F.col("listed_at") == F.lit(stamp))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("root_id")
-            .parquet(inventory_path)
-        )
-    stored = spark.read.parquet(inventory_path)
-    return stored.withColumn("root_id", F.col("root_id").cast("bigint")).select(*INVENTORY_COLUMNS)
+    newest = cluster_by_value(latest_listing(rows), "root_id").write.mode("overwrite")
+    newest.option("partitionOverwriteMode", "dynamic").partitionBy("root_id").parquet(inventory_path)
+    return spark.read.schema(rows.schema).parquet(inventory_path).select(*INVENTORY_COLUMNS)
 
 
 def inventory_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
