@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,26 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+@pytest.fixture(scope="session")
+def odd_without_ties(data_root, scratch) -> str:
+    """The odd tables, with one of the rows that tie for being an alert's or a verdict's latest (and its exact copies).
+
+    Jobs may take any of such rows, so their results can be compared only where there is a single choice.
+    """
+    source, target = os.path.join(data_root, "odd"), os.path.join(scratch, "odd-without-ties")
+    os.makedirs(target)
+    times = {"alerts_raw.parquet": "ingest_ts", "alert_verdicts.parquet": "enriched_at"}
+    for name in os.listdir(source):
+        if name in times:
+            duckdb.sql(
+                f"""COPY (SELECT * FROM read_parquet('{source}/{name}') r QUALIFY dense_rank() OVER (
+                      PARTITION BY alert_id, {times[name]} ORDER BY CAST(r AS VARCHAR)) = 1) TO '{target}/{name}'"""
+            )
+        elif name.endswith(".parquet"):
+            os.symlink(f"{source}/{name}", f"{target}/{name}")
+    return target
+
+
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = (

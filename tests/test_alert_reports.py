@@ -34,20 +34,6 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-# Reports that do not depend on which of several tied latest rows is picked.
-TIE_FREE = [
-    (A.clean_alert_fields, A.CLEAN_ALERT_FIELDS_SQL),
-    (A.dedupe_alert_deliveries, A.DEDUPE_ALERT_DELIVERIES_SQL),
-    (A.late_alert_arrivals, A.LATE_ALERT_ARRIVALS_SQL),
-    (A.top_sensors_by_alerts, A.TOP_SENSORS_BY_ALERTS_SQL),
-    (A.shared_source_ips, A.SHARED_SOURCE_IPS_SQL),
-    (A.sensor_silence_gaps, A.SENSOR_SILENCE_GAPS_SQL),
-    (A.sensor_coverage_by_site, A.SENSOR_COVERAGE_BY_SITE_SQL),
-    (A.alert_version_history, A.ALERT_VERSION_HISTORY_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", TIE_FREE, ids=[c[0].__name__ for c in TIE_FREE])
-def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
-    folder = f"{data_root}/odd"
-    assert_same(job(spark, folder), folder, sql)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd_without_ties, job, sql):
+    assert_same(job(spark, odd_without_ties), odd_without_ties, sql)

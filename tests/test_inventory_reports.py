@@ -16,6 +16,7 @@ CASES = [
     (I.small_file_report, I.SMALL_FILE_REPORT_SQL),
     (I.directory_rollup, I.DIRECTORY_ROLLUP_SQL),
     (I.partition_inventory, I.PARTITION_INVENTORY_SQL),
+    (I.partition_cleanup_plan, I.PARTITION_CLEANUP_PLAN_SQL),
     (I.missing_success_markers, I.MISSING_SUCCESS_MARKERS_SQL),
     (I.temp_leftovers, I.TEMP_LEFTOVERS_SQL),
     (I.space_by_owner, I.SPACE_BY_OWNER_SQL),
@@ -34,13 +35,6 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-# The odd tables hold alerts whose latest rows tie on arrival time while
-# differing in other fields; "any one of them" is then a valid pick, so
-# reports that depend on that pick are compared on the regular tables only.
-TIE_FREE = [c for c in CASES if c[0] not in (V.alerts_with_latest_verdict, V.threat_rate_by_rule, V.verdict_latency_by_severity)]
-
-
-@pytest.mark.parametrize("job,sql", TIE_FREE, ids=[c[0].__name__ for c in TIE_FREE])
-def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
-    folder = f"{data_root}/odd"
-    assert_same(job(spark, folder), folder, sql)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd_without_ties, job, sql):
+    assert_same(job(spark, odd_without_ties), odd_without_ties, sql)

@@ -185,17 +185,14 @@ def test_index_definitions(spark, sf001):
 
 
 def test_render_documents(spark, sf001):
-    docs = index.render_index_documents(spark, sf001).limit(500).collect()
-    for d in docs:
-        doc = json.loads(d.doc)
-        assert doc["alert_id"] == d.alert_id
-        assert all(v is not None for v in doc.values())
-        assert doc["ingest_ts"].endswith("Z") and "T" in doc["ingest_ts"]
-        for c in ("event_time", "first_seen"):
-            assert c not in doc or isinstance(doc[c], int)
-        if "location" in doc:
-            lat, lon = doc["location"].split(",")
-            assert len(lat.split(".")[1]) == 6 and len(lon.split(".")[1]) == 6 and "E" not in doc["location"]
+    from tidewater.operators.index import DOC_JSON_OPTIONS, document_schema
+
+    rendered = index.render_index_documents(spark, sf001)
+    schema = document_schema(spark.read.parquet(f"{sf001}/alerts_raw.parquet"), index.ALERTS_V1)
+    parsed = rendered.select("alert_id", F.from_json("doc", schema, DOC_JSON_OPTIONS).alias("d"))
+    assert parsed.filter("alert_id <> d.alert_id").isEmpty()
+    assert rendered.filter(F.col("doc").contains(":null")).isEmpty()
+    assert_same(parsed.select("d.*"), sf001, index.PUBLISH_ALERT_INDEX_SQL)
 
 
 def test_save_modes_job(spark, sf001):

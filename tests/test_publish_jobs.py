@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from tidewater.plans import catalog, copies, index, staging, state
+from tidewater.plans import catalog, copies, enrich, index, staging, state
 
 CASES = [
     (index.parse_alert_dates, index.PARSE_ALERT_DATES_SQL),
@@ -13,6 +13,8 @@ CASES = [
     (index.apply_index_mapping, index.APPLY_INDEX_MAPPING_SQL),
     (index.alert_rejects_by_reason, index.ALERT_REJECTS_BY_REASON_SQL),
     (index.publish_alert_index, index.PUBLISH_ALERT_INDEX_SQL),
+    (index.republish_quarantined_alerts, index.REPUBLISH_QUARANTINED_ALERTS_SQL),
+    (enrich.publish_enriched_alerts, enrich.PUBLISH_ENRICHED_ALERTS_SQL),
     (index.upsert_index_documents, index.UPSERT_INDEX_DOCUMENTS_SQL),
     (index.incremental_alert_export, index.INCREMENTAL_ALERT_EXPORT_SQL),
     (staging.stage_alert_batch, staging.STAGE_ALERT_BATCH_SQL),
@@ -30,10 +32,6 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-TIE_FREE = [c for c in CASES if c[0] not in (index.upsert_index_documents, state.upsert_alert_state)]
-
-
-@pytest.mark.parametrize("job,sql", TIE_FREE, ids=[c[0].__name__ for c in TIE_FREE])
-def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
-    folder = f"{data_root}/odd"
-    assert_same(job(spark, folder), folder, sql)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd_without_ties, job, sql):
+    assert_same(job(spark, odd_without_ties), odd_without_ties, sql)
