@@ -75,3 +75,8 @@ def test_whole_table(spark):
     long = next(r for r in found if r["doc_id"] == 302)["personal"]
     assert [(s["start"], s["end"]) for s in long] == [(650_000, 650_006)]
     assert pii.personal_data(docs.limit(0), fresh_dir(spark, "pii")).count() == 0
+
+
+def test_addresses_with_very_many_zeros():
+    text = "0" * 5000 + "1.0.0.255 and 1.2.3.256"  # made up: more digits than Python turns into a number
+    assert [s for s in pii.strict_spans(text) if s[1] == pii.IP] == [(0, pii.IP, 5009)]

@@ -88,7 +88,7 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every span whose form and checks leave no doubt: leftmost, not overlapping within a kind."""
     found = [(s, EMAIL, e) for s, e in _emails(text)]
     for m in ADDRESS.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) < 4 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((m.start(), IP, m.end()))
     for m in DIGITS.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
