@@ -16,10 +16,12 @@ and any file system that Spark can write will do.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.rows import arrow_schema, forget_late, slices, unknown, utf8
+from tidewater.llm.rows import arrow_schema, forget_late, slices, utf8
 
 BLOCK_BITS = 512  # bits of a continuation bitmap covered by one directory entry
 SEGMENT_IDS = 1 << 18  # a segment is closed once it holds this many ids
-CACHED_WORDS = 400_000  # words whose ids one Python worker remembers
+CACHED_WORDS = 1_000_000  # words whose ids one Python worker remembers, about 200 MB
+CACHED_BYTES = 100  # longer words are tokenized each time
+PUNCTUATION = string.punctuation.encode()
+TOKEN_ID = attrgetter("id")
 
 STORE_SCHEMA = (
     "shard int, segment int, first_doc bigint, last_doc bigint, start_in_shard bigint, n_ids bigint, "
@@ -122,29 +127,38 @@ class WordIds(dict):
             if text.isalpha() and max(text) < "\u0100" and text == text.lower():
                 # Lower-case Latin letters pass the tokenizer's normaliser and splitter as they are: ask its model alone.
                 found = self.model.tokenize(text if text.isascii() else word.decode("latin-1").translate(self.shown))
-                self[word] = array("I", [t.id for t in found]).tobytes()
+                self[word] = array("I", map(TOKEN_ID, found)).tobytes()
             else:
                 rest.append((word, text))
         if rest:
             for (word, _), found in zip(rest, self.tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False)):
                 self[word] = array("I", found.ids).tobytes()
 
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Tokenize the words of ``texts`` that are not known yet."""
-        new = unknown(texts, self)
-        # A full stop or comma after a letter or digit is a token of its own, so "word," needs only "word".
-        ended = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
-        plain = (new - ended) | {w[:-1] for w in ended} | {w[-1:] for w in ended}
+    def learn(self, new: set[bytes]) -> list[bytes]:
+        """Tokenize words that are not known yet. Returns those too long to be kept after use."""
+        # Punctuation that ends a word after a letter or digit is a token run of its own, so "word," needs only "word".
+        ends = {w: len(w.rstrip(PUNCTUATION)) for w in new if w[-1] in PUNCTUATION and b"<|" not in w}
+        ended = {w: (w[:n], w[n:]) for w, n in ends.items() if w[:n][-1:].isalnum()}
+        plain = new.difference(ended).union(*ended.values())
         self._encode([w for w in plain if w not in self])
-        for w in ended:
-            self[w] = self[w[:-1]] + self[w[-1:]]
+        for w, (stem, end) in ended.items():
+            self[w] = self[stem] + self[end]
+        return [w for w in new | plain if len(w) > CACHED_BYTES]
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text. Letter case is folded early where no special token can be spelled."""
         words = [(t if b"<|" in t else t.lower()).split() for t in texts]
         forget_late(self, CACHED_WORDS)
-        self.learn(words)
-        return [b"".join(map(self.__getitem__, ws)) for ws in words]
+        # Look every word up once: the lookups miss the processor's cache and take most of the time.
+        found = [list(map(self.get, ws)) for ws in words]
+        gaps = [[i for i, known in enumerate(row) if known is None] for row in found]
+        too_long = self.learn({ws[i] for ws, late in zip(words, gaps) for i in late})
+        for ws, row, late in zip(words, found, gaps):
+            for i in late:
+                row[i] = self[ws[i]]
+        for word in too_long:
+            del self[word]
+        return [b"".join(row) for row in found]
 
 
 _words: dict[str, WordIds] = {}  # per Python worker, kept between tasks
