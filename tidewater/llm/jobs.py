@@ -99,7 +99,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, folder, "labels").filter(~held_out).select("doc_id", "quality")
-    field = quality_crf.fit_on_sample(docs.join(labels, "doc_id"))
+    field = quality_crf.fit_on_sample(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_crf.quality_score("text", field).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

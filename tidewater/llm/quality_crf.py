@@ -128,19 +128,23 @@ def fit(texts: list[bytes], labels: list[int], rounds: int = 100) -> LineField:
     return field
 
 
-def fit_on_sample(labelled: DataFrame, most: int = 1000) -> LineField:
-    """Fit on ``labelled`` (``doc_id``, ``text``, ``quality``): at most ``most`` documents of each label.
+def fit_on_sample(docs: DataFrame, labels: DataFrame, most: int = 1000) -> LineField:
+    """Fit on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``quality``): at most ``most`` documents of each label.
 
-    The documents with the smallest hashed ids are taken, so runs agree.
+    The documents with the smallest hashed ids are taken, so runs agree. They
+    are chosen by id alone and then sent to the documents, whose texts stay where they are.
     """
-    known = labelled.filter(F.col("quality").isin(0, 1))
-    texts, labels = [], []
+    docs, order = docs.select("doc_id", "text"), (F.xxhash64("doc_id"), F.col("doc_id"))
+    known = labels.select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
+    texts, marks = [], []
     for label in (0, 1):
-        chosen = known.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        for row in chosen.select("text").toLocalIterator():
+        chosen = known.filter(F.col("quality") == label).orderBy(*order).limit(most).select("doc_id")
+        # Repeated ids can give more rows than were chosen, hence the second limit.
+        sample = docs.join(F.broadcast(chosen), "doc_id").orderBy(*order).limit(most)
+        for row in sample.select("text").toLocalIterator():
             texts.append((row["text"] or "").encode())
-            labels.append(label)
-    return fit(texts, labels)
+            marks.append(label)
+    return fit(texts, marks)
 
 
 def quality_score(text: Column | str, field: LineField) -> Column:
