@@ -33,10 +33,19 @@ def test_equals_plain_count(spark):
     rows += [(900, "a", None, "x"), (901, "a", "", "x"), (902, "b", "\n\n", "x"), (903, "small", "Home | About", "x"), (5, *rows[5][1:])]
     pages = spark.createDataFrame(rows, "page_id bigint, host string, text string, n_lines string")
     found = line_dedup.drop_boilerplate(pages, fresh_dir(spark, "lines"))
-    assert Counter(map(tuple, found.select("page_id", "host", "text", "n_lines", "n_dropped").collect())) == Counter(brute(rows, 0.1, 5))
+    assert Counter(map(tuple, found.select("page_id", "host", "text", "n_lines", "n_dropped").collect())) == Counter(brute(rows, 0.1, 2))
     assert line_dedup.drop_boilerplate(pages.limit(0), fresh_dir(spark, "lines")).count() == 0
 
 
+def test_small_hosts(spark):
+    rows = [(i, "three", f"Home\npage {i}\nContact", "x") for i in range(3)]
+    rows += [(10, "copied", "Home\nonly here", "x")] * 2 + [(11, "copied", "Home\nand here", "x"), (20, "twice", "Home\nonly here", "x"), (21, "twice", "Home\nonly here", "x")]
+    pages = spark.createDataFrame(rows, "page_id bigint, host string, text string, n_lines string")
+    found = line_dedup.drop_boilerplate(pages, fresh_dir(spark, "lines")).select("page_id", "text", "n_dropped").collect()
+    want = [(0, "page 0", 2), (1, "page 1", 2), (2, "page 2", 2), (10, "only here", 1), (10, "only here", 1), (11, "and here", 1)]
+    assert sorted(map(tuple, found)) == want + [(20, "Home\nonly here", 0), (21, "Home\nonly here", 0)]
+
+
 def test_page_lines_and_host(spark):
     html = "<html><head><style>p {}</style></head><body><p>One <b>two</b>\n three</p><!-- no --><script>x()</script><div>4 &lt; 5 &amp;lt;</div></body></html>"
     rows = [(html, "HTTPS://User@Example.org:80/a?b"), (None, None), ("", "no url")]

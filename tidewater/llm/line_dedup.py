@@ -36,13 +36,14 @@ def url_host(url: Column | str) -> Column:
     return F.lower(F.nullif(host, F.lit("")))
 
 
-def drop_boilerplate(pages: DataFrame, work_dir: str, host: str = "host", text: str = "text", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, work_dir: str, host: str = "host", text: str = "text", max_ratio: float = 0.1, min_pages: int = 2) -> DataFrame:
     """``pages`` with the boilerplate lines of each host removed from ``text``, plus ``n_lines`` and ``n_dropped``.
 
     A line goes if over ``max_ratio`` of the host's pages hold it, and at least
-    ``min_pages`` of them do. Lines are compared without the white space around
-    them; empty lines stay. A null host is a host of its own, and a null text
-    stays null with no lines. Every row stays, even one that loses all lines.
+    ``min_pages`` of them do. A line that only copies of one page hold is content
+    and stays. Lines are compared without the white space around them; empty
+    lines stay. A null host is a host of its own, and a null text stays null with
+    no lines. Every row stays, even one that loses all lines.
     """
     lines = F.split(F.col(text), "\n")
 
@@ -52,8 +53,9 @@ def drop_boilerplate(pages: DataFrame, work_dir: str, host: str = "host", text:
     empty = F.xxhash64(F.lit(""))
     keyed = pages.select(F.col(host).alias("_host"), F.array_distinct(F.transform(lines, key)).alias("keys"))
     totals = keyed.groupBy("_host").agg(F.count(F.lit(1)).alias("pages"))
-    held = keyed.select("_host", F.explode("keys").alias("line")).groupBy("_host", "line").agg(F.count(F.lit(1)).alias("held"))
-    common = held.filter((F.col("held") >= min_pages) & (F.col("line") != empty)).withColumnRenamed("_host", "_h")
+    held = keyed.select("_host", F.xxhash64("keys").alias("page"), F.explode("keys").alias("line")).groupBy("_host", "line")
+    held = held.agg(F.count(F.lit(1)).alias("held"), (F.min("page") != F.max("page")).alias("differ"))
+    common = held.filter((F.col("held") >= min_pages) & F.col("differ") & (F.col("line") != empty)).withColumnRenamed("_host", "_h")
     common = common.join(totals, F.col("_host").eqNullSafe(F.col("_h"))).filter(F.col("held") > max_ratio * F.col("pages"))
     dropped = materialize(common.groupBy("_host").agg(F.collect_list("line").alias("_drop")), f"{work_dir}/boilerplate")
     joined = pages.join(dropped, F.col(host).eqNullSafe(F.col("_host")), "left")
