@@ -35,14 +35,21 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicates keep the document with the smallest id, and of rows that repeat an id keep one."""
+    """Of near-duplicates keep the document with the smallest id; one without an id stays only if none has one.
+
+    Different texts stay, even if they share an id or have none.
+    """
     work, docs = fresh_dir(spark, "stage-simhash"), docs.select(*COLUMNS)
-    marked = materialize(docs.select("doc_id", simhash.simhash("text", shingle=3).alias("code")), f"{work}/codes")
-    classes = simhash.near_duplicate_classes(marked, work, distance=3)
-    copies = marked.join(classes, "code").filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = docs.join(materialize(copies, f"{work}/copies"), "doc_id", "left_anti").select(*COLUMNS)
-    repeated = marked.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    # Ids can be null or repeat, so every row gets a number, which holds once it is written.
+    numbered = docs.withColumns({"row": F.monotonically_increasing_id(), "code": simhash.simhash("text", shingle=3)})
+    numbered = materialize(numbered.withColumn("content", F.xxhash64(*COLUMNS)), f"{work}/numbered")
+    classes = simhash.near_duplicate_classes(numbered.select(F.col("row").alias("doc_id"), "code"), work, distance=3)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content", "row")
+    firsts = numbered.groupBy("code").agg(F.min(order).alias("first")).join(classes, "code")
+    chosen = firsts.groupBy("component_id").agg(F.min("first")["row"].alias("chosen"))
+    chosen = materialize(classes.join(chosen, "component_id").select("code", "chosen"), f"{work}/chosen")
+    copies = numbered.join(chosen, "code").filter(F.col("row") != F.col("chosen")).select("row")
+    return numbered.join(materialize(copies, f"{work}/copies"), "row", "left_anti").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,6 +37,15 @@ def test_stages(spark, tmp_path):
     assert ids.count() == mixed.count() and ids.filter("size(piece_ids) = 0").isEmpty()
 
 
+def test_one_of_each_group_with_null_and_repeated_ids(spark, tmp_path):
+    a, b, c, d, e = (_document(i) for i in range(5))
+    texts = [(1, a), (2, a), (2, b), (2, b), (3, c), (3, d), (None, a), (None, e), (None, e), (None, _document(5))]
+    documents = spark.createDataFrame([(i, text, "en", "web", len(text), "x", "x") for i, text in texts], SCHEMA)
+    single = corpus_pipeline.keep_one_of_each_group(spark, documents, str(tmp_path))
+    found = [tuple(r) for r in single.select("doc_id", "text").collect()]
+    assert len(found) == 6 and set(found) == {(1, a), (2, b), (3, c), (3, d), (None, e), (None, _document(5))}
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
