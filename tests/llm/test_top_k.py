@@ -45,6 +45,14 @@ def test_equals_comparison_of_all_pairs(spark, monkeypatch, tile):
     assert search(spark, rows, "id % 50 = 0", pivots=16) == brute(rows, lambda i: i % 50 == 0, 5)
 
 
+def test_large_components(spark):
+    random = np.random.default_rng(4)
+    rows = [(i, (random.normal(size=8) * 10.0 ** (i % 3 + 4)).tolist(), "x") for i in range(60)]
+    assert search(spark, rows, "id % 5 = 0", pivots=8) == brute(rows, lambda i: i % 5 == 0, 5)
+    huge = search(spark, [(0, [1e30] * 8, "x"), (1, [1e30] * 8, "x"), (2, [-1e30] * 8, "x")], "id = 0")
+    assert [(i, score > 1 << 62) for _, _, i, score in sorted(huge)] == [(1, True), (2, False)]
+
+
 def test_few_and_no_candidates(spark):
     rows = [(0, [1.0, 2.0], "x"), (1, [3.0, 1.0], "x"), (2, [3.0, 1.0], "x")]
     assert search(spark, rows, "id = 0") == brute(rows, lambda i: i == 0, 5)

@@ -22,7 +22,8 @@ from tidewater.llm.rows import arrow_schema
 from tidewater.operators.staging import materialize
 
 TILE = 16_384  # most queries or data vectors in one tile, on average
-LARGEST = 1 << 24  # components are clipped here, so that scores stay within 64 bits
+LARGEST = (1 << 31) - 1  # components are 32-bit integers
+LONGEST = 2.0**63 - 2.0**30  # no score exceeds the largest squared length; the rest is room for rounding
 
 VECTORS = "id bigint, v array<int>, square double"
 
@@ -31,13 +32,19 @@ def scaled_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: f
     """``id``, ``v`` (the floor of ``scale`` times every component) and ``square`` (its squared length).
 
     Null ids and vectors, and vectors with a null or non-finite component, are left out.
+    Scaled components are exact up to 2^31 - 1 in size, as long as the squared length
+    of their vector stays below 2^63, so that no score can leave 64 bits. In a longer
+    vector of ``n`` components, those above the root of 2^63 / ``n`` are clipped there.
     """
     x = F.col(vector_column).cast("array<double>")
     usable = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
-    v = F.transform(x, lambda c: F.greatest(F.least(F.floor(c * scale), F.lit(LARGEST)), F.lit(-LARGEST)).cast("int"))
     found = rows.filter(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull() & usable)
-    found = found.select(F.col(id_column).cast("bigint").alias("id"), v.alias("v"))
-    return found.withColumn("square", F.aggregate("v", F.lit(0.0), lambda a, c: a + c.cast("double") * c))
+    found = found.select(F.col(id_column).cast("bigint").alias("id"), F.transform(x, lambda c: F.floor(c * scale)).alias("v"))
+    square = F.aggregate("v", F.lit(0.0), lambda a, c: a + c.cast("double") * c)
+    most = F.when(square < LONGEST, LARGEST).otherwise(F.least(F.floor(F.sqrt(LONGEST / F.size("v"))), F.lit(LARGEST)))
+    found = found.withColumn("most", most)
+    v = F.transform("v", lambda c: F.greatest(F.least(c, F.col("most")), -F.col("most")).cast("int"))
+    return found.select("id", v.alias("v")).withColumn("square", square)
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
