@@ -28,6 +28,20 @@ CASES = [
     (A.alert_version_history, A.ALERT_VERSION_HISTORY_SQL),
 ]
 
+# Their results depend on which of several tied latest rows is picked.
+PICKS = [
+    A.alerts_per_sensor_day,
+    A.top_rules_per_sensor,
+    A.alert_tag_counts,
+    A.message_length_stats,
+    A.alerts_by_site_severity,
+    A.alert_geo_grid_counts,
+    A.sensor_location_drift,
+    A.orphan_sensor_alerts,
+    A.inactive_sensor_alerts,
+    A.alert_burst_sessions,
+]
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
@@ -35,5 +49,6 @@ def test_matches_sql(spark, sf001, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql_on_odd_rows(spark, odd_without_ties, job, sql):
-    assert_same(job(spark, odd_without_ties), odd_without_ties, sql)
+def test_matches_sql_on_odd_rows(spark, data_root, odd_without_ties, job, sql):
+    folder = odd_without_ties if job in PICKS else f"{data_root}/odd"
+    assert_same(job(spark, folder), folder, sql)

@@ -29,6 +29,9 @@ CASES = [
     (I.listing_snapshot_diff, I.LISTING_SNAPSHOT_DIFF_SQL),
 ]
 
+# Their results depend on which of several tied latest rows is picked.
+PICKS = [V.alerts_with_latest_verdict, V.threat_rate_by_rule, V.verdict_latency_by_severity]
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
@@ -36,5 +39,6 @@ def test_matches_sql(spark, sf001, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql_on_odd_rows(spark, odd_without_ties, job, sql):
-    assert_same(job(spark, odd_without_ties), odd_without_ties, sql)
+def test_matches_sql_on_odd_rows(spark, data_root, odd_without_ties, job, sql):
+    folder = odd_without_ties if job in PICKS else f"{data_root}/odd"
+    assert_same(job(spark, folder), folder, sql)
