@@ -49,8 +49,9 @@ def test_large_components(spark):
     random = np.random.default_rng(4)
     rows = [(i, (random.normal(size=8) * 10.0 ** (i % 3 + 4)).tolist(), "x") for i in range(60)]
     assert search(spark, rows, "id % 5 = 0", pivots=8) == brute(rows, lambda i: i % 5 == 0, 5)
-    huge = search(spark, [(0, [1e30] * 8, "x"), (1, [1e30] * 8, "x"), (2, [-1e30] * 8, "x")], "id = 0")
-    assert [(i, score > 1 << 62) for _, _, i, score in sorted(huge)] == [(1, True), (2, False)]
+    assert search(spark, [(0, [1e7], "x"), (1, [1.0], "x")], "id = 0") == {(0, 1, 1, 655_360_000_000)}
+    with pytest.raises(OverflowError):
+        search(spark, [(0, [1e30] * 8, "x"), (1, [1e30] * 8, "x")], "id = 0")
 
 
 def test_few_and_no_candidates(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import (
     chat,
+    hard_negatives,
     line_dedup,
     mixing,
     pii,
@@ -126,3 +127,15 @@ def store_token_ids(spark: SparkSession, folder: str, tokenizer_file: str | None
     store = fresh_dir(spark, "token-store")
     token_store.write_token_store(read_table(spark, folder, "documents"), store, tokenizer_file, end_id)
     return token_store.read_token_store(spark, store)
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector and its five positives, the ten best vectors of other labels just below each positive.
+
+    Every seventh vector moves to the next of the ten labels first, so that labels do not follow the ids.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    label = F.col("label").cast("bigint")
+    moved = vectors.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label))
+    data = top_k.scaled_vectors(moved, "vec_id", "embedding", 256, "label")
+    return hard_negatives.hard_negatives(data, data.filter(F.col("id") % 100 == 0), fresh_dir(spark, "hard-negatives"))

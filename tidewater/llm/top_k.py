@@ -22,35 +22,38 @@ from tidewater.llm.rows import arrow_schema
 from tidewater.operators.staging import materialize
 
 TILE = 16_384  # most queries or data vectors in one tile, on average
-LARGEST = (1 << 31) - 1  # components are 32-bit integers
-LONGEST = 2.0**63 - 2.0**30  # no score exceeds the largest squared length; the rest is room for rounding
 
-VECTORS = "id bigint, v array<int>, square double"
+VECTORS = "id bigint, v array<bigint>, square double"
 
 
-def scaled_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: float) -> DataFrame:
-    """``id``, ``v`` (the floor of ``scale`` times every component) and ``square`` (its squared length).
+def scaled_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: float, *others: str) -> DataFrame:
+    """``id``, ``v`` (the floor of ``scale`` times every component), ``square`` (its squared length) and the columns ``others``.
 
     Null ids and vectors, and vectors with a null or non-finite component, are left out.
-    Scaled components are exact up to 2^31 - 1 in size, as long as the squared length
-    of their vector stays below 2^63, so that no score can leave 64 bits. In a longer
-    vector of ``n`` components, those above the root of 2^63 / ``n`` are clipped there.
     """
     x = F.col(vector_column).cast("array<double>")
     usable = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
     found = rows.filter(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull() & usable)
-    found = found.select(F.col(id_column).cast("bigint").alias("id"), F.transform(x, lambda c: F.floor(c * scale)).alias("v"))
+    v = F.transform(x, lambda c: F.floor(c * scale))
+    found = found.select(F.col(id_column).cast("bigint").alias("id"), v.alias("v"), *others)
     square = F.aggregate("v", F.lit(0.0), lambda a, c: a + c.cast("double") * c)
-    most = F.when(square < LONGEST, LARGEST).otherwise(F.least(F.floor(F.sqrt(LONGEST / F.size("v"))), F.lit(LARGEST)))
-    found = found.withColumn("most", most)
-    v = F.transform("v", lambda c: F.greatest(F.least(c, F.col("most")), -F.col("most")).cast("int"))
-    return found.select("id", v.alias("v")).withColumn("square", square)
+    return found.select("id", "v", square.alias("square"), *others)
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
+def check_scores(reach: float, reach_q: float) -> type:
+    """The number type in which inner products are exact, given the largest squared lengths of both sides.
+
+    Raises ``OverflowError`` if a product may not fit in 64 bits.
+    """
+    if reach * reach_q >= 2.0**126:
+        raise OverflowError("the vectors are so long that a score may not fit in 64 bits")
+    return float if reach * reach_q < 2.0**104 else np.int64
+
+
+def matrix(column: pa.Array, width: int, kind: type = float) -> np.ndarray:
     """An array column as rows of ``width`` numbers; shorter vectors end in zeros."""
     sizes = np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(column), width))
+    out = np.zeros((len(column), width), kind)
     out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy()
     return out
 
@@ -59,8 +62,9 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T, 0))
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return vectors.groupBy("id").agg(F.min(F.struct("v", "square")).alias("x")).select("id", "x.*")
+def one_per_id(vectors: DataFrame, *others: str) -> DataFrame:
+    """Of rows that share an id, the smallest vector."""
+    return vectors.groupBy("id").agg(F.min(F.struct("v", "square", *others)).alias("x")).select("id", "x.*")
 
 
 def _spread(ids: np.ndarray, over: int | np.ndarray) -> np.ndarray:
@@ -73,14 +77,15 @@ def top_k(data: DataFrame, queries: DataFrame, work_dir: str, k: int = 5, pivots
 
     ``data`` and ``queries`` come from :func:`scaled_vectors`. A query is not
     compared with rows of its own id; ties go to the smaller ``vec_id``, and a
-    query with fewer than ``k`` candidates gets them all. Missing trailing
+    query with fewer than ``k`` candidates gets them all. Raises ``OverflowError``
+    if scores may leave 64 bits. Missing trailing
     components count as zero. Of rows that share an id, the smallest vector counts.
     At most ``pivots`` data vectors, a table of ``k + 1`` distances for each, and
     bounds per pivot and query group come to the driver.
     """
     spark = data.sparkSession
-    data = materialize(_one_per_id(data), f"{work_dir}/data")
-    queries = materialize(_one_per_id(queries), f"{work_dir}/queries")
+    data = materialize(one_per_id(data), f"{work_dir}/data")
+    queries = materialize(one_per_id(queries), f"{work_dir}/queries")
     rows, reach, width = data.agg(F.count(F.lit(1)), F.max("square"), F.max(F.size("v"))).first()
     asked, reach_q, width_q = queries.agg(F.count(F.lit(1)), F.max("square"), F.max(F.size("v"))).first()
     result = "query_id bigint, vec_id bigint, score bigint"
@@ -88,11 +93,11 @@ def top_k(data: DataFrame, queries: DataFrame, work_dir: str, k: int = 5, pivots
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     width = max(width, width_q)
     slack = 1e-3 + 1e-6 * max(reach, reach_q) ** 0.5  # widens the bounds against rounding
-    exact = reach * reach_q < 2.0**104  # then products and their sums are exact in floating point
+    kind = check_scores(reach, reach_q)
 
     def lifted(batch: pa.RecordBatch, is_data: bool) -> np.ndarray:
         square = batch.column(2).to_numpy()
-        return np.column_stack([_matrix(batch.column(1), width), np.sqrt(np.maximum(reach - square, 0)) if is_data else 0 * square])
+        return np.column_stack([matrix(batch.column(1), width), np.sqrt(np.maximum(reach - square, 0)) if is_data else 0 * square])
 
     chosen = data.orderBy(F.xxhash64("id"), "id").limit(pivots).toArrow().combine_chunks().to_batches()
     centres = spark.sparkContext.broadcast(np.unique(lifted(chosen[0], True), axis=0))
@@ -165,7 +170,7 @@ def top_k(data: DataFrame, queries: DataFrame, work_dir: str, k: int = 5, pivots
     # Tiles: a query group meets each block of the data that it can need.
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     blocks = max(-(-rows // TILE), -(-parallel // groups))
-    tiles = "grp int, block int, id bigint, v array<int>"
+    tiles = "grp int, block int, id bigint, v array<bigint>"
     tile_fields = arrow_schema(tiles)
 
     def dealt(batch: pa.RecordBatch, at: np.ndarray, group: np.ndarray, block: np.ndarray) -> pa.RecordBatch:
@@ -190,9 +195,9 @@ def top_k(data: DataFrame, queries: DataFrame, work_dir: str, k: int = 5, pivots
     def solve(asking: pa.Table, near: pa.Table) -> pa.Table:
         ids = near.column("id").to_numpy()
         order = np.argsort(ids, kind="stable")
-        ids, kind = ids[order], float if exact else np.int64
-        x = _matrix(near.column("v").combine_chunks(), width)[order].astype(kind)
-        q, own = _matrix(asking.column("v").combine_chunks(), width).astype(kind), asking.column("id").to_numpy()
+        ids = ids[order]
+        x = matrix(near.column("v").combine_chunks(), width, kind)[order]
+        q, own = matrix(asking.column("v").combine_chunks(), width, kind), asking.column("id").to_numpy()
         out: list[tuple[np.ndarray, ...]] = []
         for at in range(0, len(q), 256):
             scores = q[at : at + 256] @ x.T
