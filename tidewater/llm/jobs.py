@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
+    alignment,
     chat,
     hard_negatives,
     line_dedup,
@@ -139,3 +140,12 @@ def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     moved = vectors.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label))
     data = top_k.scaled_vectors(moved, "vec_id", "embedding", 256, "label")
     return hard_negatives.hard_negatives(data, data.filter(F.col("id") % 100 == 0), fresh_dir(spark, "hard-negatives"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the ids of a byte-level BPE and of a SentencePiece model correspond in every document.
+
+    ``tokenizer_dir`` defaults to the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    files = (os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align(read_table(spark, folder, "documents"), *files, fresh_dir(spark, "alignment"))
