@@ -15,6 +15,7 @@ from tidewater.llm import (
     alignment,
     chat,
     hard_negatives,
+    html_template,
     line_dedup,
     mixing,
     pii,
@@ -149,3 +150,8 @@ def align_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """
     files = (os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     return alignment.align(read_table(spark, folder, "documents"), *files, fresh_dir(spark, "alignment"))
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text, without what its site puts around it."""
+    return html_template.extract_main_text(read_table(spark, folder, "pages"), fresh_dir(spark, "html-template"))
