@@ -57,3 +57,15 @@ def test_limits_follow_language_and_source(spark):
 def test_empty_table(spark):
     counted = quality_rules.with_counts(_docs(spark).limit(0))
     assert quality_rules.judge(counted, fresh_dir(spark, "rules")).count() == 0
+
+
+def test_limits_move_smoothly_with_the_size_of_a_group(spark):
+    rows = [(["a", "b"][i >= 1000], "en", 100, 400 + (i % 7) * (1 + (i >= 1000) * 20)) for i in range(1250)]
+    schema = "source string, lang string, n_words int, word_chars int"
+    high = {}
+    for size in (1, 199, 200, 201):
+        counted = spark.createDataFrame(rows[: 1000 + size], schema).selectExpr("*", "0 n_symbols", "0 n_dup_lines", "0 n_repeat_words", "1 n_lines")
+        high[size] = {r["source"]: r["word_length_max"] for r in quality_rules.limits(counted).collect()}
+    assert abs(high[1]["b"] - high[1]["a"]) < 0.05
+    assert abs(high[199]["b"] - high[200]["b"]) < 0.05 > abs(high[200]["b"] - high[201]["b"])
+    assert high[200]["b"] > high[200]["a"] + 1

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tidewater.llm import sentencepiece_fst
+from tidewater.llm import jobs, sentencepiece_fst
 from tidewater.sources.tables import read_table
 
 
@@ -31,7 +32,7 @@ def test_same_ids_as_library(model_file, library, text):
     (found,) = machine.encode([text])
     ids = memoryview(found).cast("i").tolist()
     assert ids == library.encode(text)
-    assert machine.decode(ids) == text.replace("▁", " ")
+    assert machine.decode_rows(pa.array([ids, None, []], pa.list_(pa.int32()))).to_pylist() == [text.replace("▁", " "), None, ""]
 
 
 def test_column_functions(spark, sf0001, model_file, library):
@@ -43,3 +44,13 @@ def test_column_functions(spark, sf0001, model_file, library):
         assert row["ids"] == library.encode(text)
         assert row["back"] == text.replace("▁", " ")
     assert encoded.limit(0).count() == 0
+
+
+def test_job_encodes_every_text_once(spark, tmp_path, library):
+    rows = [(1, "a text"), (1, None), (None, "ünï ▁ 😀"), (4, "")]
+    spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, piece_ids string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.encode_documents(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("apply(") == 1 and plan.count("ArrowEvalPython") == 1
+    wanted = [(i, library.encode(t or ""), (t or "").replace("▁", " ")) for i, t in rows]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(wanted, key=str)

@@ -115,8 +115,8 @@ def encode_documents(spark: SparkSession, folder: str, model_file: str | None =
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", sentencepiece_fst.encode_pieces("text", model_file).alias("piece_ids"))
-    return encoded.withColumn("decoded", sentencepiece_fst.decode_pieces("piece_ids", model_file))
+    both = docs.select("doc_id", sentencepiece_fst.encode_and_decode("text", model_file).alias("both"))
+    return both.select("doc_id", F.col("both.ids").alias("piece_ids"), "both.decoded")
 
 
 def store_token_ids(spark: SparkSession, folder: str, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:

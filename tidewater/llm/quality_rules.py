@@ -78,12 +78,13 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.withColumns({n: F.col(f"_counts.{n}") for n in names}).drop("_counts")
 
 
-def limits(counted: DataFrame, fence: float = 3.0, least_rows: int = 200) -> DataFrame:
+def limits(counted: DataFrame, fence: float = 3.0, full_rows: int = 200) -> DataFrame:
     """Per (``lang``, ``source``), the lowest and highest accepted value of every measure.
 
     The limits are the quartiles moved outwards by ``fence`` times the
-    distance between them. A group of fewer than ``least_rows`` documents takes
-    the limits of its language, and such a language those of all documents.
+    distance between them. The quartiles of a group of fewer than ``full_rows``
+    documents are mixed with those of its language: its own weigh as much as
+    their share of ``full_rows``. Those of such a language are mixed with those of all documents.
     Documents without words take no part.
     """
     rows = counted.filter(F.col("n_words") > 0).select("lang", "source", *(_measure(m).alias(m) for m in MEASURES))
@@ -104,12 +105,12 @@ def limits(counted: DataFrame, fence: float = 3.0, least_rows: int = 200) -> Dat
     joined = joined.join(named(everything, "a_"), F.lit(True), "left")  # one row
 
     def bounds(measure: str) -> list[Column]:
-        sketch = (
-            F.when(F.col("n") >= least_rows, F.col(measure))
-            .when(F.col("l_n") >= least_rows, F.col(f"l_{measure}"))
-            .otherwise(F.col(f"a_{measure}"))
-        )
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        def quartile(q: float) -> Column:
+            own, lang, every = (F.kll_sketch_get_quantile_double(F.col(f"{level}{measure}"), F.lit(q)) for level in ("", "l_", "a_"))
+            weight, lang_weight = (F.least(F.col(n) / full_rows, F.lit(1.0)) for n in ("n", "l_n"))
+            return weight * own + (1 - weight) * (lang_weight * lang + (1 - lang_weight) * every)
+
+        low, high = quartile(0.25), quartile(0.75)
         reach = F.greatest(fence * (high - low), F.lit(MEASURES[measure][2]))
         below = low - reach if measure in TWO_SIDED else F.lit(float("-inf"))
         return [below.alias(f"{measure}_min"), (high + reach).alias(f"{measure}_max")]

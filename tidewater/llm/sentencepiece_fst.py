@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -89,9 +90,10 @@ class PieceTransducer:
         crossing = any(MARK in t.lstrip(MARK) for t in self.id)
         alone = "" if crossing or any("\n" in t for t in self.id) else "\n"
         self.chunk = re.compile(f" *[^ {alone}]+| +" + (f"|{alone}" if alone else "") if not crossing else r"(?s).+")
-        self.out = [b"" if i in special else t.replace(MARK, " ").encode() for i, t in enumerate(self.text)]
+        out = [b"" if i in special else t.replace(MARK, " ").encode() for i, t in enumerate(self.text)]
         for value, i in self.byte.items():
-            self.out[i] = bytes([value])
+            out[i] = bytes([value])
+        self.out = pa.array(out, pa.large_binary())
 
     def _last_merge(self, piece: int) -> tuple[int, int] | None:
         """The two pieces that merging joins last to make ``piece``; None if merging never makes it."""
@@ -199,9 +201,27 @@ class PieceTransducer:
             known[c] = known[c[:-1]] + known[c[-1]]
         return [b"".join(map(known.__getitem__, chunks)) for chunks in found]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``: pieces and bytes written out, without the space that encoding put in front."""
-        return b"".join(map(self.out.__getitem__, ids)).decode("utf-8", "replace").removeprefix(self.prefix)
+    def encode_rows(self, texts: pa.Array) -> pa.Array:
+        """The ids of a string column as a list column; null counts as the empty text."""
+        parts = [pa.array([], pa.list_(pa.int32()))]
+        for start in range(0, len(texts), SLICE_ROWS):
+            found = self.encode([t.decode() for t in utf8(texts.slice(start, SLICE_ROWS))])
+            ends = np.cumsum([0, *(len(f) // 4 for f in found)])
+            parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4"))))
+        return pa.concat_arrays(parts)
+
+    def decode_rows(self, rows: pa.Array) -> pa.Array:
+        """The text of each row of ids: pieces and bytes written out, without the space that encoding put in front."""
+        parts = [pa.array([], pa.string())]
+        for start in range(0, len(rows), SLICE_ROWS):
+            part = rows.slice(start, SLICE_ROWS)
+            spelled = self.out.take(part.flatten())
+            _, ends, data = spelled.buffers()
+            ends, data = np.frombuffer(ends, np.int64, len(spelled) + 1), data.to_pybytes() if data else b""
+            cuts = ends[np.cumsum([0, *(n or 0 for n in pc.list_value_length(part).to_pylist())])].tolist()
+            texts = (data[a:b].decode("utf-8", "replace").removeprefix(self.prefix) for a, b in zip(cuts, cuts[1:]))
+            parts.append(pa.array([t if known else None for t, known in zip(texts, part.is_valid().to_pylist())], pa.string()))
+        return pa.concat_arrays(parts)
 
 
 _machines: dict[str, PieceTransducer] = {}  # per Python worker, kept between tasks
@@ -218,17 +238,24 @@ def encode_pieces(text: Column | str, model_file: str) -> Column:
     """
 
     def apply(texts: pa.Array) -> pa.Array:
-        machine, parts = _machine(model_file), []
-        for start in range(0, len(texts), SLICE_ROWS):
-            found = machine.encode([t.decode() for t in utf8(texts.slice(start, SLICE_ROWS))])
-            ends = np.cumsum([0, *(len(f) // 4 for f in found)])
-            parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4"))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return _machine(model_file).encode_rows(texts)
 
     apply.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(apply, ArrayType(IntegerType()))(text)
 
 
+def encode_and_decode(text: Column | str, model_file: str) -> Column:
+    """:func:`encode_pieces` and the text that the ids decode to, as a struct ``ids``, ``decoded``. Each text is encoded once."""
+
+    def apply(texts: pa.Array) -> pa.Array:
+        machine = _machine(model_file)
+        ids = machine.encode_rows(texts)
+        return pa.StructArray.from_arrays([ids, machine.decode_rows(ids)], ["ids", "decoded"])
+
+    apply.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(apply, "ids array<int>, decoded string")(text)
+
+
 def decode_pieces(ids: Column | str, model_file: str) -> Column:
     """The text of an ``array<int>`` column of SentencePiece ids; null gives null.
 
@@ -236,11 +263,7 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
     """
 
     def apply(rows: pa.Array) -> pa.Array:
-        machine, parts = _machine(model_file), []
-        for start in range(0, len(rows), SLICE_ROWS):
-            part = rows.slice(start, SLICE_ROWS).to_pylist()
-            parts.append(pa.array([None if r is None else machine.decode(r) for r in part], pa.string()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+        return _machine(model_file).decode_rows(rows)
 
     apply.__annotations__ = {"rows": pa.Array, "return": pa.Array}
     return F.arrow_udf(apply, StringType())(ids)
