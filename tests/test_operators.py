@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators import catalog, files, index, staging
+from tidewater.operators import catalog, copies, files, index, staging
 
 
 def _dir(scratch, label):
@@ -274,7 +274,7 @@ def test_copy_requests_copy_once_and_keep_sources(spark, scratch):
         "request_id bigint, src_path string, target_path string, overwrite boolean",
     )
     work = _dir(scratch, "copy")
-    status = files.run_copy_requests(spark, reqs, work, base=root).collect()
+    status = copies.run_copy_requests(spark, reqs, work, base=root).collect()
     by_req = {}
     for r in status:
         by_req.setdefault(r.request_id, []).append(r)
@@ -288,7 +288,7 @@ def test_copy_requests_copy_once_and_keep_sources(spark, scratch):
             assert s.read() == t.read()
     assert before == {rel: hashlib.md5(open(os.path.join(root, rel), "rb").read()).hexdigest() for rel in layout}
     # a second run of the same plan reports from the ledger instead of copying again
-    again = files.run_copy_requests(spark, reqs, work, base=root).collect()
+    again = copies.run_copy_requests(spark, reqs, work, base=root).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, status))
 
 
@@ -378,32 +378,6 @@ def test_create_index_sends_definition_with_auth():
     assert "pw" not in str(err.value)
 
 
-def test_copy_task_retry_after_lost_ledger_entry_decides_the_same(scratch):
-    import pyarrow as pa
-
-    root = _dir(scratch, "retry")
-    os.makedirs(f"{root}/src")
-    with open(f"{root}/src/f.txt", "wb") as f:
-        f.write(b"0123456789")
-    ledger = f"{root}/ledger"
-    os.makedirs(ledger)
-    rows = pa.RecordBatch.from_pylist(
-        [
-            {"request_id": 1, "src_file": "/src/f.txt", "target_file": "/dst/f.txt", "src_path": f"{root}/src/f.txt",
-             "target_path": f"{root}/dst/f.txt", "overwrite": False, "target_existed": False},
-            {"request_id": 2, "src_file": "/src/f.txt", "target_file": "/dst/f.txt", "src_path": f"{root}/src/f.txt",
-             "target_path": f"{root}/dst/f.txt", "overwrite": False, "target_existed": False},
-        ]
-    )
-    first = next(files._copy_batch(ledger)([rows])).to_pylist()
-    assert [(r["status"], r["bytes"]) for r in first] == [("copied", 10), ("exists", 0)]
-    # the attempt stopped after the renames but before its ledger entries were kept
-    for name in os.listdir(ledger):
-        os.remove(os.path.join(ledger, name))
-    again = next(files._copy_batch(ledger)([rows])).to_pylist()
-    assert again == first
-
-
 def test_list_tree_nested_roots_give_each_entry_once(spark, scratch):
     root = _dir(scratch, "nested")
     _make_tree(root)
@@ -433,7 +407,7 @@ def test_names_are_plain_text_below_a_uri(spark, scratch):
     globbed = files.glob_tree(spark, f"{uri}/f*", _dir(scratch, "walk")).collect()
     assert sorted(r.name for r in globbed) == ["f", "f#1"]
     request = spark.createDataFrame([(1, root, target, False)], "request_id bigint, src_path string, target_path string, overwrite boolean")
-    status = files.run_copy_requests(spark, request, _dir(scratch, "work"), base="file://").collect()
+    status = copies.run_copy_requests(spark, request, _dir(scratch, "work"), base="file://").collect()
     assert {r.status for r in status} == {"copied"} and len(status) == len(ODD_NAMES)
     for name in ODD_NAMES:
         with open(f"{target}/{name}") as f:

@@ -8,17 +8,12 @@ work folder before the next starts, so lineage stays one depth long and a
 lost executor repeats only its own listings. No listing passes through the
 driver.
 
-Copies are planned as a table of per-file tasks and executed by tasks that
-own disjoint sets of target files; each file is written under a temporary
-name and renamed into place, and every finished copy is recorded in a ledger
-so a retried task reports the recorded outcome instead of copying again.
-:func:`sync_tree` keeps one tree equal to another in the same way.
+:func:`sync_tree` keeps one tree equal to another. Each file is written under a
+temporary name and renamed into place.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import os
 import re
 import uuid
@@ -53,7 +48,7 @@ _ARROW_ENTRY = pa.schema(
 )
 
 
-def _filesystem(path: str):
+def file_system(path: str):
     """The pyarrow file system of a path, and the path in that file system's terms."""
     from pyarrow import fs as pafs
 
@@ -78,7 +73,7 @@ def _list_children(batches):
     for batch in batches:
         out = {k: [] for k in _ARROW_ENTRY.names}
         for folder in batch.column("path").to_pylist():
-            fs, local = _filesystem(folder)
+            fs, local = file_system(folder)
             info = fs.get_file_info(local)
             if info.type == pafs.FileType.NotFound:
                 raise FileNotFoundError(folder)
@@ -99,13 +94,14 @@ def _list_children(batches):
         yield pa.RecordBatch.from_pydict(out, schema=_ARROW_ENTRY)
 
 
-def _ship_by_value() -> None:
-    # Executors may not have this package installed; send this module's code with the task.
+def ship_by_value(*modules: str) -> None:
+    """Send the code of this module and of ``modules`` with each task: executors may not have the package installed."""
     import sys
 
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    for name in (__name__, *modules):
+        cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
 def _folders_frame(spark: SparkSession, folders) -> DataFrame:
@@ -141,7 +137,7 @@ def walk(
     return and which folders to list next. Each depth is written below
     ``work_dir``; the result reads them all back.
     """
-    _ship_by_value()
+    ship_by_value()
     frontier = _folders_frame(spark, roots)
     # Without a depth limit, a root below another one is reached anyway.
     frontier = _outermost(frontier) if max_depth is None else frontier.distinct()
@@ -277,7 +273,7 @@ def _stat(batches):
     for batch in batches:
         out = {k: [] for k in _ARROW_ENTRY.names}
         for p in batch.column("path").to_pylist():
-            fs, local = _filesystem(p)
+            fs, local = file_system(p)
             info = fs.get_file_info(local)
             if info.type == pafs.FileType.NotFound:
                 continue
@@ -294,77 +290,11 @@ def _stat(batches):
 
 def stat_paths(spark: SparkSession, paths) -> DataFrame:
     """The entries that exist among ``paths`` (a list or a one-column frame), checked on executors."""
-    _ship_by_value()
+    ship_by_value()
     return _folders_frame(spark, paths).mapInArrow(_stat, ENTRY_SCHEMA)
 
 
-# ---------------------------------------------------------------------------
-# Copies
-
-COPY_STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType(), False),
-        T.StructField("src_file", T.StringType(), True),
-        T.StructField("target_file", T.StringType(), True),
-        T.StructField("bytes", T.LongType(), False),
-        T.StructField("status", T.StringType(), False),
-    ]
-)
-
-_ARROW_STATUS = pa.schema(
-    [
-        ("request_id", pa.int64()),
-        ("src_file", pa.string()),
-        ("target_file", pa.string()),
-        ("bytes", pa.int64()),
-        ("status", pa.string()),
-    ]
-)
-
-
-def _copy_batch(ledger: str):
-    def run(batches):
-        from pyarrow import fs as pafs
-
-        written: set[str] = set()
-        for batch in batches:
-            out = {k: [] for k in _ARROW_STATUS.names}
-            for r in batch.to_pylist():
-                key = hashlib.sha1(f"{r['request_id']}\0{r['target_file']}".encode()).hexdigest()
-                lfs, lpath = _filesystem(f"{ledger}/{key}.json")
-                if lfs.get_file_info(lpath).type == pafs.FileType.File:
-                    with lfs.open_input_stream(lpath) as f:
-                        rec = json.loads(f.read().decode())
-                else:
-                    present = r["target_existed"] or r["target_path"] in written
-                    rec = _copy_one(r, present)
-                    tmp = f"{lpath}.{uuid.uuid4().hex}"
-                    with lfs.open_output_stream(tmp) as f:
-                        f.write(json.dumps(rec).encode())
-                    lfs.move(tmp, lpath)
-                if rec["status"] == "copied":
-                    written.add(r["target_path"])
-                for k in _ARROW_STATUS.names:
-                    out[k].append(rec[k])
-            yield pa.RecordBatch.from_pydict(out, schema=_ARROW_STATUS)
-
-    return run
-
-
-def _copy_one(r: dict, present: bool) -> dict:
-    src, dst = r["src_path"], r["target_path"]
-    sfs, s = _filesystem(src)
-    dfs, d = _filesystem(dst)
-    rec = {"request_id": r["request_id"], "src_file": r["src_file"], "target_file": r["target_file"]}
-    if present and not r["overwrite"]:
-        return {**rec, "bytes": 0, "status": "exists"}
-    head = d.rpartition("/")[0]
-    if head:
-        dfs.create_dir(head, recursive=True)
-    return {**rec, "bytes": _copy_bytes(sfs, s, dfs, d), "status": "copied"}
-
-
-def _copy_bytes(sfs, s: str, dfs, d: str, modified_ns: int | None = None) -> int:
+def copy_bytes(sfs, s: str, dfs, d: str, modified_ns: int | None = None) -> int:
     """Copy a file under a temporary name, give it its time, and only then its final name."""
     head, _, name = d.rpartition("/")
     tmp = f"{head}/.{name}.copying-{uuid.uuid4().hex}"
@@ -382,109 +312,6 @@ def _copy_bytes(sfs, s: str, dfs, d: str, modified_ns: int | None = None) -> int
     return written
 
 
-def copy_files(spark: SparkSession, tasks: DataFrame, work_dir: str, tasks_per_run: int | None = None) -> DataFrame:
-    """Execute per-file copy tasks in parallel and return their status rows.
-
-    ``tasks`` holds ``request_id, src_file, target_file, src_path, target_path,
-    overwrite`` (``*_file`` as reported, ``*_path`` as accessed). Whether a
-    target already exists is decided from a listing of the targets taken
-    before any copy (on executors) plus the copies earlier requests made in
-    the same run; tasks for one target go to the same executor task in
-    ``request_id`` order. A retried task therefore decides exactly as the
-    first attempt did, and a finished copy recorded in the ledger is reported
-    from it instead of being copied again. Status rows are staged below
-    ``work_dir``: the returned frame reads them, so later actions never copy
-    again.
-    """
-    _ship_by_value()
-    ledger = f"{work_dir}/ledger"
-    lfs, lpath = _filesystem(ledger)
-    lfs.create_dir(lpath, recursive=True)
-    n = tasks_per_run or spark.sparkContext.defaultParallelism
-    targets = tasks.select(F.col("target_path").alias("path")).distinct()
-    existing = materialize_paths(stat_paths(spark, targets), f"{work_dir}/targets-before")
-    planned = tasks.join(
-        existing.select(F.col("path").alias("target_path"), F.lit(True).alias("target_existed")), "target_path", "left"
-    ).withColumn("target_existed", F.coalesce("target_existed", F.lit(False)))
-    ordered = planned.repartition(n, "target_path").sortWithinPartitions("target_path", "request_id")
-    status = ordered.mapInArrow(_copy_batch(ledger), COPY_STATUS_SCHEMA)
-    status.write.mode("overwrite").parquet(f"{work_dir}/status")
-    return spark.read.schema(COPY_STATUS_SCHEMA).parquet(f"{work_dir}/status")
-
-
-def materialize_paths(entries: DataFrame, path: str) -> DataFrame:
-    """Write a listing once (so later steps see the same snapshot) and read it back."""
-    entries.write.mode("overwrite").parquet(path)
-    return entries.sparkSession.read.schema(ENTRY_SCHEMA).parquet(path)
-
-
-def run_copy_requests(spark: SparkSession, requests: DataFrame, work_dir: str, base: str = "") -> DataFrame:
-    """Carry out copy requests on a real tree, with a status row per request and file.
-
-    ``requests`` holds ``request_id, src_path, target_path, overwrite``; paths
-    are resolved below ``base`` (a mount point, empty for absolute paths)
-    and reported without it. A request whose source does not exist
-    (``missing_source``), whose target is not absolute (``bad_target``) or
-    lies inside its source (``target_inside_source``) gives one row with
-    that status. Otherwise the source file, or every file below the source
-    folder (hidden ones included), is copied keeping relative paths.
-    """
-    base = base.rstrip("/")
-    req = requests.select(
-        "request_id", "target_path", "overwrite", F.regexp_replace("src_path", r"/\z", "").alias("source")
-    )
-    found = stat_paths(spark, req.select(F.concat(F.lit(base), F.col("source")).alias("path")).distinct())
-    kinds = found.select(
-        F.expr(f"substring(path, {len(base) + 1})").alias("source"), F.col("is_dir").alias("src_is_dir")
-    )
-    tgt = F.col("target_path")
-    checked = req.join(kinds, "source", "left").withColumn(
-        "reason",
-        F.when(F.col("src_is_dir").isNull(), "missing_source")
-        .when(~tgt.startswith("/"), "bad_target")
-        .when((tgt == F.col("source")) | tgt.startswith(F.concat(F.col("source"), F.lit("/"))), "target_inside_source"),
-    )
-    checked = materialize(checked, f"{work_dir}/checked")
-    failed = checked.filter(F.col("reason").isNotNull()).select(
-        "request_id",
-        F.lit(None).cast("string").alias("src_file"),
-        F.lit(None).cast("string").alias("target_file"),
-        F.lit(0).cast("bigint").alias("bytes"),
-        F.col("reason").alias("status"),
-    )
-    ok = checked.filter(F.col("reason").isNull())
-    file_tasks = ok.filter(~F.col("src_is_dir")).select(
-        "request_id", F.col("source").alias("src_file"), F.col("target_path").alias("target_file"), "overwrite"
-    )
-    folders = ok.filter(F.col("src_is_dir"))
-    roots = folders.select(F.concat(F.lit(base), F.col("source")).alias("path")).distinct()
-    # Nested source folders are walked from each root, so a file may be found twice.
-    below = (
-        walk(spark, roots, f"{work_dir}/walk")
-        .filter(~F.col("is_dir"))
-        .select(F.expr(f"substring(path, {len(base) + 1})").alias("src_file"))
-        .distinct()
-    )
-    from tidewater.sources.listing import ancestors
-
-    per_folder = below.select("src_file", F.explode(ancestors("src_file")).alias("source")).join(
-        folders.select("request_id", "source", "target_path", "overwrite"), "source"
-    )
-    nested = per_folder.select(
-        "request_id",
-        "src_file",
-        F.concat(F.col("target_path"), F.expr("substring(src_file, length(source) + 1)")).alias("target_file"),
-        "overwrite",
-    )
-    tasks = file_tasks.unionByName(nested).select(
-        "*",
-        F.concat(F.lit(base), F.col("src_file")).alias("src_path"),
-        F.concat(F.lit(base), F.col("target_file")).alias("target_path"),
-    )
-    copied = copy_files(spark, tasks, f"{work_dir}/copies")
-    return copied.unionByName(failed)
-
-
 def preview_sources(spark: SparkSession, requests: DataFrame, work_dir: str, base: str = "") -> DataFrame:
     """What lies directly in the source of every copy request (``request_id``, ``src_path``), before anything is copied.
 
@@ -542,9 +369,9 @@ def sync_tree(spark: SparkSession, source: str, target: str, work_dir: str) -> D
     """
     from pyarrow import fs as pafs
 
-    _ship_by_value()
+    ship_by_value()
     source, target = source.rstrip("/"), target.rstrip("/")
-    tfs, top = _filesystem(target)
+    tfs, top = file_system(target)
     if not isinstance(tfs, pafs.LocalFileSystem):
         raise ValueError(f"modification times cannot be set on the file system of {target}")
     tfs.create_dir(top, recursive=True)
@@ -576,20 +403,20 @@ def sync_tree(spark: SparkSession, source: str, target: str, work_dir: str) -> D
     attic = f"{head}/.{name}.vanished-{uuid.uuid4().hex[:12]}"
 
     def move_aside(row: dict) -> None:
-        fs, old = _filesystem(target + row["path"])
-        _, kept = _filesystem(attic + row["path"])
+        fs, old = file_system(target + row["path"])
+        _, kept = file_system(attic + row["path"])
         if fs.get_file_info(old).type != pafs.FileType.NotFound:  # else an earlier attempt has moved it
             fs.create_dir(kept.rpartition("/")[0], recursive=True)
             fs.move(old, kept)
 
     def make_folder(row: dict) -> None:
-        fs, folder = _filesystem(target + row["path"])
+        fs, folder = file_system(target + row["path"])
         fs.create_dir(folder, recursive=True)
 
     def copy(row: dict) -> None:
-        sfs, s = _filesystem(source + row["path"])
-        dfs, d = _filesystem(target + row["path"])
-        _copy_bytes(sfs, s, dfs, d, sfs.get_file_info(s).mtime_ns)
+        sfs, s = file_system(source + row["path"])
+        dfs, d = file_system(target + row["path"])
+        copy_bytes(sfs, s, dfs, d, sfs.get_file_info(s).mtime_ns)
 
     _for_each(_outermost(gone), move_aside)
     _for_each(plan.filter(F.col("source_is_dir") & ~F.coalesce("target_is_dir", F.lit(False))).select("path"), make_folder)
