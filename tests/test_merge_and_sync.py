@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import catalog, files, index, merge, staging
+from tidewater.operators import catalog, files, index, loads, merge, staging
 
 
 def _dir(scratch, label):
@@ -91,12 +91,12 @@ def test_cluster_gets_the_definition_before_the_documents(spark, scratch):
     cluster = index.SearchCluster(("search.example",), user="user", password="made-up", send=send, write=write)
     rows = spark.createDataFrame([(1, "2026-01-01 00:00:00"), (2, "no date")], "id bigint, at string")
     mapping, rejects = index.IndexMapping("made-up", ("at",), write_mode="error"), _dir(scratch, "rejects")
-    assert index.publish_to_cluster(rows, mapping, cluster, rejects)
+    assert loads.publish_to_cluster(rows, mapping, cluster, rejects)
     url = "https://search.example:9200/made-up"
     assert calls == [("GET", f"{url}/_count"), ("PUT", url), ("append", "made-up", 1)]
     with pytest.raises(FileExistsError):
-        index.publish_to_cluster(rows, mapping, cluster, rejects)
-    assert not index.publish_to_cluster(rows, mapping, cluster, rejects, "ignore") and len(calls) == 5
+        loads.publish_to_cluster(rows, mapping, cluster, rejects)
+    assert not loads.publish_to_cluster(rows, mapping, cluster, rejects, "ignore") and len(calls) == 5
     assert spark.read.parquet(f"{rejects}/made-up").count() == 1 and "made-up" not in repr(cluster)
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -24,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.operators import fsutil
 from tidewater.operators.files import copy_bytes, file_system, ship_by_value, stat_paths, walk
-from tidewater.operators.staging import materialize
+from tidewater.operators.staging import materialize_once
 from tidewater.sources.listing import ancestors
 
 COPY_STATUS_SCHEMA = T.StructType(
@@ -50,13 +48,6 @@ _ARROW_STATUS = pa.schema(
 )
 
 
-def _once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
-    """The table at ``path``, which is made unless an earlier run has finished it."""
-    if fsutil.exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return materialize(make(), path)
-
-
 def _behind(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Ids of ``later`` whose path equals, holds or lies below that of a smaller id in ``earlier`` (both ``path``, ``request_id``)."""
     first = F.min("request_id").alias("first")
@@ -72,17 +63,17 @@ def _waiting(spark: SparkSession, pending: DataFrame, work_dir: str) -> DataFram
     reads = pending.select(F.col("source").alias("path"), "request_id")
     valid = _target_problem().isNull()
     writes = pending.filter(valid).select(F.regexp_replace("target_path", r"/+\z", "").alias("path"), "request_id")
-    waiting = _once(
+    waiting = materialize_once(
         spark, f"{work_dir}/waiting-0", lambda: _behind(reads, writes).unionByName(_behind(writes, reads)).distinct()
     )
     for turn in count(1):  # whatever shares a target with a waiting request must not overtake it
         if waiting.isEmpty():
             return waiting
         held, free = (writes.join(waiting, "request_id", how) for how in ("left_semi", "left_anti"))
-        more = _once(spark, f"{work_dir}/overtaking-{turn}", lambda: _behind(free, held))
+        more = materialize_once(spark, f"{work_dir}/overtaking-{turn}", lambda: _behind(free, held))
         if more.isEmpty():
             return waiting
-        waiting = _once(spark, f"{work_dir}/waiting-{turn}", lambda: waiting.unionByName(more))
+        waiting = materialize_once(spark, f"{work_dir}/waiting-{turn}", lambda: waiting.unionByName(more))
 
 
 def _target_problem():
@@ -107,7 +98,7 @@ def run_copy_requests(spark: SparkSession, requests: DataFrame, work_dir: str, b
     pending, done = requests.select("request_id", "target_path", "overwrite", source), []
     for step in count():
         here = f"{work_dir}/step-{step}"
-        pending = _once(spark, f"{here}/pending", lambda: pending)
+        pending = materialize_once(spark, f"{here}/pending", lambda: pending)
         waiting = _waiting(spark, pending, here)
         done.append(_copy_together(spark, pending.join(waiting, "request_id", "left_anti"), here, base.rstrip("/")))
         if waiting.isEmpty():
@@ -124,7 +115,7 @@ def _copy_together(spark: SparkSession, requests: DataFrame, work_dir: str, base
         problem = F.when(F.col("src_is_dir").isNull(), "missing_source").otherwise(_target_problem())
         return requests.join(kinds, "source", "left").withColumn("reason", problem)
 
-    known = _once(spark, f"{work_dir}/checked", checked)
+    known = materialize_once(spark, f"{work_dir}/checked", checked)
     ok = known.filter(F.col("reason").isNull())
 
     def tasks() -> DataFrame:
@@ -156,7 +147,7 @@ def _copy_together(spark: SparkSession, requests: DataFrame, work_dir: str, base
         F.lit(0).cast("bigint").alias("bytes"),
         F.col("reason").alias("status"),
     )
-    return copy_files(spark, _once(spark, f"{work_dir}/tasks", tasks), work_dir).unionByName(failed)
+    return copy_files(spark, materialize_once(spark, f"{work_dir}/tasks", tasks), work_dir).unionByName(failed)
 
 
 def copy_files(spark: SparkSession, tasks: DataFrame, work_dir: str) -> DataFrame:
@@ -181,8 +172,8 @@ def copy_files(spark: SparkSession, tasks: DataFrame, work_dir: str) -> DataFram
         dealt = plan.repartition(spark.sparkContext.defaultParallelism, "target_path")
         return dealt.sortWithinPartitions("target_path", "request_id").mapInArrow(_copy_all(f"{work_dir}/ledger"), COPY_STATUS_SCHEMA)
 
-    plan = _once(spark, f"{work_dir}/plan", planned)
-    return _once(spark, f"{work_dir}/status", status)
+    plan = materialize_once(spark, f"{work_dir}/plan", planned)
+    return materialize_once(spark, f"{work_dir}/status", status)
 
 
 class Ledger:

@@ -421,38 +421,3 @@ class SearchCluster:
     @property
     def auth(self) -> tuple[str, str] | None:
         return None if self.user is None else (self.user, self.password or "")
-
-
-def publish_to_cluster(
-    df: DataFrame, mapping: IndexMapping, cluster: SearchCluster, quarantine_root: str, mode: str | None = None
-) -> bool:
-    """Publish rows to an index of a search cluster: create it if absent, quarantine rejects, write the rest.
-
-    The save mode holds for documents and quarantine alike. An index that holds
-    documents or has a quarantine counts as published before: ``ignore`` then
-    changes nothing and returns false, ``error`` raises ``FileExistsError``.
-    A name that a search index cannot have, or a mapped column that ``df``
-    lacks, raises ``ValueError`` before anything is created.
-    """
-    mode = mode or mapping.write_mode
-    if mode not in SAVE_MODES:
-        raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
-    if any(c.isupper() or c.isspace() for c in mapping.name):
-        raise ValueError(f"index name {mapping.name!r} holds upper-case letters or white space")
-    check_columns(df, mapping)
-    quarantine_path = f"{quarantine_root.rstrip('/')}/{mapping.name}"
-    held = count_documents(mapping.name, cluster.base_url, cluster.auth, transport=cluster.send)
-    if held or fsutil.exists(df.sparkSession, quarantine_path):
-        if mode == "error":
-            raise FileExistsError(f"index {mapping.name!r} has been published before")
-        if mode == "ignore":
-            return False
-    if held is None:
-        create_index(mapping.name, mapping.body(), cluster.base_url, cluster.auth, transport=cluster.send)
-    accepted, rejects = split_by_mapping(df, mapping)
-    options = connector_options(
-        mapping.name, list(cluster.nodes), cluster.port, cluster.user, cluster.password, cluster.discovery
-    )
-    cluster.write(nan_to_null(accepted), options, "overwrite" if mode == "overwrite" else "append")
-    _quarantine(rejects, quarantine_path, mode)
-    return True

@@ -17,6 +17,7 @@ owner to drop.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,6 +105,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_once(spark, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, which is made unless an earlier run has finished it."""
+    if fsutil.exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    return materialize(make(), path)
+
+
 def data_files(spark, path: str) -> DataFrame:
     """One row per Parquet data file below ``path``: ``file`` and ``row_count``.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +32,12 @@ from tidewater.operators.index import (
     mapping_from_row,
     nan_to_null,
     publish,
-    publish_to_cluster,
     read_documents,
     read_mapping,
     republish,
     split_by_mapping,
 )
+from tidewater.operators.loads import Load, publish_load
 from tidewater.operators.merge import merge_rows, reconcile_rows
 from tidewater.plans.sql_parts import DATE_MS, POINT_LAT_RAW, POINT_LON_RAW, POINT_OK, STRIP, sub
 from tidewater.session import fresh_dir
@@ -343,7 +344,9 @@ def export_index_save_modes(spark: SparkSession, folder: str, target: str | None
         failed = False
         try:
             export_documents(b, path, mode)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
             failed = True
         out.append((mode, spark.read.text(path).count(), failed))
     return spark.createDataFrame(out, "mode string, documents bigint, failed boolean")
@@ -373,19 +376,24 @@ def publish_to_all_indexes(
 ) -> DataFrame:
     """Publish alerts to every index of a mapping table (configuration, one row per index) under its save mode.
 
+    The alerts are read and parsed once for all indexes.
+
     ``outcome`` is ``published``, ``ignored`` or ``exists`` (published before,
     with save mode ``ignore`` or ``error``) or ``refused`` (a mapped column is missing, or no valid name).
     """
 
+    configured = [mapping_from_row(r) for r in mappings.collect()]
+    load = Load(alerts, configured, f"{fresh_dir(alerts.sparkSession, 'load')}/rows")
+
     def outcome(mapping: IndexMapping) -> str:
         try:
-            return "published" if publish_to_cluster(alerts, mapping, cluster, quarantine_root) else "ignored"
+            return "published" if publish_load(load, mapping, cluster, quarantine_root) else "ignored"
         except FileExistsError:
             return "exists"
         except ValueError:
             return "refused"
 
-    found = [(r["index_name"], outcome(mapping_from_row(r))) for r in mappings.collect()]
+    found = [(mapping.name, outcome(mapping)) for mapping in configured]
     return alerts.sparkSession.createDataFrame(found, "index_name string, outcome string")
 
 
