@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import uuid
 
 import pytest
@@ -20,7 +21,7 @@ def _stamps(root):
     return {os.path.join(d, n): os.stat(os.path.join(d, n)).st_mtime_ns for d, _, names in os.walk(root) for n in names}
 
 
-def test_small_merge_leaves_other_buckets_alone(spark, scratch):
+def test_a_merge_leaves_all_older_files_alone(spark, scratch):
     path = _dir(scratch, "merged")
 
     def merged(*rows):
@@ -31,19 +32,40 @@ def test_small_merge_leaves_other_buckets_alone(spark, scratch):
     before = _stamps(path)
     after = merged((7, 2, "b"), (8, 0, "older"), (None, 1, "null key"))
     assert set(after) - set(held) == {(7, 2, "b"), (None, 1, "null key")} and len(after) == 501
-    kept = {p for p, t in _stamps(path).items() if before.get(p) == t}
-    touched = {os.path.dirname(p) for p in set(before) - kept}
-    assert 1 <= len(touched) <= 3 and len(kept) > 0.9 * len(before)
+    assert before.items() <= _stamps(path).items()
     assert merged((7, 2, "b"), (7, 2, "a tie")) == merged((7, 2, "a tie"), (7, 2, "b"))
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "json"])
+def test_merges_and_repairs_in_any_order(spark, scratch, monkeypatch, fmt):
+    monkeypatch.setattr(merge, "MOST_LAYERS", 3)
+    path, schema, pick, held = _dir(scratch, "layers"), "k bigint, v int", random.Random(3), {}
+    table = merge.KeyedTable(spark, path, spark.createDataFrame([], schema).schema, "k", [F.col("v").desc()], fmt)
+    assert table.read().isEmpty()
+    for turn in range(14):
+        rows = [(pick.choice([None, *range(12)]), pick.randrange(100)) for _ in range(40 if turn == 0 else 4)]
+        if turn % 4 == 2:
+            wanted = {k: v for k, v in held.items() if k != pick.randrange(12)} | dict(rows)
+            found = merge.reconcile_rows(spark.createDataFrame(list(wanted.items()), schema), path, "k", "v", _dir(scratch, "work"), fmt)
+            states = {k: "missing" if k not in held else "surplus" if k not in wanted else "stale" for k in held | wanted if held.get(k) != wanted.get(k)}
+            assert {r["k"]: r["state"] for r in found.collect()} == states
+            held = wanted
+        else:
+            table.merge(spark.createDataFrame(rows, schema))
+            for k, v in rows:
+                held[k] = max(v, held.get(k, v))
+        assert {r["k"]: r["v"] for r in table.read().collect()} == held and table.read().count() == len(held)
+    assert len(os.listdir(path)) <= 5
+
+
 def test_reconcile_repairs_and_then_finds_nothing(spark, scratch):
     path, schema = _dir(scratch, "held"), "k bigint, v int"
-    merge.merge_rows(spark.createDataFrame([(1, 1), (2, 1), (3, 1)], schema), path, "k", [F.col("v").desc()])
+    merge.merge_rows(spark.createDataFrame([(1, 1), (2, 1), (3, 3)], schema), path, "k", [F.col("v").desc()])
     wanted = spark.createDataFrame([(2, 1), (3, 2), (4, 1)], schema)
     found = merge.reconcile_rows(wanted, path, "k", "v", _dir(scratch, "work")).select("k", "state", "held", "kept")
-    assert sorted(map(tuple, found.collect())) == [(1, "surplus", 1, None), (3, "stale", 1, 2), (4, "missing", None, 1)]
-    assert sorted(map(tuple, merge.read_merged(spark, path, wanted.schema).collect())) == [(2, 1), (3, 2), (4, 1)]
+    assert sorted(map(tuple, found.collect())) == [(1, "surplus", 1, None), (3, "stale", 3, 2), (4, "missing", None, 1)]
+    table = merge.KeyedTable(spark, path, wanted.schema, "k", [F.col("v").desc()])
+    assert sorted(map(tuple, table.read().collect())) == [(2, 1), (3, 2), (4, 1)]
     assert merge.reconcile_rows(wanted, path, "k", "v", _dir(scratch, "work")).isEmpty()
 
 

@@ -344,12 +344,15 @@ def test_retention_purge_swaps_location(spark, scratch):
     spark.createDataFrame(rows, "k int, ts timestamp").write.option("path", _dir(scratch, name)).saveAsTable(name)
     before = table_location(spark, name)
     cutoff = _dt.datetime(2026, 3, 15)
-    out = purge_before(spark, name, "ts", cutoff)
+    assert purge_before(spark, name, "ts", cutoff) == [before]  # made by the test, so left for it to drop
+    out = spark.table(name)
     want = sorted(k for k, t in rows if t >= cutoff)
     assert sorted(r.k for r in out.collect()) == want
     assert table_location(spark, name) != before
     assert sorted(r.k for r in spark.read.parquet(before).collect()) == list(range(200))
-    assert sorted(r.k for r in purge_before(spark, name, "ts", cutoff).collect()) == want
+    first = table_location(spark, name)
+    assert purge_before(spark, name, "ts", cutoff) == [] and not os.path.exists(first.removeprefix("file:"))
+    assert sorted(r.k for r in spark.table(name).collect()) == want
 
 
 def test_create_index_sends_definition_with_auth():
@@ -504,12 +507,52 @@ def test_export_after_a_lost_mark(spark, sf0001, scratch):
     assert spark.read.json(f"{target}/indexes/alerts-v1").count() == accepted.count() > 0
 
 
-def test_purge_refuses_partitioned_tables(spark, scratch):
+@pytest.mark.parametrize("parts", [["part"], ["part", "site"]])
+def test_purge_changes_only_partitions_with_old_rows(spark, scratch, parts):
     from tidewater.plans.retention import purge_before
 
-    name = f"parts_{uuid.uuid4().hex[:8]}"
-    rows = spark.createDataFrame([(1, dt.datetime(2026, 1, 1), 1)], "k bigint, ts timestamp, part int")
-    catalog.append_table(rows, name, _dir(scratch, name), ["part"])
-    with pytest.raises(ValueError, match="partitioned"):
-        purge_before(spark, name, "ts", dt.datetime(2026, 2, 1))
-    assert spark.table(name).count() == 1
+    name, cutoff = f"parts_{uuid.uuid4().hex[:8]}", dt.datetime(2026, 2, 1)
+    rows = [(i, dt.datetime(2026, 1, 1) + dt.timedelta(days=i), [1, 2, None][i // 28], ["a/b", "it's", None][i % 3]) for i in range(84)]
+    rows += [(99, None, 2, "no time"), (100, dt.datetime(2026, 5, 1), 9, "new"), (100, dt.datetime(2026, 5, 1), 9, "new")]
+    table = spark.createDataFrame(rows, "k bigint, ts timestamp, part int, site string")
+    catalog.append_table(table, name, _dir(scratch, name), parts)
+    files = set(spark.table(name).inputFiles())
+    untouched = set(spark.table(name).filter("part is null or part = 9").inputFiles())
+    wanted = sorted((r for r in rows if r[1] and r[1] >= cutoff), key=str)
+    old = purge_before(spark, name, "ts", cutoff)
+    assert sorted(map(tuple, spark.table(name).select("k", "ts", "part", "site").collect()), key=str) == wanted
+    assert untouched and untouched <= set(spark.table(name).inputFiles()) and spark.table(name).filter("part = 1").isEmpty()
+    assert old and all(os.path.exists(p.removeprefix("file:")) for p in old) and files.isdisjoint(set(spark.table(name).inputFiles()) - untouched)
+    assert purge_before(spark, name, "ts", cutoff) == []
+    assert purge_before(spark, name, "ts", dt.datetime(2027, 1, 1)) != [] and spark.table(name).isEmpty()
+
+
+def test_compaction_reads_whole_files_and_shuffles_nothing(spark, scratch):
+    path = _dir(scratch, "small")
+    rows = spark.range(20_000).selectExpr("id", "repeat('x', cast(id % 50 as int)) as text")
+    staging.stage(rows, path, max_rows_per_file=100)
+    packed = staging._packed_scan(spark, path, 3000)
+    assert "Exchange" not in packed._jdf.queryExecution().executedPlan().toString()
+    out = staging.compact(spark, path, 3000)
+    sizes = [r.row_count for r in staging.data_files(spark, path).collect()]
+    assert max(sizes) <= 3000 and sum(sizes) == 20_000 and len(sizes) <= 14
+    assert out.distinct().count() == 20_000 and spark.conf.get("spark.sql.files.openCostInBytes") != "0"
+
+
+def test_space_counts_the_copies_of_each_file(spark, monkeypatch):
+    class Storage:
+        """A made-up file system whose files have copy counts of their own."""
+
+        held = {"/r1": [(100, 3), (50, 1)], "/r2": []}
+
+        def exists(self, path):
+            return path in self.held
+
+        def getContentSummary(self, path):
+            files = self.held[path]
+            return type("Summary", (), {"getLength": lambda _: sum(n for n, _ in files), "getSpaceConsumed": lambda _: sum(n * c for n, c in files)})()
+
+    monkeypatch.setattr(files.fsutil, "_fs", lambda spark, path: (Storage(), path))
+    found = files.stored_space(spark, ["/r1", "/r2", "/r3"])
+    assert list(map(tuple, found.collect())) == [("/r1", True, 350), ("/r2", True, 0), ("/r3", False, None)]
+    assert files.stored_space(spark, ["/r1"], "k").first()["space_k"] == 350 / 1024

@@ -17,12 +17,14 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators import fsutil
 from tidewater.operators.staging import materialize
 
 ENTRY_SCHEMA = T.StructType(
@@ -249,8 +251,6 @@ def glob_tree(spark: SparkSession, pattern: str, work_dir: str) -> DataFrame:
         lead += 1
     base = "/".join(segments[:lead]) or "/"
     rest = segments[lead:]
-    from tidewater.operators import fsutil
-
     if not fsutil.exists(spark, base):
         return spark.createDataFrame([], ENTRY_SCHEMA)
     if not rest:
@@ -430,6 +430,7 @@ def sync_tree(spark: SparkSession, source: str, target: str, work_dir: str) -> D
 
 # Size units: each step is a factor of 1024.
 SIZE_UNITS = ("B", "K", "M", "G", "T")
+ROOTS_AT_ONCE = 8  # calls to the file system that wait side by side
 
 
 def _per_root(entries: DataFrame, roots: DataFrame, measure: str, combine) -> DataFrame:
@@ -467,6 +468,31 @@ def newest_per_root(entries: DataFrame, roots: DataFrame, existing: DataFrame |
     return _with_existence(roots, newest, existing).select("root_path", "path_exists", F.col("found").alias("newest"))
 
 
+def stored_space(spark: SparkSession, roots: list[str], unit: str = "B") -> DataFrame:
+    """Per root: whether it exists and the space below it with every file's own number of copies, in ``unit``.
+
+    The file system sums up each root in one call, so nothing is listed. A missing root gives NULL. Where only a
+    listing is at hand, :func:`space_per_root` measures that.
+    """
+    k = _unit_power(unit)
+
+    def measured(root: str) -> tuple:
+        if not fsutil.exists(spark, root):
+            return root, False, None
+        size = fsutil.space(spark, root)[1]
+        return root, True, size / 1024**k if k else size
+
+    with ThreadPoolExecutor(ROOTS_AT_ONCE) as pool:
+        found = list(pool.map(measured, roots))
+    return spark.createDataFrame(found, f"root_path string, path_exists boolean, space_{unit.lower()} {'double' if k else 'bigint'}")
+
+
+def _unit_power(unit: str) -> int:
+    if unit.upper() not in SIZE_UNITS:
+        raise ValueError(f"unknown size unit {unit!r}; expected one of {SIZE_UNITS}")
+    return SIZE_UNITS.index(unit.upper())
+
+
 def space_per_root(
     entries: DataFrame,
     roots: DataFrame,
@@ -482,15 +508,12 @@ def space_per_root(
     missing root gives NULL; an empty one gives 0 if ``existing`` (see
     :func:`newest_per_root`) names it.
     """
-    unit = unit.upper()
-    if unit not in SIZE_UNITS:
-        raise ValueError(f"unknown size unit {unit!r}; expected one of {SIZE_UNITS}")
+    k = _unit_power(unit)
     named = isinstance(replication, str)
     total = _with_existence(
         roots, _per_root(entries, roots, "size_bytes", F.sum), existing, *([replication] if named else [])
     )
     factor = F.col(replication) if named else F.lit(int(replication))
     stored = F.when(F.col("path_exists"), F.coalesce(F.col("found"), F.lit(0)) * factor)
-    k = SIZE_UNITS.index(unit)
     size = stored.cast("bigint") if k == 0 else stored / float(1024**k)
     return total.select("root_path", "path_exists", size.alias(f"space_{unit.lower()}"))

@@ -56,6 +56,13 @@ def delete_own(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def space(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes of all files below ``path``, and the bytes of all their stored copies, as the file system sums them up."""
+    fs, p = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getSpaceConsumed()
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

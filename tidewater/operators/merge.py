@@ -1,107 +1,130 @@
-"""Tables kept by key, of which a merge rewrites only the buckets that it touches.
-
-Rows lie in one folder per bucket, a hash of their key. A merge reads and
-writes the buckets that hold a key of the load; the files of all others stay
-as they are. New buckets are written beside the table first and then swapped
-in one by one, so a failed write changes nothing, and a merge that stopped
-half-way is completed by merging the same load again.
+"""Tables kept by key, to which a merge adds only what it brings.
+
+A table is a folder of layers. A merge writes its rows as a new layer and leaves
+all older files as they are; reading picks the first row of every key. A repair
+writes a layer whose rows hold against all older ones, or say that their key is
+gone. Once there are many layers, the newest ones, up to those that outweigh
+them, are joined into one, so a row is rewritten only a few times however many
+loads arrive. A layer appears by one rename, so a failed merge changes nothing, and
+merging the same rows again changes no result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators import fsutil
 from tidewater.operators.current import latest_per_key
-from tidewater.operators.staging import cluster_by_value, materialize, sibling, swap_folder
-
-BUCKETS = 64  # of every table; a table written with another number would not find its keys again
-BUCKET = "_bucket"
-
-
-def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
-
-
-def _touched(rows: DataFrame, key: str) -> list[int]:
-    return sorted(r[0] for r in rows.select(_bucket(key)).distinct().collect())  # at most BUCKETS numbers
+from tidewater.operators.staging import materialize, sibling
 
+MOST_LAYERS = 32
+LAYER = "_layer"  # n000001, n000002, ...; "r" at the end: holds repairs; "f": joined from several
+SINCE, GONE = "_since", "_gone"  # of repairs: the layer from which on rows of their key count, and whether there is none
 
-def _with_buckets(spark: SparkSession, path: str, schema: T.StructType, fmt: str, options: dict) -> DataFrame:
-    fields = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields]).add(BUCKET, T.IntegerType())
-    return spark.read.format(fmt).schema(fields).options(**options).load(path)
 
+def _layers(spark: SparkSession, path: str) -> list[str]:
+    return sorted(name.removeprefix(f"{LAYER}=") for name in fsutil.list_names(spark, path) if name.startswith(f"{LAYER}="))
 
-def read_merged(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", **options) -> DataFrame:
-    """The rows of a table that :func:`merge_rows` keeps."""
-    return _with_buckets(spark, path, schema, fmt, options).drop(BUCKET)
 
+def _next(layers: list[str]) -> str:
+    return f"n{int(layers[-1][1:7]) + 1 if layers else 1:06d}"
 
-def _replace_buckets(rows: DataFrame, path: str, key: str, buckets: list[int], fmt: str, options: dict) -> None:
-    """Put ``rows`` in place of what their buckets held, and empty those of ``buckets`` that have no rows."""
-    spark = rows.sparkSession
-    fresh = fsutil.own(sibling(path, "merge"))
-    placed = cluster_by_value(rows.withColumn(BUCKET, _bucket(key)), BUCKET)
-    placed.write.format(fmt).options(**options).partitionBy(BUCKET).save(fresh)
-    fsutil.mkdirs(spark, path)
-    written = [name for name in fsutil.list_names(spark, fresh) if name.startswith(f"{BUCKET}=")]
-    for name in written:
-        swap_folder(spark, fsutil.own(f"{fresh}/{name}"), f"{path}/{name}")
-    held = set(fsutil.list_names(spark, path))
-    for name in {f"{BUCKET}={b}" for b in buckets}.difference(written).intersection(held):
-        emptied = sibling(f"{path}/{name}", "old")
-        fsutil.rename(spark, f"{path}/{name}", emptied)
-        fsutil.delete_own(spark, emptied)
-    fsutil.delete_own(spark, fresh)
 
+class KeyedTable:
+    """The table at ``path`` with one row per ``key``: of all its rows merged so far, the first in ``order``.
 
-def merge_rows(
-    rows: DataFrame, path: str, key: str, order: list[Column], fmt: str = "parquet", **options
-) -> DataFrame:
-    """Merge ``rows`` into the table at ``path``: of all rows with a key, the first in ``order`` stays.
-
-    Returns the table. Rows that tie are told apart by a hash of all columns,
-    so merging the same rows again changes nothing. A null key is a key.
+    Rows that tie are told apart by a hash of all columns. A null key is a key.
     """
-    spark, path = rows.sparkSession, path.rstrip("/")
-    incoming = rows
-    if fsutil.exists(spark, path):
-        held = _with_buckets(spark, path, rows.schema, fmt, options).filter(F.col(BUCKET).isin(_touched(rows, key)))
-        incoming = rows.unionByName(held.drop(BUCKET))
-    merged = latest_per_key(incoming, key, [*order, F.xxhash64(*rows.columns)])
-    _replace_buckets(merged, path, key, [], fmt, options)
-    return read_merged(spark, path, rows.schema, fmt, **options)
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, order: list[Column], fmt: str = "parquet", **options):
+        self.spark, self.path, self.key, self.format, self.options = spark, path.rstrip("/"), key, fmt, options
+        self.schema = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+        self.order = [*order, F.xxhash64(*self.schema.names)]
+
+    def _picked(self, start: str = "", repaired: bool = True) -> DataFrame:
+        """One row per key of the layers from ``start`` on, with the marks of repairs if there are any."""
+        marks = T.StructType(list(self.schema.fields)).add(SINCE, "string").add(GONE, "boolean").add(LAYER, "string")
+        rows = self.spark.read.format(self.format).schema(marks).options(**self.options).load(self.path).filter(F.col(LAYER) >= start)
+        if not repaired:
+            return latest_per_key(rows.drop(SINCE, GONE, LAYER), self.key, self.order)
+        since = F.max(SINCE).over(Window.partitionBy(self.key))
+        rows = rows.withColumn(SINCE, since).filter(F.col(SINCE).isNull() | (F.col(LAYER) >= F.col(SINCE)))
+        return latest_per_key(rows, self.key, [F.coalesce(GONE, F.lit(False)), *self.order]).drop(LAYER)
+
+    def read(self) -> DataFrame:
+        layers = _layers(self.spark, self.path)
+        if not layers:
+            return self.spark.createDataFrame([], self.schema)
+        if not any("r" in name for name in layers):
+            return self._picked(repaired=False)
+        return self._picked().filter(~F.coalesce(GONE, F.lit(False))).drop(SINCE, GONE)
+
+    def _add(self, rows: DataFrame, layer: str) -> None:
+        fresh = fsutil.own(sibling(self.path, "layer"))
+        rows.write.format(self.format).options(**self.options).save(fresh)
+        fsutil.mkdirs(self.spark, self.path)
+        fsutil.rename(self.spark, fresh, f"{self.path}/{LAYER}={layer}")
+
+    def merge(self, rows: DataFrame) -> None:
+        layers = _layers(self.spark, self.path)
+        self._add(rows.select(*self.schema.names), _next(layers))
+        if len(layers) >= MOST_LAYERS:
+            self._join_newest()
+
+    def repair(self, rows: DataFrame, gone: DataFrame) -> None:
+        """Put ``rows`` in place of what the table holds for their keys, and drop the keys in ``gone``."""
+        layer = _next(_layers(self.spark, self.path))
+        marked = rows.select(*self.schema.names).withColumn(GONE, F.lit(False))
+        marked = marked.unionByName(gone.select(self.key).withColumn(GONE, F.lit(True)), allowMissingColumns=True)
+        self._add(marked.withColumn(SINCE, F.lit(layer)), f"{layer}r")
+
+    def _join_newest(self) -> None:
+        layers = _layers(self.spark, self.path)
+        sizes = [fsutil.space(self.spark, f"{self.path}/{LAYER}={name}")[0] for name in layers]
+        start = len(layers) - 2
+        while start and sizes[start - 1] < 2 * sum(sizes[start:]):
+            start -= 1
+        joined, repaired = layers[start:], any("r" in name for name in layers[start:])
+        rows = self._picked(joined[0], repaired)
+        if repaired and not start:  # nothing older is left that a repair could hold against
+            rows, repaired = rows.filter(~F.coalesce(GONE, F.lit(False))).drop(SINCE, GONE), False
+        self._add(rows, f"{joined[-1][:7]}f{'r' * repaired}")
+        for name in joined:  # what they hold counts no more, so readers see the same rows at any moment
+            aside = sibling(f"{self.path}/{LAYER}={name}", "old")
+            fsutil.rename(self.spark, f"{self.path}/{LAYER}={name}", aside)
+            fsutil.delete_own(self.spark, aside)
+
+
+def merge_rows(rows: DataFrame, path: str, key: str, order: list[Column], fmt: str = "parquet", **options) -> DataFrame:
+    """Merge ``rows`` into the :class:`KeyedTable` at ``path`` and return its rows."""
+    table = KeyedTable(rows.sparkSession, path, rows.schema, key, order, fmt, **options)
+    table.merge(rows)
+    return table.read()
 
 
 def reconcile_rows(
     wanted: DataFrame, path: str, key: str, version: str, work_dir: str, fmt: str = "parquet", **options
 ) -> DataFrame:
-    """Make the table at ``path`` hold exactly ``wanted`` (one row per key); return the keys that differed.
+    """Make the :class:`KeyedTable` at ``path``, ordered by ``version``, hold exactly ``wanted`` (one row per key).
 
-    One row per such key: ``state`` is ``missing`` (not in the table), ``stale``
-    (held with another ``version``, or more than once) or ``surplus`` (not
-    wanted); ``held`` and ``kept`` are the versions in the table and in
-    ``wanted``. Only the buckets of these keys are rewritten.
+    Returns one row per key that differed: ``state`` is ``missing`` (not in the table), ``stale``
+    (held with another ``version``) or ``surplus`` (not wanted); ``held`` and ``kept`` are the versions in the
+    table and in ``wanted``. Only rows of these keys are written.
     """
-    spark, path = wanted.sparkSession, path.rstrip("/")
-    present = _with_buckets(spark, path, wanted.schema, fmt, options)
+    table = KeyedTable(wanted.sparkSession, path, wanted.schema, key, [F.col(version).desc()], fmt, **options)
     none = F.lit(None).cast(wanted.schema[version].dataType)
-    sides = wanted.select(key, F.col(version).alias("kept"), none.alias("held"), F.lit(0).alias("copies")).unionByName(
-        present.select(key, none.alias("kept"), F.col(version).alias("held"), F.lit(1).alias("copies"))
-    )
-    both = sides.groupBy(key).agg(
-        F.max("held").alias("held"), F.max("kept").alias("kept"), F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("n")
-    )
-    state = (
-        F.when(F.col("copies") == 0, "missing")
-        .when(F.col("copies") == F.col("n"), "surplus")
-        .when((F.col("copies") > 1) | ~F.col("held").eqNullSafe(F.col("kept")), "stale")
+    sides = wanted.select(key, F.col(version).alias("kept"), none.alias("held"), F.lit(1).alias("side")).unionByName(
+        table.read().select(key, none.alias("kept"), F.col(version).alias("held"), F.lit(2).alias("side"))
     )
+    both = sides.groupBy(key).agg(F.max("held").alias("held"), F.max("kept").alias("kept"), F.sum("side").alias("side"))
+    state = F.when(F.col("side") == 1, "missing").when(F.col("side") == 2, "surplus")
+    state = state.when(~F.col("held").eqNullSafe(F.col("kept")), "stale")
     differing = both.select(key, state.alias("state"), "held", "kept").filter(F.col("state").isNotNull())
     differing = materialize(differing, f"{work_dir}/differing")
-    buckets = _touched(differing, key)
-    if buckets:
-        _replace_buckets(wanted.filter(_bucket(key).isin(buckets)), path, key, buckets, fmt, options)
+    if not differing.isEmpty():
+        changed = differing.filter("state != 'surplus'").select(F.col(key).alias("_changed"))
+        rows = wanted.join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_semi")
+        table.repair(rows, differing.filter("state = 'surplus'"))
     return differing

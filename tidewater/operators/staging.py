@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from tidewater.operators import fsutil
 
 
+FILLED = 0.95  # how full compacted files are on average; the rest is room for files with shorter rows
+
+
 def sibling(path: str, tag: str) -> str:
     """A new hidden name beside ``path``."""
     path = path.rstrip("/")
@@ -94,22 +97,22 @@ def stage(
     return spark.read.schema(schema).parquet(path)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, **options) -> DataFrame:
     """Write ``df`` once to ``path`` (a folder in shared storage) and return a scan of it.
 
     This cuts lineage like ``checkpoint()`` but computes the plan only once
     (an eager checkpoint of an unpersisted plan computes it twice), and the
-    files survive lost executors.
+    files survive lost executors. ``options`` go to the writer.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_once(spark, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+def materialize_once(spark, path: str, make: Callable[[], DataFrame], **options) -> DataFrame:
     """The table at ``path``, which is made unless an earlier run has finished it."""
     if fsutil.exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
-    return materialize(make(), path)
+    return materialize(make(), path, **options)
 
 
 def data_files(spark, path: str) -> DataFrame:
@@ -154,20 +157,23 @@ def write_partitioned(
 
 
 def compact(spark, path: str, rows_per_file: int) -> DataFrame:
-    """Rewrite a Parquet folder into files of at most ``rows_per_file`` rows, keeping every row.
+    """Join the small files of a Parquet folder into files of at most ``rows_per_file`` rows, keeping every row.
 
-    The number of output tasks is ``ceil(rows / rows_per_file)`` from a
-    metadata-cheap count, so each task writes about one full file. The new
-    files replace the old ones by a folder swap: readers see the old set or
-    the new set, never a mix.
+    No row is shuffled: each task reads as many whole files as hold about ``rows_per_file`` rows, by the rows
+    that the files' footers count and the bytes these take on average, and writes them as one file. The new
+    files replace the old ones by a folder swap: readers see the old set or the new set, never a mix.
     """
-    current = spark.read.parquet(path)
-    schema = current.schema
-    rows = current.count()
-    tasks = max(1, -(-rows // max(1, rows_per_file)))
-    replace_folder(
-        lambda p: current.repartition(tasks).write.option("maxRecordsPerFile", int(rows_per_file)).parquet(p),
-        path,
-        spark,
-    )
-    return spark.read.schema(schema).parquet(path)
+    packed = _packed_scan(spark, path, rows_per_file)
+    replace_folder(lambda p: packed.write.option("maxRecordsPerFile", int(rows_per_file)).parquet(p), path, spark)
+    return spark.read.schema(packed.schema).parquet(path)
+
+
+def _packed_scan(spark, path: str, rows_per_file: int) -> DataFrame:
+    """The rows of a Parquet folder, with as many whole files in a task as hold about ``rows_per_file`` rows."""
+    rows = spark.read.parquet(path).count()
+    packing = spark.newSession()  # has settings of its own
+    size = fsutil.space(spark, path)[0]
+    packing.conf.set("spark.sql.files.maxPartitionBytes", max(1, int(FILLED * size * rows_per_file / max(1, rows))))
+    packing.conf.set("spark.sql.files.openCostInBytes", 0)
+    packing.conf.set("spark.sql.files.minPartitionNum", 1)
+    return packing.read.parquet(path)

@@ -9,6 +9,7 @@ the cluster's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
@@ -43,6 +44,8 @@ from tidewater.plans.sql_parts import DATE_MS, POINT_LAT_RAW, POINT_LON_RAW, POI
 from tidewater.session import fresh_dir
 from tidewater.sources.tables import read_table
 
+INDEXES_AT_ONCE = 4  # Spark shares its executors among the jobs that write them
+
 # The main alert index: two date columns and one geo column.
 ALERTS_V1 = IndexMapping("alerts-v1", ("event_time", "first_seen"), ("location",))
 
@@ -393,7 +396,9 @@ def publish_to_all_indexes(
         except ValueError:
             return "refused"
 
-    found = [(mapping.name, outcome(mapping)) for mapping in configured]
+    load.rows  # stored before the indexes ask for it side by side
+    with ThreadPoolExecutor(INDEXES_AT_ONCE) as pool:
+        found = list(zip([mapping.name for mapping in configured], pool.map(outcome, configured)))
     return alerts.sparkSession.createDataFrame(found, "index_name string, outcome string")
 
 
