@@ -72,7 +72,7 @@ def _spread(ids: np.ndarray, over: int | np.ndarray) -> np.ndarray:
     return (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % over
 
 
-def top_k(data: DataFrame, queries: DataFrame, work_dir: str, k: int = 5, pivots: int = 128) -> DataFrame:
+def top_k(data: DataFrame, queries: DataFrame, work_dir: str, k: int = 5, pivots: int | None = None) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     ``data`` and ``queries`` come from :func:`scaled_vectors`. A query is not
@@ -80,7 +80,7 @@ def top_k(data: DataFrame, queries: DataFrame, work_dir: str, k: int = 5, pivots
     query with fewer than ``k`` candidates gets them all. Raises ``OverflowError``
     if scores may leave 64 bits. Missing trailing
     components count as zero. Of rows that share an id, the smallest vector counts.
-    At most ``pivots`` data vectors, a table of ``k + 1`` distances for each, and
+    At most ``pivots`` data vectors (by default half the root of their number, from 128 to 4,096), a table of ``k + 1`` distances for each, and
     bounds per pivot and query group come to the driver.
     """
     spark = data.sparkSession
@@ -99,6 +99,7 @@ def top_k(data: DataFrame, queries: DataFrame, work_dir: str, k: int = 5, pivots
         square = batch.column(2).to_numpy()
         return np.column_stack([matrix(batch.column(1), width), np.sqrt(np.maximum(reach - square, 0)) if is_data else 0 * square])
 
+    pivots = pivots or min(4096, max(128, int(rows**0.5) // 2))
     chosen = data.orderBy(F.xxhash64("id"), "id").limit(pivots).toArrow().combine_chunks().to_batches()
     centres = spark.sparkContext.broadcast(np.unique(lifted(chosen[0], True), axis=0))
     count = len(centres.value)
@@ -167,9 +168,21 @@ def top_k(data: DataFrame, queries: DataFrame, work_dir: str, k: int = 5, pivots
         low[r[0], r[1]], high[r[0], r[1]] = r[2], r[3]
     limits = spark.sparkContext.broadcast((low, high))
 
-    # Tiles: a query group meets each block of the data that it can need.
+    def needed(batch: pa.RecordBatch, group: int) -> np.ndarray:
+        """Where the data vectors stand that a query group can need."""
+        cell, far = batch.column(3).to_numpy(), batch.column(4).to_numpy()
+        return np.flatnonzero((far >= limits.value[0][group, cell]) & (far <= limits.value[1][group, cell]))
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((np.array([len(needed(batch, g)) for g in range(groups)]) for batch in batches), np.zeros(groups, int))
+        yield pa.RecordBatch.from_arrays([pa.array(range(groups), pa.int32()), pa.array(total, pa.int64())], names=["grp", "n"])
+
+    # Tiles: a query group meets the data that it can need, in as many blocks as that takes.
+    sent = np.zeros(groups)
+    for r in placed.mapInArrow(tally, "grp int, n bigint").groupBy("grp").agg(F.sum("n")).collect():
+        sent[r[0]] = r[1]
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    blocks = max(-(-rows // TILE), -(-parallel // groups))
+    blocks = np.maximum(np.ceil(np.maximum(sent / TILE, parallel * sent / max(1, sent.sum()))), 1).astype(int)
     tiles = "grp int, block int, id bigint, v array<bigint>"
     tile_fields = arrow_schema(tiles)
 
@@ -179,16 +192,16 @@ def top_k(data: DataFrame, queries: DataFrame, work_dir: str, k: int = 5, pivots
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell, far, ids = batch.column(3).to_numpy(), batch.column(4).to_numpy(), batch.column(0).to_numpy()
             for g in range(groups):
-                at = np.flatnonzero((far >= limits.value[0][g, cell]) & (far <= limits.value[1][g, cell]))
-                yield dealt(batch, at, np.full(len(at), g), _spread(ids[at], blocks))
+                at = needed(batch, g)
+                yield dealt(batch, at, np.full(len(at), g), _spread(batch.column(0).to_numpy()[at], blocks[g]))
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             group = group_of(batch)
-            for b in range(blocks):
-                yield dealt(batch, np.arange(len(group)), group, np.full(len(group), b))
+            for b in range(blocks.max()):
+                at = np.flatnonzero(blocks[group] > b)
+                yield dealt(batch, at, group[at], np.full(len(at), b))
 
     found_fields = arrow_schema(result)
 
