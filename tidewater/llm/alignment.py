@@ -28,10 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.rows import arrow_schema, slices
+from tidewater.llm.rows import arrow_schema, slices, text_slices
 from tidewater.operators.staging import materialize
 
-RANGE_CHARS = 1 << 18  # longer texts are dealt over tasks in ranges of about this many characters
+RANGE_CHARS = 1 << 16  # longer texts are dealt over tasks in ranges of about this many characters
 FAN_IN = 8  # neighbouring fragments that one task joins
 COMMON_PAIRS = 1 << 18  # the most frequent id pairs, sent to every task; the others are joined by a shuffle
 
@@ -116,6 +116,12 @@ def _tokens(ids: list[list[int]], sizes: np.ndarray, starts: np.ndarray) -> Toke
     return flat, ends + np.repeat(base, counts)
 
 
+@lru_cache(maxsize=32)
+def _digits(count: int) -> np.ndarray:
+    """The numbers below ``count`` in decimal ASCII, a row each, with zero bytes in front."""
+    return np.array([str(i).rjust(len(str(count)), "\0") for i in range(count)], "S").view(np.uint8).reshape(count, -1)
+
+
 def _spell(a: Tokens, b: Tokens, cuts: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The groups that end at ``cuts`` as text, ``a1,a2|b1;...;``, and where each one's text ends."""
     group_a, group_b = np.searchsorted(cuts, a[1]), np.searchsorted(cuts, b[1])
@@ -124,12 +130,7 @@ def _spell(a: Tokens, b: Tokens, cuts: np.ndarray) -> tuple[bytes, np.ndarray]:
     ids[place] = np.concatenate([a[0], b[0]])
     last_a, last_b = np.searchsorted(group_a, np.arange(len(cuts)), "right") - 1, np.searchsorted(group_b, np.arange(len(cuts)), "right") - 1
     mark[place[last_a]], mark[place[len(group_a) + last_b]] = ord("|"), ord(";")
-    width = len(str(ids.max(initial=0)))
-    shown = np.zeros((len(ids), width + 1), np.uint8)
-    for k in range(width):  # zero bytes stand for leading zeros, and go
-        rest = ids // 10 ** (width - 1 - k)
-        shown[:, k] = np.where((rest > 0) | (k == width - 1), rest % 10 + ord("0"), 0)
-    shown[:, width] = mark
+    shown = np.column_stack([_digits(1 << int(ids.max(initial=0)).bit_length())[ids], mark])
     kept = shown != 0
     return shown[kept].tobytes(), np.cumsum(kept.sum(1))[place[len(group_a) + last_b]] if len(cuts) else np.empty(0, np.int64)
 
@@ -270,7 +271,7 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str, work_dir: str,
     short_fields = arrow_schema(f"doc_id bigint, {ALIGNED}")
 
     def align_short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 64):
+        for batch in text_slices(batches, 1):
             found = list(zip(*_align_texts(batch.column(1).to_pylist(), *tokenizers())))
             columns = [pa.array(c, f.type) for c, f in zip(found[:4], list(short_fields)[1:])]
             ends = np.cumsum([0, *map(len, found[4])])
@@ -360,7 +361,7 @@ def _with_counts(aligned: DataFrame, work_dir: str) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, top = known.value
-        for batch in batches:
+        for batch in slices(batches):
             *columns, links = batch.columns
             flat, sizes = links.flatten().to_numpy(), np.diff(links.offsets.to_numpy()).astype(np.int64)
             owner = np.repeat(np.arange(len(sizes)), sizes)

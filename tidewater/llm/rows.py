@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, filterfalse
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -25,6 +27,16 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
             yield batch.slice(start, rows)
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], column: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts in ``column`` take about ``size`` bytes, or of a single longer text."""
+    for batch in batches:
+        length = pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64)
+        part = (np.cumsum(length) - length) // size
+        cuts = [0, *np.flatnonzero(np.diff(part)) + 1, batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     """A string column as UTF-8 bytes; null counts as the empty text."""
     return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
