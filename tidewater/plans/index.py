@@ -358,7 +358,7 @@ def export_index_save_modes(spark: SparkSession, folder: str, target: str | None
 def upsert_documents(docs: DataFrame, index_path: str, key: str, version: str) -> DataFrame:
     """Merge documents into an index keyed by ``key``: the greatest ``version`` wins.
 
-    Only the buckets that hold a key of ``docs`` are rewritten, and merging the same documents again changes nothing.
+    Earlier documents stay where they are, and merging the same documents again changes no result.
     """
     return merge_rows(nan_to_null(docs), index_path, key, [F.col(version).desc()], "json", **DOC_JSON_OPTIONS)
 

@@ -5,8 +5,8 @@ leaves the table as one uninterrupted run would.
 
 * Alert state keeps the newest version of every alert. "Newest wins" is
   associative, so merging all pending loads at once gives the same table as
-  merging them one by one in load order. Only the buckets of the alerts in a
-  load are rewritten.
+  merging them one by one in load order. A load is written as it is, beside
+  the files of earlier ones.
 * The file inventory is partitioned by root: applying a root's listing
   replaces that root's partition (dynamic partition overwrite), which inserts
   new paths, updates changed ones and deletes vanished ones in one step, and
