@@ -20,7 +20,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
@@ -28,11 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.rows import arrow_schema, slices, text_slices
+from tidewater.llm.rows import arrow_schema, forget_late, slices, text_slices, unknown
 from tidewater.operators.staging import materialize
 
 RANGE_CHARS = 1 << 16  # longer texts are dealt over tasks in ranges of about this many characters
 FAN_IN = 8  # neighbouring fragments that one task joins
+CACHED_WORDS = 200_000  # words that one Python worker remembers
+CACHED_CHARS = 100  # longer ones are solved each time
 COMMON_PAIRS = 1 << 18  # the most frequent id pairs, sent to every task; the others are joined by a shuffle
 
 MARK = "▁"  # stands for a space inside pieces
@@ -62,7 +64,7 @@ class ByteLevelBpe:
         self.sizes = np.fromiter(map(len, self.bytes), np.int64)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.tokenizer.encode_ordinary(t) for t in texts]
+        return list(map(self.tokenizer.encode_ordinary, texts))
 
     def cut(self, text: str, start: int) -> int:
         """The first place at or after ``start`` that no token spans."""
@@ -99,11 +101,16 @@ class Pieces:
         return len(text)
 
 
-@lru_cache(maxsize=4)  # per Python worker
-def _read(kind: type, data: bytes) -> ByteLevelBpe | Pieces:
+@lru_cache(maxsize=4)  # per Python worker, as is the next one
+def _read(kind: type, data: bytes):
     return kind(data)
 
 
+@lru_cache(maxsize=1)
+def _words(byte_level: bytes, pieces: bytes) -> Words:
+    return Words(_read(ByteLevelBpe, byte_level), _read(Pieces, pieces))
+
+
 Tokens = tuple[np.ndarray, np.ndarray]  # ids, and the bytes from the text's start to each one's end
 NONE: Tokens = (np.empty(0, np.int64), np.empty(0, np.int64))
 
@@ -211,26 +218,57 @@ def _digest(groups: bytes) -> str:
     return hashlib.sha256(groups[:-1]).hexdigest()
 
 
-def _align_texts(texts: list[str], a: ByteLevelBpe, b: Pieces) -> list[tuple]:
-    """One row of ``ALIGNED`` for each text."""
-    marked = [" " + t if t else "" for t in texts]
-    raw = [t.encode() for t in marked]
-    ids = [x.encode(marked) for x in (a, b)]
-    whole = [all(b"".join(map(x.bytes.__getitem__, row)) == text for x, row in zip((a, b), rows)) for text, *rows in zip(raw, *ids)]
-    ids = [[row if ok else [] for row, ok in zip(rows, whole)] for rows in ids]
-    sizes = np.array([len(t) * ok for t, ok in zip(raw, whole)], np.int64)
+Closed = tuple[int, bytes, bytes] | None  # tokens of A << 32 | of B, groups, links; None: the tokens do not spell the text
+
+
+def _close(words: list[str], a: ByteLevelBpe, b: Pieces) -> list[Closed]:
+    """The closed groups of each word."""
+    raw = [t.encode() for t in words]
+    ids = [x.encode(words) for x in (a, b)]
+    spelled = [all(b"".join(map(x.bytes.__getitem__, row)) == text for x, row in zip((a, b), rows)) for text, *rows in zip(raw, *ids)]
+    ids = [[row if ok else [] for row, ok in zip(rows, spelled)] for rows in ids]
+    sizes = np.array([len(t) * ok for t, ok in zip(raw, spelled)], np.int64)
     ends = np.cumsum(sizes)
     left, right = (_tokens(rows, x.sizes, ends - sizes) for rows, x in zip(ids, (a, b)))
     cuts = np.intersect1d(left[1], right[1], assume_unique=True)
-    spelled, at = _spell(left, right, cuts)
-    links = link_codes(left, right, cuts)
-    upto = np.searchsorted(cuts, ends, "right")  # groups up to the end of each text
-    out, done = [], 0
-    for rows_a, rows_b, k in zip(*ids, upto):
-        groups = spelled[at[done - 1] if done else 0 : at[k - 1]] if k > done else b""
-        out.append((len(rows_a), len(rows_b), k - done, _digest(groups) if groups else "", links[done:k]))
-        done = k
-    return out
+    text, at = _spell(left, right, cuts)
+    links = link_codes(left, right, cuts).tobytes()
+    last = np.searchsorted(cuts, ends, "right")  # groups up to the end of each word
+    at = np.concatenate([[0], at])[last].tolist()
+    spans = zip([0, *at], at, [0, *last.tolist()], last.tolist())
+    return [
+        (len(x) << 32 | len(y), text[start:end], links[8 * first : 8 * stop]) if ok else None
+        for ok, x, y, (start, end, first, stop) in zip(spelled, *ids, spans)
+    ]
+
+
+class Words(dict):
+    """The closed groups of words met before. Both tokenizers end a token where a single space follows a word."""
+
+    def __init__(self, a: ByteLevelBpe, b: Pieces):
+        super().__init__()
+        self.pair = a, b
+        self.cut = re.compile(r"(?<=\S)(?= \S)") if not any(j[1] == MARK != j[0] for j in b.joints) else re.compile(r"(?!)")
+
+    def align(self, texts: list[str]) -> list[tuple]:
+        """One row of ``ALIGNED`` for each text, with the links as bytes."""
+        forget_late(self, CACHED_WORDS)
+        parts = [self.cut.split(" " + t) if t else [] for t in texts]
+        new = list(unknown(parts, self))
+        self.update(zip(new, _close(new, *self.pair)))
+        out = []
+        for words in parts:
+            found = list(map(self.__getitem__, words))
+            if not found or None in found:
+                out.append((0, 0, 0, "", b""))
+                continue
+            counts, groups, links = zip(*found)
+            total, links = sum(counts), b"".join(links)
+            out.append((total >> 32, total & 0xFFFFFFFF, len(links) // 8, _digest(b"".join(groups)), links))
+        for word in new:
+            if len(word) > CACHED_CHARS:
+                del self[word]
+        return out
 
 
 def _deal(text: str, a: ByteLevelBpe, b: Pieces, size: int) -> Iterator[tuple[str, str, int, int]]:
@@ -272,10 +310,10 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str, work_dir: str,
 
     def align_short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
-            found = list(zip(*_align_texts(batch.column(1).to_pylist(), *tokenizers())))
+            found = list(zip(*_words(*shipped.value).align(batch.column(1).to_pylist())))
             columns = [pa.array(c, f.type) for c, f in zip(found[:4], list(short_fields)[1:])]
-            ends = np.cumsum([0, *map(len, found[4])])
-            links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found[4]), pa.int64()))
+            ends = np.cumsum([0, *(len(links) // 8 for links in found[4])])
+            links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found[4]), np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns, links], schema=short_fields)
 
     part_schema = "row bigint, part bigint, a string, b string, at_a bigint, at_b bigint"
@@ -300,25 +338,24 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str, work_dir: str,
                 sides.append(_tokens([ids], x.sizes, np.array([at])))
             yield packed(r["row"], r["part"], replace(Fragment.of(*sides), spelled=spelled))
 
+    def joined(group: pa.Table) -> Fragment:
+        parts = sorted(group.to_pylist(), key=lambda r: r["part"])
+        return reduce(Fragment.__add__, map(Fragment.unpack, parts), Fragment())
+
     def join(key: tuple, group: pa.Table) -> pa.Table:
-        whole = Fragment()
-        for r in sorted(group.to_pylist(), key=lambda r: r["part"]):
-            whole += Fragment.unpack(r)
-        return pa.Table.from_batches([packed(key[0].as_py(), key[1].as_py(), whole)])
+        return pa.Table.from_batches([packed(key[0].as_py(), key[1].as_py(), joined(group))])
 
     finished_fields = arrow_schema(f"row bigint, {ALIGNED}")
 
-    def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            (r,) = batch.to_pylist()
-            whole = Fragment.unpack(r)
-            values = {"n_a": 0, "n_b": 0, "n_groups": 0, "groups_sha256": "", "links": []}
-            if whole.spelled:
-                first = whole.closing_head()
-                links = np.concatenate([first.links, whole.links])
-                n_a, n_b = (x + y for x, y in zip(first.counts, whole.counts))
-                values = {"n_a": n_a, "n_b": n_b, "n_groups": len(links), "groups_sha256": _digest(first.closed + whole.closed), "links": links.tolist()}
-            yield pa.RecordBatch.from_pylist([{"row": r["row"]} | values], schema=finished_fields)
+    def finish(key: tuple, group: pa.Table) -> pa.Table:
+        whole = joined(group)
+        values = {"n_a": 0, "n_b": 0, "n_groups": 0, "groups_sha256": "", "links": []}
+        if whole.spelled:
+            first = whole.closing_head()
+            links = np.concatenate([first.links, whole.links])
+            n_a, n_b = (x + y for x, y in zip(first.counts, whole.counts))
+            values = {"n_a": n_a, "n_b": n_b, "n_groups": len(links), "groups_sha256": _digest(first.closed + whole.closed), "links": links.tolist()}
+        return pa.Table.from_pylist([{"row": key[0].as_py()} | values], schema=finished_fields)
 
     aligned = rows.filter(~long).mapInArrow(align_short, f"doc_id bigint, {ALIGNED}")
     numbered = materialize(rows.filter(long).withColumn("row", F.monotonically_increasing_id()), f"{work_dir}/long")
@@ -328,11 +365,11 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str, work_dir: str,
         dealt = numbered.select("row", "text").mapInArrow(deal, part_schema).repartition(parallel, "row", "part")
         found = dealt.mapInArrow(fragments, f"row bigint, part bigint, {FRAGMENT}")
         left = -(-(longest + 1) // range_chars)
-        while left > 1:
+        while left > FAN_IN:
             found = found.groupBy("row", F.floor(F.col("part") / FAN_IN).alias("run")).applyInArrow(join, f"row bigint, part bigint, {FRAGMENT}")
             left = -(-left // FAN_IN)
-        joined = found.mapInArrow(finish, f"row bigint, {ALIGNED}").join(numbered.select("row", "doc_id"), "row").drop("row")
-        aligned = aligned.unionByName(joined)
+        finished = found.groupBy("row").applyInArrow(finish, f"row bigint, {ALIGNED}")
+        aligned = aligned.unionByName(finished.join(numbered.select("row", "doc_id"), "row").drop("row"))
     aligned = materialize(aligned.withColumn("row", F.monotonically_increasing_id()), f"{work_dir}/aligned")
     return _with_counts(aligned, work_dir)
 
@@ -340,14 +377,7 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str, work_dir: str,
 def _with_counts(aligned: DataFrame, work_dir: str) -> DataFrame:
     """Count every linked pair over all rows, and rate each row's links by these counts."""
     spark = aligned.sparkSession
-    pair_fields = arrow_schema("pair bigint, n bigint")
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], schema=pair_fields)
-
-    counted = aligned.select("links").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = aligned.select(F.explode("links").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
     counted = materialize(counted, f"{work_dir}/pairs")
     piece = F.shiftright("pair", 32)
     best = counted.groupBy(piece.alias("piece")).agg(F.max("n").alias("most"))
@@ -361,7 +391,7 @@ def _with_counts(aligned: DataFrame, work_dir: str) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, top = known.value
-        for batch in slices(batches):
+        for batch in slices(batches, 128):
             *columns, links = batch.columns
             flat, sizes = links.flatten().to_numpy(), np.diff(links.offsets.to_numpy()).astype(np.int64)
             owner = np.repeat(np.arange(len(sizes)), sizes)
