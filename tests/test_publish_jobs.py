@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from tidewater.plans import catalog, copies, enrich, index, staging, state
+from tidewater.plans import catalog, copies, enrich, index, staging, state, triage
 
 CASES = [
     (index.parse_alert_dates, index.PARSE_ALERT_DATES_SQL),
@@ -24,6 +24,8 @@ CASES = [
     (catalog.append_verdict_batches, catalog.APPEND_VERDICT_BATCHES_SQL),
     (copies.copy_manifest, copies.COPY_MANIFEST_SQL),
     (copies.invalid_copy_requests, copies.INVALID_COPY_REQUESTS_SQL),
+    (triage.alert_arrival_context, triage.ALERT_ARRIVAL_CONTEXT_SQL),
+    (triage.rule_follow_ups, triage.RULE_FOLLOW_UPS_SQL),
 ]
 
 # Their results depend on which of several tied latest rows is picked.
@@ -32,6 +34,7 @@ PICKS = [
     enrich.publish_enriched_alerts,
     index.upsert_index_documents,
     state.upsert_alert_state,
+    triage.rule_follow_ups,
 ]
 
 

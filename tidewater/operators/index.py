@@ -421,3 +421,11 @@ class SearchCluster:
     @property
     def auth(self) -> tuple[str, str] | None:
         return None if self.user is None else (self.user, self.password or "")
+
+
+def request(cluster: SearchCluster, method: str, path: str, timeout_s: float = 30.0) -> str:
+    """The cluster's answer to a request without a body; an error unless it succeeded."""
+    status, text = cluster.send(method, f"{cluster.base_url}/{path}", _headers(cluster.auth), None, timeout_s)
+    if not 200 <= status < 300:
+        raise RuntimeError(f"{method} {path} failed with HTTP {status}: {text[:500]}")
+    return text

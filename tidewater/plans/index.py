@@ -489,11 +489,11 @@ def incremental_alert_export(
 # ---------------------------------------------------------------------------
 # SQL statements of the results, for checking the jobs with DuckDB
 
-_V1_DATES_OK = (
+V1_DATES_OK = (
     f"(event_time IS NULL OR {sub(DATE_MS, 'event_time')} IS NOT NULL) "
     f"AND (first_seen IS NULL OR {sub(DATE_MS, 'first_seen')} IS NOT NULL)"
 )
-_V1_POINT_OK = f"(location IS NULL OR coalesce({sub(POINT_OK, 'location')}, false))"
+V1_POINT_OK = f"(location IS NULL OR coalesce({sub(POINT_OK, 'location')}, false))"
 _V1_POINT_TEXT = (
     f"CAST(CAST({sub(POINT_LAT_RAW, 'location')} AS DECIMAL(9, 6)) AS VARCHAR) || ',' || "
     f"CAST(CAST({sub(POINT_LON_RAW, 'location')} AS DECIMAL(9, 6)) AS VARCHAR)"
@@ -544,11 +544,11 @@ SELECT alert_id, sensor_id, rule_name, severity, status,
        {sub(DATE_MS, "event_time")} AS event_time, {sub(DATE_MS, "first_seen")} AS first_seen,
        CASE WHEN location IS NOT NULL THEN {_V1_POINT_TEXT} END AS location,
        src_ip, dst_ip, message, tags, CASE WHEN isnan(score) THEN NULL ELSE score END AS score, ingest_ts, batch_id
-FROM alerts_raw WHERE {_V1_DATES_OK} AND {_V1_POINT_OK}
+FROM alerts_raw WHERE {V1_DATES_OK} AND {V1_POINT_OK}
 """
 
 UPSERT_INDEX_DOCUMENTS_SQL = f"""
-WITH a AS (SELECT * FROM alerts_raw WHERE {_V1_DATES_OK} AND {_V1_POINT_OK}
+WITH a AS (SELECT * FROM alerts_raw WHERE {V1_DATES_OK} AND {V1_POINT_OK}
            QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY ingest_ts DESC, batch_id DESC) = 1)
 SELECT alert_id, sensor_id, severity, status, {sub(DATE_MS, "event_time")} AS event_time,
        {sub(DATE_MS, "first_seen")} AS first_seen,
@@ -559,7 +559,7 @@ FROM a
 
 INCREMENTAL_ALERT_EXPORT_SQL = f"""
 SELECT alert_id, batch_id, ingest_ts FROM alerts_raw
-WHERE batch_id > 400 AND {_V1_DATES_OK} AND {_V1_POINT_OK}
+WHERE batch_id > 400 AND {V1_DATES_OK} AND {V1_POINT_OK}
 """
 
 _WIDE_MS = (
@@ -569,11 +569,11 @@ _WIDE_MS = (
 
 REPUBLISH_QUARANTINED_ALERTS_SQL = f"""
 WITH q AS (SELECT *, {sub(_WIDE_MS, "event_time")} AS event_ms, {sub(_WIDE_MS, "first_seen")} AS first_ms
-           FROM alerts_raw WHERE NOT ({_V1_DATES_OK} AND {_V1_POINT_OK})),
+           FROM alerts_raw WHERE NOT ({V1_DATES_OK} AND {V1_POINT_OK})),
 b AS (SELECT *, list_filter([
     CASE WHEN event_time IS NOT NULL AND event_ms IS NULL THEN 'event_time' END,
     CASE WHEN first_seen IS NOT NULL AND first_ms IS NULL THEN 'first_seen' END,
-    CASE WHEN NOT {_V1_POINT_OK} THEN 'location' END], lambda x: x IS NOT NULL) AS bad_cols FROM q)
+    CASE WHEN NOT {V1_POINT_OK} THEN 'location' END], lambda x: x IS NOT NULL) AS bad_cols FROM q)
 SELECT alert_id, ingest_ts, event_ms, first_ms, bad_cols, len(bad_cols) = 0 AS published FROM b
 """
 
