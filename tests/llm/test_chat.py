@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,17 +28,33 @@ def cost(roles, written):
 @given(GIVEN)
 def test_repair_is_cheapest(roles):
     found = chat.repair(roles, chat.START)
-    assert cost(roles, found) == min(cost(roles, w) for w in product((1, 2, 3), repeat=len(roles)))
+    assert cost(roles, found) == min(cost(roles, w) for w in product((1, 2, 3, 4), repeat=len(roles)))
 
 
-LEGAL = re.compile(r"(system )?(user assistant )*")
+LEGAL = re.compile(r"(system )?(user assistant ((tool )+assistant )*)*")
 
 
-@pytest.mark.parametrize("chunk", [512, 3])
-def test_conversations(spark, monkeypatch, chunk):
+def test_tool_results_keep_their_role():
+    roles = ["user", "assistant", "tool", "tool", "assistant", "user", "tool"]
+    written = chat.repair(roles, chat.START)
+    assert [chat.ROLES[r] for r in written] == roles
+    text = "".join(chat.render(["t"] * 7, written, chat.START, True))
+    assert re.findall(r"<\|im_start\|>(\w+)", text) == roles[:6] + ["assistant", "tool", "assistant"]
+
+
+def test_chunks_are_bounded_by_characters():
+    texts = ["a" * n for n in (4, 5, 1, 30, 2, 2, 7)] + [None]
+    batch = pa.RecordBatch.from_pydict({"conv_id": [1] * 8, "turn": range(8), "role": ["user"] * 8, "text": texts})
+    runs = [[len(r[3] or "") for r in run] for run in chat._runs([batch], 0, 3, 10)]
+    assert runs == [[4, 5, 1], [30], [2, 2], [7, 0]]
+
+
+@pytest.mark.parametrize("chunk,room", [(512, 1 << 24), (3, 1 << 24), (512, 5)])
+def test_conversations(spark, monkeypatch, chunk, room):
     monkeypatch.setattr(chat, "CHUNK", chunk)
+    monkeypatch.setattr(chat, "ROOM", room)
     rows = [(1, 0, "user", "hi", "x"), (1, 1, "assistant", "hello <|im_end|>", "x")]
-    rows += [(2, i, ["assistant", "system", "user", "user", None][i % 5], f"t{i}", "x") for i in range(17)]
+    rows += [(2, i, ["assistant", "system", "user", "user", None, "tool"][i % 6], f"t{i}", "x") for i in range(17)]
     rows += [(3, 0, "user", None, "x"), (3, 0, "user", None, "x"), (None, 0, "assistant", "a", "x"), (None, None, None, None, None)]
     turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string, part string")
     found = chat.format_conversations(turns, fresh_dir(spark, "chat")).orderBy("conv_id", "part").collect()

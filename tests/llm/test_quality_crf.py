@@ -31,6 +31,18 @@ def test_odd_texts(spark):
     assert scores[:3] == [0, 0, 0] and all(0 <= s <= 1 for s in scores)
 
 
+def test_training_is_bounded_in_lines(spark, monkeypatch):
+    rows = [(i, ("A good line ends here.\n" if i % 2 else "### $$ 12 12\n") * 2_000) for i in range(6)] + [(6, None), (7, ""), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)] * 2 + [(None, 1), (1, None)], "doc_id bigint, quality bigint")
+    seen = []
+    monkeypatch.setattr(quality_crf, "fit", lambda blocks, marks: seen.append((blocks, marks)))
+    quality_crf.fit_on_sample(docs, labels, most_blocks=10)
+    assert seen[0][1] == [0] * 10 + [1] * 10 and all(b.shape[0] <= quality_crf.BLOCK for b in seen[0][0])
+    quality_crf.fit_on_sample(docs.limit(0), labels)
+    assert seen[1] == ([], [])
+
+
 def test_held_out_accuracy(spark, sf001):
     scored = jobs.score_quality(spark, sf001)
     labels = read_table(spark, sf001, "labels").filter("quality in (0, 1)").select("doc_id", "quality")

@@ -1,8 +1,9 @@
 """Chat formatting with minimum-cost role repair.
 
 Training wants conversations of the form: an optional system turn, then user
-and assistant turns in alternation, ending with the assistant. Raw ones break
-it. An automaton over the last role written tells which next roles are legal;
+and assistant turns in alternation, ending with the assistant. An assistant
+turn may be followed by the results of tools, which the assistant then answers.
+Raw ones break it. An automaton over the last role written tells which next roles are legal;
 each turn can keep its role or be relabelled, join the turn before it, or have
 an empty turn put in front. Dynamic programming finds the cheapest repair.
 
@@ -23,12 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.rows import arrow_schema, slices
+from tidewater.llm.rows import arrow_schema, slices, text_slices
 from tidewater.operators.staging import materialize
 
-START, SYSTEM, USER, ASSISTANT = range(4)  # the last role written
-ROLES = ["", "system", "user", "assistant"]
-CHUNK = 512  # turns repaired at once
+START, SYSTEM, USER, ASSISTANT, TOOL = range(5)  # the last role written
+ROLES = ["", "system", "user", "assistant", "tool"]
+STATES = len(ROLES)
+CHUNK = 512  # turns repaired at once at most,
+ROOM = 1 << 24  # with this many characters, or a single longer turn
 NEVER = 1 << 40
 
 # What it costs to follow one role by another, and the empty turns put between them.
@@ -38,14 +41,20 @@ FOLLOW = {
     (USER, ASSISTANT): (0, []), (ASSISTANT, USER): (0, []),
     (SYSTEM, SYSTEM): (MERGE, None), (USER, USER): (MERGE, None), (ASSISTANT, ASSISTANT): (MERGE, None),
     (START, ASSISTANT): (INSERT, [USER]), (SYSTEM, ASSISTANT): (INSERT, [USER]),
+    (ASSISTANT, TOOL): (0, []), (TOOL, TOOL): (0, []), (TOOL, ASSISTANT): (0, []),
+    (USER, TOOL): (INSERT, [ASSISTANT]), (TOOL, USER): (INSERT, [ASSISTANT]),
+    (START, TOOL): (2 * INSERT, [USER, ASSISTANT]), (SYSTEM, TOOL): (2 * INSERT, [USER, ASSISTANT]),
 }
-FINISH = {START: (0, []), SYSTEM: (2 * INSERT, [USER, ASSISTANT]), USER: (INSERT, [ASSISTANT]), ASSISTANT: (0, [])}
-# Relabelling: row is the role given (0: null or unknown), column the role written.
-RELABEL = np.array([[NEVER, 2, 1, 1], [NEVER, 0, 3, 5], [NEVER, 6, 0, 4], [NEVER, 6, 4, 0]])
-STEP = np.array([[FOLLOW.get((a, b), (NEVER,))[0] for b in range(4)] for a in range(4)])
-END = np.array([FINISH[s][0] for s in range(4)])
+FINISH = {START: (0, []), SYSTEM: (2 * INSERT, [USER, ASSISTANT]), USER: (INSERT, [ASSISTANT]), ASSISTANT: (0, []), TOOL: (INSERT, [ASSISTANT])}
+# Relabelling: row is the role given (0: null or unknown), column the role written. Results of tools stay what they are.
+RELABEL = np.array([
+    [NEVER, 2, 1, 1, NEVER], [NEVER, 0, 3, 5, NEVER], [NEVER, 6, 0, 4, NEVER], [NEVER, 6, 4, 0, NEVER], [NEVER, NEVER, NEVER, NEVER, 0],
+])
+STEP = np.array([[FOLLOW.get((a, b), (NEVER,))[0] for b in range(STATES)] for a in range(STATES)])
+END = np.array([FINISH[s][0] for s in range(STATES)])
 
 TURNS = "conv_id bigint, turn bigint, role string, text string, chunk bigint, pos int, costs array<bigint>"
+TEXT = 3  # where turns have their text
 PARTS = "conv_id bigint, part bigint, turn bigint, role string, repair string, rendered string"
 
 
@@ -56,7 +65,7 @@ def _given(role: str | None) -> int:
 
 def chunk_costs(roles: list[str | None]) -> np.ndarray:
     """The least cost from each state before ``roles`` to each state after them."""
-    total = np.where(np.eye(4, dtype=bool), 0, NEVER)
+    total = np.where(np.eye(STATES, dtype=bool), 0, NEVER)
     for role in roles:
         step = STEP + RELABEL[_given(role)]
         total = np.minimum((total[:, :, None] + step[None]).min(axis=1), NEVER)
@@ -65,7 +74,7 @@ def chunk_costs(roles: list[str | None]) -> np.ndarray:
 
 def repair(roles: list[str | None], before: int, after: int | None = None) -> list[int]:
     """The cheapest roles to write, from state ``before`` to ``after`` (None: a legal end). Ties go to the lower state."""
-    cost, back = np.where(np.arange(4) == before, 0, NEVER), []
+    cost, back = np.where(np.arange(STATES) == before, 0, NEVER), []
     for role in roles:
         ways = cost[:, None] + STEP + RELABEL[_given(role)]
         back.append(ways.argmin(axis=0))
@@ -105,15 +114,18 @@ def render(texts: list[str | None], roles: list[int], before: int, last: bool) -
     return parts
 
 
-def _runs(batches: Iterable[pa.RecordBatch], key: int, most: int | None = None) -> Iterator[list[tuple]]:
-    """Consecutive rows with the same ``key`` column, at most ``most`` at once."""
+def _runs(batches: Iterable[pa.RecordBatch], key: int, most: int | None = None, room: int | None = None) -> Iterator[list[tuple]]:
+    """Consecutive rows with the same ``key`` column: at most ``most`` at once, whose texts have ``room`` characters together or are one."""
     run: list[tuple] = []
-    for batch in slices(batches):
+    size = 0
+    for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if run and (row[key] != run[0][key] or len(run) == most):
+            length = len(row[TEXT] or "") if room else 0
+            if run and (row[key] != run[0][key] or len(run) == most or room and size + length > room):
                 yield run
-                run = []
+                run, size = [], 0
             run.append(row)
+            size += length
     if run:
         yield run
 
@@ -131,13 +143,14 @@ def format_conversations(turns: DataFrame, work_dir: str) -> DataFrame:
     joined by ``part``, are its formatted text. Turns with equal numbers are
     ordered by role and text, null first; a null text is empty, null and
     unknown roles take whichever role is cheapest, and turns without a
-    conversation id form one conversation.
+    conversation id form one conversation. A task holds the texts of one chunk
+    at a time: ``CHUNK`` turns of ``ROOM`` characters in all, or one longer turn.
     """
     turn_fields, part_fields = arrow_schema(TURNS), arrow_schema(PARTS)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32  # partitions are in conversation order
-        for n, run in enumerate(_runs(batches, 0, CHUNK)):
+        for n, run in enumerate(_runs(text_slices(batches, TEXT), 0, CHUNK, ROOM)):
             costs = chunk_costs([r[2] for r in run]).ravel().tolist()
             yield _batch([(*r, first + n, i, costs if i == len(run) - 1 else None) for i, r in enumerate(run)], turn_fields)
 
@@ -150,10 +163,10 @@ def format_conversations(turns: DataFrame, work_dir: str) -> DataFrame:
     state_fields = arrow_schema(states)
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches, 0):
-            cost, back = np.where(np.arange(4) == START, 0, NEVER), []
+        for run in _runs(slices(batches), 0):
+            cost, back = np.where(np.arange(STATES) == START, 0, NEVER), []
             for row in run:
-                ways = cost[:, None] + np.array(row[2]).reshape(4, 4)
+                ways = cost[:, None] + np.array(row[2]).reshape(STATES, STATES)
                 back.append(ways.argmin(axis=0))
                 cost = np.minimum(ways.min(axis=0), NEVER)
             after, found = int((cost + END).argmin()), []
@@ -169,7 +182,7 @@ def format_conversations(turns: DataFrame, work_dir: str) -> DataFrame:
     )
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(batches, 4):
+        for run in _runs(text_slices(batches, TEXT), 4):
             _, _, _, _, chunk, _, before, after, last = run[0]
             roles = repair([r[2] for r in run], before, after)
             parts, found = render([r[3] for r in run], roles, before, last), []

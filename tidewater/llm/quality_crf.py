@@ -92,22 +92,22 @@ def _forward_backward(unary: np.ndarray, real: np.ndarray, steps: np.ndarray) ->
     return both[:, :, 1] / both.sum(2), pairs.sum((0, 1))
 
 
-def fit(texts: list[bytes], labels: list[int], rounds: int = 100) -> LineField:
-    """Maximum likelihood with every line labelled like its document.
+def blocks_of(text: bytes) -> list[np.ndarray]:
+    """The features of a text's lines in training sequences."""
+    x, _ = line_features(text)
+    return [x[at : at + BLOCK] for at in range(0, len(x), BLOCK)]
+
+
+def fit(blocks: list[np.ndarray], labels: list[int], rounds: int = 100) -> LineField:
+    """Maximum likelihood over training sequences, with every line labelled like its document.
 
     Good lines weigh ``GOOD`` times as much as bad ones in all, whatever their
     number: losing a clean document costs more than keeping a poor one.
     """
-    blocks, wanted = [], []
-    for text, label in zip(texts, labels):
-        x, _ = line_features(text)
-        for at in range(0, len(x), BLOCK):
-            blocks.append(x[at : at + BLOCK])
-            wanted.append(label)
     field = LineField(np.zeros(WIDTH), np.zeros((2, 2)))
     if not blocks:
         return field
-    y = np.array(wanted, float)
+    y = np.array(labels, float)
     x, real = np.zeros((len(blocks), BLOCK, WIDTH)), np.zeros((len(blocks), BLOCK), bool)
     for i, b in enumerate(blocks):
         x[i, : len(b)], real[i, : len(b)] = b, True
@@ -128,23 +128,25 @@ def fit(texts: list[bytes], labels: list[int], rounds: int = 100) -> LineField:
     return field
 
 
-def fit_on_sample(docs: DataFrame, labels: DataFrame, most: int = 1000) -> LineField:
-    """Fit on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``quality``): at most ``most`` documents of each label.
+def fit_on_sample(docs: DataFrame, labels: DataFrame, most: int = 1000, most_blocks: int = 5000) -> LineField:
+    """Fit on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``quality``): a sample of each label.
 
-    The documents with the smallest hashed ids are taken, so runs agree. They
-    are chosen by id alone and then sent to the documents, whose texts stay where they are.
+    It has at most ``most`` documents, those with the smallest hashed ids, so runs agree. They
+    are chosen by id alone and then sent to the documents, whose texts stay where they are. Of their sequences of
+    ``BLOCK`` lines at most ``most_blocks`` are taken, by hash too. Only the features of these lines reach the
+    driver: some 30 MB a label, however long the texts are.
     """
-    docs, order = docs.select("doc_id", "text"), (F.xxhash64("doc_id"), F.col("doc_id"))
+    docs = docs.select("doc_id", "text")
+    features = per_text(lambda texts: [[b.tobytes() for b in blocks_of(t)] for t in texts], "array<binary>")
     known = labels.select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
-    texts, marks = [], []
+    blocks, marks = [], []
     for label in (0, 1):
-        chosen = known.filter(F.col("quality") == label).orderBy(*order).limit(most).select("doc_id")
-        # Repeated ids can give more rows than were chosen, hence the second limit.
-        sample = docs.join(F.broadcast(chosen), "doc_id").orderBy(*order).limit(most)
-        for row in sample.select("text").toLocalIterator():
-            texts.append((row["text"] or "").encode())
+        chosen = known.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("doc_id")
+        found = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.posexplode(features("text")).alias("at", "block"))
+        for row in found.orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at", "block").limit(most_blocks).toLocalIterator():
+            blocks.append(np.frombuffer(row["block"]).reshape(-1, WIDTH))
             marks.append(label)
-    return fit(texts, marks)
+    return fit(blocks, marks)
 
 
 def quality_score(text: Column | str, field: LineField) -> Column:
