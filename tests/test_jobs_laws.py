@@ -103,6 +103,12 @@ def test_components_small_graphs(spark, scratch):
     assert got == {v: c for v, (c, _) in want.items() if c != v}
 
 
+def test_components_of_over_a_million_edges(spark, scratch):
+    pairs = spark.range(1_500_000).selectExpr("id - id % 2 + 10000000 AS a", "id AS b")
+    found = connected_components(pairs, f"{scratch}/cc-many")
+    assert found.count() == 1_500_000 and found.filter("component >= vertex").isEmpty()
+
+
 def test_campaign_components_brute_force(spark, sf001):
     got = analytics.alert_campaign_components(spark, sf001).toPandas()
     pairs = duck(

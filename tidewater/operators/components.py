@@ -40,10 +40,8 @@ def connected_components(edges: DataFrame, work_dir: str, max_rounds: int = 200)
 
 
 def _fingerprint(e: DataFrame) -> tuple:
-    """Tells one edge set from another: the number of edges and two sums of their hashes."""
-    h = F.xxhash64("lo", "hi")
-    row = e.agg(F.count(F.lit(1)), F.sum(F.shiftrightunsigned(h, 20)), F.sum(h.bitwiseAND(F.lit((1 << 20) - 1)))).first()
-    return tuple(row)
+    """Tells one edge set from another: the number of edges and their hashes combined, which no number of edges can overflow."""
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("lo", "hi"))).first())
 
 
 def _large_star(e: DataFrame, work_dir: str) -> DataFrame:
