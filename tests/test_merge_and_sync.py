@@ -10,7 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import catalog, files, index, loads, merge, staging
+from tidewater.operators import catalog, files, fsutil, index, loads, merge, staging
 
 
 def _dir(scratch, label):
@@ -161,3 +161,12 @@ def test_one_level_listing_of_nested_roots(spark, scratch):
     requests = spark.createDataFrame([(1, "/"), (2, "/a/"), (3, "/a/b"), (4, "/no")], "request_id bigint, src_path string")
     found = files.preview_sources(spark, requests, _dir(scratch, "work"), base=root).select("request_id", "state", "path")
     assert sorted(map(tuple, found.collect())) == [(1, "listed", "/a"), (2, "listed", "/a/b"), (3, "empty", None), (4, "missing", None)]
+
+
+def test_documents_take_less_space_than_their_text(spark, scratch):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("id AS alert_id", "timestamp_seconds(id) AS ingest_ts", "concat('made-up message ', id) AS message")
+    text = rows.select(F.sum(F.octet_length(index.document_json(rows)))).first()[0]
+    path = _dir(scratch, "documents")
+    index.export_documents(rows, path)
+    assert 0 < fsutil.space(spark, path)[0] < text / 3
+    assert index.read_documents(spark, path, rows.schema).exceptAll(rows).isEmpty()

@@ -38,9 +38,9 @@ DEFAULT_REPLICAS = 3
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
 DEFINITION_FILE = "_definition.json"
 
-# How document timestamps are written: UTC, microseconds, ISO form.
+# How document timestamps are written: UTC, microseconds, ISO form. Files are compressed, as JSON repeats every field name.
 DOC_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-DOC_JSON_OPTIONS = {"timestampFormat": DOC_TIMESTAMP_FORMAT, "timeZone": "UTC"}
+DOC_JSON_OPTIONS = {"timestampFormat": DOC_TIMESTAMP_FORMAT, "timeZone": "UTC", "compression": "gzip"}
 
 
 @dataclass(frozen=True)
