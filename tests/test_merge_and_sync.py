@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import catalog, files, fsutil, index, loads, merge, staging
+from tidewater.plans.index import reconcile_alerts, upsert_documents
 
 
 def _dir(scratch, label):
@@ -170,3 +171,13 @@ def test_documents_take_less_space_than_their_text(spark, scratch):
     index.export_documents(rows, path)
     assert 0 < fsutil.space(spark, path)[0] < text / 3
     assert index.read_documents(spark, path, rows.schema).exceptAll(rows).isEmpty()
+
+
+def test_merged_and_repaired_documents_take_less_space_than_their_text(spark, scratch):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("id AS alert_id", "timestamp_seconds(id) AS ingest_ts", "id AS batch_id", "concat('made-up message ', id) AS message")
+    text = rows.select(F.sum(F.octet_length(index.document_json(rows)))).first()[0]
+    path = _dir(scratch, "merged-documents")
+    upsert_documents(rows.filter("alert_id < 10000"), path, "alert_id", "ingest_ts")
+    assert reconcile_alerts(rows, path, _dir(scratch, "work")).count() == 10_000
+    assert 0 < fsutil.space(spark, path)[0] < text / 3
+    assert reconcile_alerts(rows, path, _dir(scratch, "work")).isEmpty()
