@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import catalog, files, fsutil, index, loads, merge, staging
+from tidewater.operators.current import latest_per_key
 from tidewater.plans.index import reconcile_alerts, upsert_documents
 
 
@@ -70,6 +71,26 @@ def test_reconcile_repairs_and_then_finds_nothing(spark, scratch):
     assert merge.reconcile_rows(wanted, path, "k", "v", _dir(scratch, "work")).isEmpty()
 
 
+def test_a_repair_shuffles_the_wanted_rows_once(spark, scratch, monkeypatch, capsys):
+    plans, repair = [], merge.KeyedTable.repair
+
+    def seen(table, rows, gone):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        repair(table, rows, gone)
+
+    monkeypatch.setattr(merge.KeyedTable, "repair", seen)
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")  # as with more changes than fit in a broadcast
+    try:
+        rows = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "k bigint, v int")
+        merge.reconcile_rows(latest_per_key(rows, "k", [F.col("v").desc()]), _dir(scratch, "once"), "k", "v", _dir(scratch, "work"))
+    finally:
+        spark.conf.set(broadcast, before)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]  # the wanted rows, and the changed keys
+
+
 def test_replacing_keeps_what_another_process_wrote(spark, scratch):
     path = _dir(scratch, "foreign")
     spark.range(3).write.parquet(path)  # not written by the library

@@ -125,6 +125,9 @@ def reconcile_rows(
     differing = materialize(differing, f"{work_dir}/differing")
     if not differing.isEmpty():
         changed = differing.filter("state != 'surplus'").select(F.col(key).alias("_changed"))
-        rows = wanted.join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_semi")
+        # Plain equality finds the rows of ``wanted`` where picking one per key has put them; a null-safe one would shuffle them again.
+        rows = wanted.join(changed, F.col(key) == F.col("_changed"), "left_semi")
+        if not changed.filter("_changed IS NULL").isEmpty():
+            rows = rows.unionByName(wanted.filter(F.col(key).isNull()))
         table.repair(rows, differing.filter("state = 'surplus'"))
     return differing
