@@ -25,6 +25,35 @@ def test_any_id_is_readable_alone(ids):
         codes[len(ids)]
 
 
+@pytest.fixture(scope="module")
+def word_ids():
+    return token_store.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+# Texts made up of parts that meet in awkward ways: contractions, signs, marks that join the letter before, special tokens.
+PARTS = ["a", "It", "s", "'", "'S", "'ll", "1", "²", ".", "?!", "<", "|", "_", " ", "\n", "\x1c", "\u00a0", "É", "é", "ß", "İ", "\u0301", "\u0338", "ǅ", "中", "\x00", "<|endoftext|>", "<|EndOfText|>"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), max_size=4))
+def test_ids_are_those_of_the_tokenizer(word_ids, texts):
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in word_ids.ids([text.encode() for text in texts])]
+    assert found == [word_ids.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_repeated_word_is_looked_up_once():
+    looked_up = []
+
+    class Watched(token_store.WordIds):
+        def get(self, word, default=None):
+            looked_up.append(word)
+            return super().get(word, default)
+
+    known = Watched(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    known.ids([b"Rain, rain; (rain) " * 1000, b"rain"])
+    assert len(looked_up) == len(set(looked_up)) and looked_up.count(b"rain") == 1
+
+
 @pytest.mark.parametrize("segment", [1 << 18, 500])
 def test_store(spark, sf0001, monkeypatch, segment):
     from tokenizers import Tokenizer

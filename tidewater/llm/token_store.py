@@ -16,6 +16,7 @@ and any file system that Spark can write will do.
 from __future__ import annotations
 
 import os
+import re
 import string
 import struct
 import zlib
@@ -29,14 +30,41 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.rows import arrow_schema, forget_late, slices, utf8
+from tidewater.llm.rows import arrow_schema, forget_late, slices, text_slices, utf8
 
 BLOCK_BITS = 512  # bits of a continuation bitmap covered by one directory entry
 SEGMENT_IDS = 1 << 18  # a segment is closed once it holds this many ids
-CACHED_WORDS = 1_000_000  # words whose ids one Python worker remembers, about 200 MB
+SLICE_BYTES = 1 << 22  # text whose words are numbered together
+CACHED_WORDS = 500_000  # words whose ids one Python worker remembers, about 100 MB
 CACHED_BYTES = 100  # longer words are tokenized each time
-PUNCTUATION = string.punctuation.encode()
+ENCODED_WORDS = 1000  # words given to the tokenizer at once
 TOKEN_ID = attrgetter("id")
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+
+WHITE_SPACE = b" \t\n\r\v\f"
+LOWER = bytes(range(256)).lower()
+SPACE, OTHER, LETTER, DIGIT, MARK, APOSTROPHE = range(6)  # kinds of bytes
+
+
+def _kind(byte: int) -> int:
+    char = chr(byte)
+    if char in string.punctuation:
+        return APOSTROPHE if char == "'" else MARK
+    return SPACE if byte in WHITE_SPACE else LETTER if char in string.ascii_letters else DIGIT if char in string.digits else OTHER
+
+
+def _begins(before: int, kind: int) -> bool:
+    """Whether a word begins at a byte of ``kind``. An apostrophe may belong to the letters after it, as in "it's"."""
+    if SPACE in (before, kind):
+        return kind != SPACE
+    if OTHER in (before, kind) or before == APOSTROPHE:
+        return False
+    return before == DIGIT or (before == LETTER) != (kind == LETTER) or kind == DIGIT
+
+
+KINDS = bytes(map(_kind, range(256)))
+WORD_KINDS = bytes(min(kind, OTHER) for kind in KINDS)
+BEGINS = bytes(_begins(pair >> 3, pair & 7) for pair in range(64)).ljust(256, b"\0")
 
 STORE_SCHEMA = (
     "shard int, segment int, first_doc bigint, last_doc bigint, start_in_shard bigint, n_ids bigint, "
@@ -102,6 +130,29 @@ class Codes:
         return above
 
 
+def binary(offsets: np.ndarray, data: bytes) -> pa.Array:
+    """``data`` as an Arrow array of the parts between ``offsets``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def cut(data: bytes, starts: np.ndarray, inside: bool) -> tuple[pa.Array, np.ndarray]:
+    """The words of texts that stand one after the other in ``data`` from ``starts``, and the number of words before each text.
+
+    With ``inside``, ASCII letters are lower-cased, and words are also cut
+    between ASCII letters, digits and punctuation, so that fewer are distinct.
+    """
+    kinds = np.frombuffer(data.translate(KINDS if inside else WORD_KINDS), np.uint8)
+    pairs = kinds.copy()
+    pairs[1:] |= kinds[:-1] << 3
+    firsts = starts[starts < len(data)]
+    pairs[firsts] = kinds[firsts]  # no word goes on from one text to the next
+    begins = np.frombuffer(pairs.tobytes().translate(BEGINS), bool)
+    before = np.searchsorted(np.flatnonzero(begins), starts)
+    kept = data.translate(LOWER if inside else None, WHITE_SPACE)
+    offsets = np.append(np.flatnonzero(begins[kinds > 0]), len(kept))
+    return binary(offsets, kept), before
+
+
 class WordIds(dict):
     """UTF-8 word -> its token ids as little-endian bytes, for tokenizers that drop white space.
 
@@ -116,49 +167,47 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Byte-level vocabularies show bytes that are no visible Latin-1 character as those from U+0100 on, in order.
         visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         self.shown = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in visible)}
 
-    def _encode(self, words: list[bytes]) -> None:
+    def learn(self, words: list[bytes]) -> None:
+        """Tokenize words that are not known yet."""
         rest = []
         for word in words:
             text = word.decode("utf-8", "replace")
-            if text.isalpha() and max(text) < "\u0100" and text == text.lower():
-                # Lower-case Latin letters pass the tokenizer's normaliser and splitter as they are: ask its model alone.
-                found = self.model.tokenize(text if text.isascii() else word.decode("latin-1").translate(self.shown))
-                self[word] = array("I", map(TOKEN_ID, found)).tobytes()
+            if LATIN(text):
+                # Once in lower case, Latin letters pass the tokenizer's normaliser and splitter as they are: ask its model alone.
+                shown = text.lower() if text.isascii() else text.lower().encode().decode("latin-1").translate(self.shown)
+                self[word] = array("I", map(TOKEN_ID, self.model.tokenize(shown))).tobytes()
             else:
                 rest.append((word, text))
-        if rest:
-            for (word, _), found in zip(rest, self.tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False)):
+        for start in range(0, len(rest), ENCODED_WORDS):
+            part = rest[start : start + ENCODED_WORDS]
+            for (word, _), found in zip(part, self.tokenizer.encode_batch_fast([t for _, t in part], add_special_tokens=False)):
                 self[word] = array("I", found.ids).tobytes()
 
-    def learn(self, new: set[bytes]) -> list[bytes]:
-        """Tokenize words that are not known yet. Returns those too long to be kept after use."""
-        # Punctuation that ends a word after a letter or digit is a token run of its own, so "word," needs only "word".
-        ends = {w: len(w.rstrip(PUNCTUATION)) for w in new if w[-1] in PUNCTUATION and b"<|" not in w}
-        ended = {w: (w[:n], w[n:]) for w, n in ends.items() if w[:n][-1:].isalnum()}
-        plain = new.difference(ended).union(*ended.values())
-        self._encode([w for w in plain if w not in self])
-        for w, (stem, end) in ended.items():
-            self[w] = self[stem] + self[end]
-        return [w for w in new | plain if len(w) > CACHED_BYTES]
-
-    def ids(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text. Letter case is folded early where no special token can be spelled."""
-        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
+    def ids(self, texts: list[bytes]) -> list[memoryview]:
+        """The ids of each text. Words are numbered first, so that each distinct one is looked up once."""
+        data = b"".join(texts)
+        starts = np.cumsum([0, *map(len, texts)])
+        # A special token is found by its exact letters and may hold punctuation.
+        words, before = cut(data, starts, inside=not any(token in data for token in self.special))
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         forget_late(self, CACHED_WORDS)
-        # Look every word up once: the lookups miss the processor's cache and take most of the time.
-        found = [list(map(self.get, ws)) for ws in words]
-        gaps = [[i for i, known in enumerate(row) if known is None] for row in found]
-        too_long = self.learn({ws[i] for ws, late in zip(words, gaps) for i in late})
-        for ws, row, late in zip(words, found, gaps):
-            for i in late:
-                row[i] = self[ws[i]]
-        for word in too_long:
-            del self[word]
-        return [b"".join(row) for row in found]
+        found = list(map(self.get, distinct))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self.learn([distinct[i] for i in new])
+        for i in new:
+            found[i] = self[distinct[i]]
+            if len(distinct[i]) > CACHED_BYTES:
+                del self[distinct[i]]
+        _, ends, ids = binary(np.cumsum([0, *map(len, found)]), b"".join(found)).take(numbered.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[before].tolist()
+        view = memoryview(ids or b"")
+        return [view[start:end] for start, end in zip(ends, ends[1:])]
 
 
 _words: dict[str, WordIds] = {}  # per Python worker, kept between tasks
@@ -185,10 +234,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             row = [shard, segment, docs_in[0], docs_in[-1], start, len(ids), docs_in, [len(p) // 4 for p in parts], pack(ids)]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, fields)], schema=fields)
 
-        for batch in slices(batches, 128):
+        for batch in text_slices(batches, 1, SLICE_BYTES):
             for doc, ids in zip(batch.column(0).to_pylist(), known.ids(utf8(batch.column(1)))):
                 docs_in.append(doc)
-                parts.append(ids + end)
+                parts.append(bytes(ids) + end)
                 size += len(ids) // 4 + 1
                 if size >= SEGMENT_IDS:
                     yield closed()
