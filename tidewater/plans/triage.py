rule_follow_ups: clean the alert feed once and store it

Symptom: rule_follow_ups shuffled several times the size of its input and parsed every alert three times.
Evidence: Over 0.08 GB of alerts, three stages each read the same 62 MB shuffle, picked the current alerts and ran the regular expressions again, as each use of the cleaned alerts needed other columns. In all, 288 MB shuffle written and 412 MB read, 771 CPU seconds a GB.
Fix: The cleaned alerts, counted by source, rule and time, are written once, and the join and both aggregates read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1421 -> 568 s, shuffle 2.91 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.60 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 6419 -> 2383 s, shuffle 17.29 -> 12.45 GB, spill 2.24 -> 0.00 GB, read 1.77 -> 3.64 GB, longest task 51 -> 24 s, peak JVM execution memory of a task 1074 -> 738 MB; with hot keys, at 1 GB of input CPU 1188 -> 633 s, shuffle 2.91 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.60 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -119,7 +119,8 @@ def rule_follow_ups(spark: SparkSession, folder: str, within_ms: int = HOUR_MS)
 
     Common pairs are typical steps of an attack. Time is cut into slots as wide as the period: an alert is
     followed by a rule if that rule's last alert in the same slot is later, or its first one in the next slot
-    is near enough. So every alert meets each rule of its source once per slot, not each alert.
+    is near enough. So every alert meets each rule of its source once per slot, not each alert. The cleaned alerts
+    are needed three times and therefore stored.
     """
     columns = ["alert_id", "event_time", "rule_name", "src_ip", "ingest_ts", "batch_id"]
     current = current_alerts(read_table(spark, folder, "alerts_raw").select(*columns))
@@ -128,6 +129,7 @@ def rule_follow_ups(spark: SparkSession, folder: str, within_ms: int = HOUR_MS)
     ).dropna()
     slot = F.expr(f"ms - pmod(ms, {within_ms})")
     counted = placed.groupBy("source", "rule", "ms").agg(F.count(F.lit(1)).alias("n")).withColumn("slot", slot)
+    counted = materialize(counted, f"{fresh_dir(spark, 'follow-ups')}/counted")
     none = F.lit(None).cast("bigint")
     here = F.struct("slot", F.col("ms").alias("last"), none.alias("next"))
     ahead = F.struct((F.col("slot") - within_ms).alias("slot"), none.alias("last"), F.col("ms").alias("next"))
