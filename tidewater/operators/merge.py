@@ -43,23 +43,26 @@ class KeyedTable:
         self.schema = T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
         self.order = [*order, F.xxhash64(*self.schema.names)]
 
-    def _picked(self, start: str = "", repaired: bool = True) -> DataFrame:
+    def _picked(self, start: str = "", repaired: bool = True, among: DataFrame | None = None) -> DataFrame:
         """One row per key of the layers from ``start`` on, with the marks of repairs if there are any."""
         marks = T.StructType(list(self.schema.fields)).add(SINCE, "string").add(GONE, "boolean").add(LAYER, "string")
         rows = self.spark.read.format(self.format).schema(marks).options(**self.options).load(self.path).filter(F.col(LAYER) >= start)
+        if among is not None:
+            rows = rows.join(among, self.key, "left_semi")
         if not repaired:
             return latest_per_key(rows.drop(SINCE, GONE, LAYER), self.key, self.order)
         since = F.max(SINCE).over(Window.partitionBy(self.key))
         rows = rows.withColumn(SINCE, since).filter(F.col(SINCE).isNull() | (F.col(LAYER) >= F.col(SINCE)))
         return latest_per_key(rows, self.key, [F.coalesce(GONE, F.lit(False)), *self.order]).drop(LAYER)
 
-    def read(self) -> DataFrame:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those with one of the keys ``among``, which are looked up before a row per key is picked."""
         layers = _layers(self.spark, self.path)
         if not layers:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)  # known to be empty, so joins and unions with it cost nothing
         if not any("r" in name for name in layers):
-            return self._picked(repaired=False)
-        return self._picked().filter(~F.coalesce(GONE, F.lit(False))).drop(SINCE, GONE)
+            return self._picked(repaired=False, among=among)
+        return self._picked(among=among).filter(~F.coalesce(GONE, F.lit(False))).drop(SINCE, GONE)
 
     def _add(self, rows: DataFrame, layer: str) -> None:
         fresh = fsutil.own(sibling(self.path, "layer"))
