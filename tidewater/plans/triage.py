rule_follow_ups: reduce each rule to its first and last time per slot before the join

Symptom: The join of alerts with the rules near them still took two shuffles of nearly two rows per alert, and over 12 million alert rows its preparation needed more memory than any other step.
Evidence: Every alert was doubled, for its own time slot and the one before, and only then reduced to a row per rule. Over 12 million rows: 2404 MB shuffle written and read, 526 CPU seconds, up to 436 MB execution memory in a task.
Fix: Each rule's first and last time in a slot are found first, and only these are doubled. They are laid out by source and slot, as the join needs them, so they aren't shuffled again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1421 -> 568 s, shuffle 2.91 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.60 GB, longest task 52 -> 23 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 6419 -> 2383 s, shuffle 17.29 -> 12.45 GB, spill 2.24 -> 0.00 GB, read 1.77 -> 3.64 GB, longest task 51 -> 24 s, peak JVM execution memory of a task 1074 -> 738 MB; with hot keys, at 1 GB of input CPU 1188 -> 633 s, shuffle 2.91 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.60 GB, longest task 40 -> 23 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -130,15 +130,15 @@ def rule_follow_ups(spark: SparkSession, folder: str, within_ms: int = HOUR_MS)
     slot = F.expr(f"ms - pmod(ms, {within_ms})")
     counted = placed.groupBy("source", "rule", "ms").agg(F.count(F.lit(1)).alias("n")).withColumn("slot", slot)
     counted = materialize(counted, f"{fresh_dir(spark, 'follow-ups')}/counted")
-    none = F.lit(None).cast("bigint")
-    here = F.struct("slot", F.col("ms").alias("last"), none.alias("next"))
-    ahead = F.struct((F.col("slot") - within_ms).alias("slot"), none.alias("last"), F.col("ms").alias("next"))
-    reach = (
-        counted.select("source", F.col("rule").alias("next_rule"), F.inline(F.array(here, ahead)))
-        .groupBy("source", "slot", "next_rule")
-        .agg(F.max("last").alias("last"), F.min("next").alias("next"))
-    )
-    follows = (F.col("last") > F.col("ms")) | (F.col("next") <= F.col("ms") + within_ms)
+    spans = counted.groupBy("source", "slot", F.col("rule").alias("next_rule")).agg(F.min("ms").alias("first"), F.max("ms").alias("last"))
+    here = F.struct("slot", F.col("last").alias("at"))
+    ahead = F.struct((F.col("slot") - within_ms).alias("slot"), F.col("first").alias("at"))
+    # Laid out by source and slot, the rows need no other shuffle for the join.
+    reach = spans.select("source", "next_rule", F.inline(F.array(here, ahead))).repartition("source", "slot")
+    earlier = F.lag("at").over(Window.partitionBy("source", "slot", "next_rule").orderBy("at"))
+    reach = reach.withColumn("earlier", earlier)
+    # An alert that the rule's last one in the slot follows isn't counted again for the first one in the next slot.
+    follows = (F.col("at") > F.col("ms")) & (F.col("at") <= F.col("ms") + within_ms) & (F.col("earlier").isNull() | (F.col("earlier") <= F.col("ms")))
     followed = counted.join(reach, ["source", "slot"]).filter(follows).groupBy("rule", "next_rule").agg(F.sum("n").alias("followed"))
     return followed.join(counted.groupBy("rule").agg(F.sum("n").alias("alerts")), "rule").select(
         "rule", "next_rule", "followed", "alerts", (F.col("followed") / F.col("alerts")).alias("share")
